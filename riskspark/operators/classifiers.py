@@ -1,44 +1,73 @@
-"""The three model families, their grids of settings, and fitting one setting with MLlib."""
+"""The three model families: their grids of settings, and fitting and cross-validating those."""
 
 import json
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskspark.operators.frames import cached_for_iteration
+from riskspark.functions.numbers import quoted
+from riskspark.operators.frames import checkpointed, laid_out
+from riskspark.operators.logistic import Problem, fit_logistic
+from riskspark.operators.metrics import roc_auc
+from riskspark.operators.sampling import stratified_folds
 from riskspark.operators.stages import FittedStage, Learner
+from riskspark.session import concurrently
 
 SEED = 42
-MAX_ITERATIONS = 1000
 # MLlib grows no deeper tree; this stands in for an unlimited depth.
 DEEPEST_TREE = 30
 
 Setting = dict[str, Any]
 
 
-@dataclass(frozen=True, eq=False)
-class Family:
-    """A kind of classifier.
+class Examples(NamedTuple):
+    """`size` rows of (key, label, fold) and the finite `features`, dealt into `folds` folds."""
+
+    rows: DataFrame
+    features: list[str]
+    size: int
+    folds: int
+
+
+def as_examples(
+    table: DataFrame,
+    features: Sequence[str],
+    label: str,
+    key: str = "customer_id",
+    folds: int = 1,
+    seed: int = SEED,
+) -> Examples:
+    """Check a training table with a unique `key`, and deal it into stratified folds."""
+    rows = table.selectExpr(
+        f"{quoted(key)} AS key", f"double({quoted(label)}) AS label", *map(quoted, features)
+    )
+    counts = ("count(*)", "count_if(label = 0)", "count_if(label = 1)")
+    size, n_good, n_bad = rows.selectExpr(*counts).first()
+    if min(n_good, n_bad) < folds or n_good + n_bad < size:
+        raise ValueError(f"{label!r} must be 0 or 1, with both classes at least {folds} time(s)")
+    if folds == 1:
+        return Examples(rows.selectExpr("*", "0 AS fold"), list(features), size, folds)
+    return Examples(stratified_folds(rows, "key", "label", folds, seed), list(features), size, folds)
 
-    `build` makes the MLlib estimator from a setting, the number of training rows and a seed.
-    `passes` guesses how often a setting scans the rows, so that long fits can be started first.
-    """
+
+class Family(ABC):
+    """A kind of classifier, with its search `grid` and the `default` to use without a search."""
 
     name: str
     grid: dict[str, tuple]
     default: Setting
-    build: Callable[[Setting, int, int], Estimator]
-    passes: Callable[[Setting], int]
 
     def settings(self) -> list[Setting]:
         return [dict(zip(self.grid, values)) for values in product(*self.grid.values())]
@@ -48,91 +77,138 @@ class Family:
         settings = self.settings()
         return [settings[i] for i in np.random.RandomState(seed).permutation(len(settings))[:count]]
 
+    def fit(self, examples: Examples, setting: Setting, seed: int = SEED) -> "ClassifierModel":
+        """Fit a setting on all the examples."""
+        predictor = self._fit(examples, setting, seed)
+        return ClassifierModel(self.name, setting, examples.features, predictor)
+
+    @abstractmethod
+    def cross_validate(
+        self, examples: Examples, settings: Sequence[Setting], seed: int = SEED
+    ) -> list[list[float]]:
+        """For each setting and fold, the exact ROC AUC there of a fit on the other folds."""
+
+    @abstractmethod
+    def _fit(self, examples: Examples, setting: Setting, seed: int) -> FittedStage:
+        """A stage that adds `risk_probability`."""
+
+
+class Logistic(Family):
+    name = "LogisticRegression"
+    grid = {"C": (0.01, 0.1, 1, 10), "penalty": ("l1", "l2")}
+    default = {"C": 1, "penalty": "l2"}
+
+    def cross_validate(
+        self, examples: Examples, settings: Sequence[Setting], seed: int = SEED
+    ) -> list[list[float]]:
+        rows, features, size, folds = examples
+        problems = [Problem(s["C"], s["penalty"], fold) for s in settings for fold in range(folds)]
+        models = iter(fit_logistic(rows, features, problems, size))
+        in_fold = [F.col("fold") == fold for fold in range(folds)]
+        held_out = [
+            F.coalesce(*[F.when(inside, next(models).probability()) for inside in in_fold])
+            for _ in settings
+        ]
+        scored = rows.select("fold", "label", F.posexplode(F.array(*held_out)).alias("setting", "p"))
+        measured = roc_auc(scored, ["setting", "fold"], "p", "label").collect()
+        return np.reshape([row.roc_auc for row in sorted(measured)], (-1, folds)).tolist()
+
+    def _fit(self, examples: Examples, setting: Setting, seed: int) -> FittedStage:
+        problem = Problem(setting["C"], setting["penalty"])
+        return fit_logistic(examples.rows, examples.features, [problem], examples.size)[0]
+
+
+class _Trees(Family):
+    """A family that MLlib fits.
+
+    Its `CrossValidator` hides the score of each fold and waits for one fold before it starts the
+    next. Here the fits of all folds and settings run side by side, the longest first.
+    """
 
-def _logistic(setting: Setting, n_rows: int, seed: int) -> LogisticRegression:
-    # C weighs the summed loss against the penalty; MLlib weighs the penalty against the mean loss.
-    return LogisticRegression(
-        regParam=1 / (setting["C"] * n_rows),
-        elasticNetParam={"l1": 1.0, "l2": 0.0}[setting["penalty"]],
-        standardization=False,
-        family="binomial",
-        maxIter=MAX_ITERATIONS,
-    )
-
-
-def _forest(setting: Setting, n_rows: int, seed: int) -> RandomForestClassifier:
-    # MLlib limits the size of a node's children, not that of the node to split.
-    return RandomForestClassifier(
-        numTrees=setting["n_estimators"],
-        maxDepth=setting["max_depth"] or DEEPEST_TREE,
-        minInstancesPerNode=math.ceil(setting["min_samples_split"] / 2),
-        featureSubsetStrategy="sqrt",
-        seed=seed,
-    )
-
-
-def _boosting(setting: Setting, n_rows: int, seed: int) -> GBTClassifier:
-    return GBTClassifier(
-        maxIter=setting["n_estimators"],
-        stepSize=setting["learning_rate"],
-        maxDepth=setting["max_depth"],
-        seed=seed,
-    )
-
-
-# The search grid of each family, and the setting to use without a search.
-LOGISTIC = Family(
-    "LogisticRegression",
-    grid={"C": (0.01, 0.1, 1, 10), "penalty": ("l1", "l2")},
-    default={"C": 1, "penalty": "l2"},
-    build=_logistic,
-    passes=lambda setting: 100,
-)
-FOREST = Family(
-    "RandomForest",
-    grid={
+    def cross_validate(
+        self, examples: Examples, settings: Sequence[Setting], seed: int = SEED
+    ) -> list[list[float]]:
+        vectors = self._vectors(examples)
+
+        def held_out_auc(trial: tuple[int, int]) -> float:
+            number, fold = trial
+            fitted = self._estimator(settings[number], seed).fit(vectors.where(f"fold <> {fold}"))
+            exact_auc = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
+            return exact_auc.evaluate(fitted.transform(vectors.where(f"fold = {fold}")))
+
+        def levels(trial: tuple[int, int]) -> int:
+            setting = settings[trial[0]]
+            return setting["n_estimators"] * (setting["max_depth"] or DEEPEST_TREE)
+
+        trials = list(product(range(len(settings)), range(examples.folds)))
+        queue = sorted(trials, key=levels, reverse=True)
+        aucs = dict(zip(queue, concurrently(vectors.sparkSession, held_out_auc, queue)))
+        return np.reshape([aucs[trial] for trial in trials], (-1, examples.folds)).tolist()
+
+    def _fit(self, examples: Examples, setting: Setting, seed: int) -> FittedStage:
+        trees = self._estimator(setting, seed).fit(self._vectors(examples))
+        return TreeModel(examples.features, trees)
+
+    @abstractmethod
+    def _estimator(self, setting: Setting, seed: int) -> Estimator:
+        """The MLlib estimator for a setting."""
+
+    @staticmethod
+    def _vectors(examples: Examples) -> DataFrame:
+        """(features, label, fold). Each of a fit's many tasks carries the lineage, so it is cut."""
+        assembler = VectorAssembler(inputCols=examples.features, outputCol="features")
+        rows = assembler.transform(laid_out(examples.rows, "key", examples.size))
+        # Declaring the two classes spares every fit a scan to find them.
+        binary = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+        return checkpointed(rows.select("features", "label", "fold")).withMetadata("label", binary)
+
+
+class Forest(_Trees):
+    name = "RandomForest"
+    grid = {
         "max_depth": (5, 10, 15, None),
         "min_samples_split": (2, 5, 10),
         "n_estimators": (50, 100, 200),
-    },
-    default={"max_depth": 5, "min_samples_split": 10, "n_estimators": 50},
-    build=_forest,
-    passes=lambda setting: setting["max_depth"] or DEEPEST_TREE,
-)
-BOOSTING = Family(
-    "GradientBoosting",
-    grid={
+    }
+    default = {"max_depth": 5, "min_samples_split": 10, "n_estimators": 50}
+
+    def _estimator(self, setting: Setting, seed: int) -> Estimator:
+        # MLlib limits the size of a node's children, not that of the node to split.
+        return RandomForestClassifier(
+            numTrees=setting["n_estimators"],
+            maxDepth=setting["max_depth"] or DEEPEST_TREE,
+            minInstancesPerNode=math.ceil(setting["min_samples_split"] / 2),
+            featureSubsetStrategy="sqrt",
+            seed=seed,
+        )
+
+
+class Boosting(_Trees):
+    name = "GradientBoosting"
+    grid = {
         "learning_rate": (0.01, 0.05, 0.1),
         "max_depth": (3, 5, 7),
         "n_estimators": (50, 100, 200),
-    },
-    default={"learning_rate": 0.1, "max_depth": 3, "n_estimators": 50},
-    build=_boosting,
-    passes=lambda setting: setting["n_estimators"] * setting["max_depth"],
-)
+    }
+    default = {"learning_rate": 0.1, "max_depth": 3, "n_estimators": 50}
+
+    def _estimator(self, setting: Setting, seed: int) -> Estimator:
+        return GBTClassifier(
+            maxIter=setting["n_estimators"],
+            stepSize=setting["learning_rate"],
+            maxDepth=setting["max_depth"],
+            seed=seed,
+        )
+
 
 # From the easiest to explain to the hardest; of two equally good models the earlier wins.
-FAMILIES = (LOGISTIC, FOREST, BOOSTING)
+FAMILIES = LOGISTIC, FOREST, BOOSTING = Logistic(), Forest(), Boosting()
 
 
 def as_json(setting: Setting) -> str:
     return json.dumps(setting, sort_keys=True)
 
 
-@contextmanager
-def cached_examples(
-    table: DataFrame, key: str, features: Sequence[str], label: str, n_rows: int, *keep: str
-) -> Iterator[DataFrame]:
-    """The table as MLlib wants it, (key, features, label) and the columns to `keep`, cached."""
-    # Declaring the two classes spares every fit a scan to find them.
-    binary = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    rows = table.withColumn("label", table[label].cast("double")).withMetadata("label", binary)
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-    examples = vectors.select(key, "features", "label", *keep)
-    with cached_for_iteration(examples, key, n_rows) as cached:
-        yield cached
-
-
 @dataclass(eq=False)
 class Classifier(Learner):
     """Fits one setting of a family, by default its usual one, on finite `features`."""
@@ -145,33 +221,32 @@ class Classifier(Learner):
     seed: int = SEED
 
     def _fit(self, dataset: DataFrame) -> "ClassifierModel":
-        setting = self.setting or self.family.default
-        n_rows = count_examples(dataset, self.label)
-        with cached_examples(dataset, self.key, self.features, self.label, n_rows) as examples:
-            fitted = self.family.build(setting, n_rows, self.seed).fit(examples)
-        return ClassifierModel(self.family.name, setting, list(self.features), fitted)
+        examples = as_examples(dataset, self.features, self.label, self.key)
+        return self.family.fit(examples, self.setting or self.family.default, self.seed)
 
 
 @dataclass(eq=False)
 class ClassifierModel(FittedStage):
-    """Adds `risk_probability`, the probability of class 1, from the ordered `features`."""
+    """Adds `risk_probability`, the probability of class 1, and tells how it was fitted."""
 
     model_type: str
     setting: Setting
     features: list[str]
-    fitted: Model
+    predictor: FittedStage
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.predictor.transform(dataset)
+
+
+@dataclass(eq=False)
+class TreeModel(FittedStage):
+    """Adds `risk_probability` by an MLlib ensemble over the ordered `features`."""
+
+    features: list[str]
+    trees: Model
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         vectors = VectorAssembler(inputCols=self.features, outputCol="features").transform(dataset)
         probability = vector_to_array("probability")[1]
-        predicted = self.fitted.transform(vectors).withColumn("risk_probability", probability)
+        predicted = self.trees.transform(vectors).withColumn("risk_probability", probability)
         return predicted.drop("features", "rawPrediction", "probability", "prediction")
-
-
-def count_examples(table: DataFrame, label: str) -> int:
-    """The number of rows, which must all have the label 0 or 1 and include both."""
-    counts = f"count(*), count_if({label} = 0), count_if({label} = 1)"
-    n_rows, n_good, n_bad = table.selectExpr(f"array({counts})").first()[0]
-    if not (n_good and n_bad and n_good + n_bad == n_rows):
-        raise ValueError(f"a classifier needs both classes of {label!r}, 0 and 1, and no others")
-    return n_rows

@@ -28,15 +28,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached_for_iteration(rows: DataFrame, key: str, n_rows: int) -> Iterator[DataFrame]:
-    """Cache about `n_rows` rows, evenly and reproducibly laid out by a unique key.
-
-    The cache keeps its lineage, so Spark rebuilds the part that a lost executor held.
-    """
+def laid_out(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """About `n_rows` rows with a unique key, spread evenly and reproducibly for an iterative fit."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(n_rows // MIN_ROWS_PER_TASK, cores), math.ceil(n_rows / MAX_ROWS_PER_TASK))
-    cached = rows.repartition(tasks, key).sortWithinPartitions(key).persist()
+    return rows.repartition(tasks, key).sortWithinPartitions(key)
+
+
+@contextmanager
+def cached_for_iteration(rows: DataFrame, key: str, n_rows: int) -> Iterator[DataFrame]:
+    """Cache rows, `laid_out`. The lineage stays, so Spark rebuilds what a lost executor held."""
+    cached = laid_out(rows, key, n_rows).persist()
     try:
         yield cached
     finally:

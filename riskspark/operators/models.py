@@ -121,11 +121,15 @@ def _is_usable(feature: str | None, *numbers: float | None) -> bool:
 
 
 def score_with_each(totals: DataFrame, models: Sequence[RiskModel]) -> DataFrame:
-    """Add `probabilities`, a map from each model's version to its probability, in one pass."""
-    scored, names = totals, []
-    for model in models:
-        names.append(f"_probability_{len(names)}")
-        scored = model.transform(scored).withColumnRenamed("risk_probability", names[-1])
-    versions = F.lit([model.version for model in models]).cast("array<bigint>")
-    by_version = F.map_from_arrays(versions, F.array(*names))
-    return scored.select(*totals.columns, by_version.alias("probabilities"))
+    """Each row once per model, with `model_version` and `risk_probability`, in one pass.
+
+    `live_probability` is that of the last model.
+    """
+    scored, results = totals, []
+    for number, model in enumerate(models):
+        name = f"_probability_{number}"
+        scored = model.transform(scored).withColumnRenamed("risk_probability", name)
+        version = F.lit(model.version).cast("bigint").alias("model_version")
+        results.append(F.struct(version, F.col(name).alias("risk_probability")))
+    live = results[-1]["risk_probability"].alias("live_probability")
+    return scored.select(*totals.columns, live, F.inline(F.array(*results)))
