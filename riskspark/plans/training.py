@@ -55,8 +55,7 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and high-risk share of the train and test sides of the training table."""
-    split = train.split_customers(observed_training_data(spark, data_dir))
-    return sampling.split_balance(split, LABEL)
+    return sampling.split_balance(train.split_customers(training_set(spark, data_dir)), LABEL)
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
