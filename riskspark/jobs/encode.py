@@ -1,14 +1,16 @@
 """Weight-of-evidence jobs: encoding a labelled table, and a scorecard built on such weights."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from riskspark.functions.numbers import quoted
-from riskspark.operators.classifiers import LOGISTIC, Classifier
+from riskspark.operators.classifiers import LOGISTIC, Classifier, ClassifierModel
 from riskspark.operators.decisions import DECISION, with_decision
-from riskspark.operators.woe import WoeEncoder
+from riskspark.operators.frames import checkpointed
+from riskspark.operators.stages import FittedStage
+from riskspark.operators.woe import WoeEncoder, WoeModel
 from riskspark.sources.outputs import save_model, write_table
 
 
@@ -32,16 +34,29 @@ def encode_table(
     return write_table(encoded, output, "encoded")
 
 
+@dataclass(eq=False)
+class EvidenceScorecard(FittedStage):
+    """Adds `risk_probability` to applications, from the weights of evidence of their categories."""
+
+    encoder: WoeModel
+    classifier: ClassifierModel
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.classifier.transform(self.encoder.transform(dataset))
+
+
 def decide_by_evidence(
     past: DataFrame, fresh: DataFrame, features: Sequence[str], output: str
 ) -> DataFrame:
     """Fit a logistic model on the weights of evidence of `past` applicants and decide `fresh` ones.
 
-    Saves encoder and classifier together as the pipeline `scorecard`, and writes the `decisions`.
+    Saves encoder and classifier together as `scorecard`, and writes the `decisions`.
     """
     encoder = WoeEncoder("defaulted", features).fit(past)
-    labelled = encoder.transform(past.where("defaulted IN (0, 1)"))
-    scorecard = PipelineModel([encoder, Classifier(LOGISTIC, features, "defaulted").fit(labelled)])
+    known = past.where("defaulted IN (0, 1)").select("customer_id", "defaulted", *features)
+    labelled = encoder.transform(known)
+    classifier = Classifier(LOGISTIC, features, "defaulted").fit(checkpointed(labelled))
+    scorecard = EvidenceScorecard(encoder, classifier)
     save_model(scorecard, output, "scorecard")
     decided = with_decision(scorecard.transform(fresh)).select("application_id", *DECISION)
     return write_table(decided, output, "decisions")

@@ -15,11 +15,10 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskspark.functions.numbers import quoted
 from riskspark.operators.frames import checkpointed, laid_out
-from riskspark.operators.logistic import Problem, fit_logistic
+from riskspark.operators.logistic import Problem, fit_logistic, predict_held_out
 from riskspark.operators.metrics import roc_auc
 from riskspark.operators.sampling import stratified_folds
 from riskspark.operators.stages import FittedStage, Learner
@@ -103,15 +102,10 @@ class Logistic(Family):
     ) -> list[list[float]]:
         rows, features, size, folds = examples
         problems = [Problem(s["C"], s["penalty"], fold) for s in settings for fold in range(folds)]
-        models = iter(fit_logistic(rows, features, problems, size))
-        in_fold = [F.col("fold") == fold for fold in range(folds)]
-        held_out = [
-            F.coalesce(*[F.when(inside, next(models).probability()) for inside in in_fold])
-            for _ in settings
-        ]
-        scored = rows.select("fold", "label", F.posexplode(F.array(*held_out)).alias("setting", "p"))
-        measured = roc_auc(scored, ["setting", "fold"], "p", "label").collect()
-        return np.reshape([row.roc_auc for row in sorted(measured)], (-1, folds)).tolist()
+        models = fit_logistic(rows, features, problems, size)
+        scored = predict_held_out(rows, problems, models)
+        measured = sorted(roc_auc(scored, ["problem"], "probability", "label").collect())
+        return np.reshape([row.roc_auc for row in measured], (-1, folds)).tolist()
 
     def _fit(self, examples: Examples, setting: Setting, seed: int) -> FittedStage:
         problem = Problem(setting["C"], setting["penalty"])

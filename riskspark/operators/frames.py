@@ -11,16 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
-from riskspark.functions.numbers import quoted
 from riskspark.sources.files import shared_folder
 
 # An iterative fit pays for every task in every round, so each task gets a worthwhile share of rows.
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 1_000_000
 
-MAX_BROADCAST_BYTES = 64 * 2**20
-_HASH_ENTRY_BYTES = 64
-
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they survive the loss of any executor."""
@@ -87,20 +83,3 @@ def summarise_columns(table: DataFrame, summaries: Sequence[dict[str, Column]])
         for summary in summaries
     ]
     return table.agg(F.array(*structs).alias("summaries")).select(F.inline("summaries"))
-
-
-def lookup_bytes() -> Column:
-    """Aggregate: the size of a hash table over the `category` values, as `look_up` wants it."""
-    return F.expr(f"sum(2 * coalesce(octet_length(category), 0) + {_HASH_ENTRY_BYTES})")
-
-
-def look_up(rows: DataFrame, column: str, entries: DataFrame, n_bytes: int) -> DataFrame:
-    """Add the other columns of the entry whose `category` equals `column`; null matches null.
-
-    `n_bytes` is the measured size of the entries. Small ones are broadcast, and the rows stay where
-    they are. Large ones are joined by a shuffle, where adaptive execution splits hot categories.
-    """
-    entries = entries.withColumnRenamed("category", "_category")
-    entries = entries.hint("broadcast" if n_bytes <= MAX_BROADCAST_BYTES else "merge")
-    matches = F.expr(f"string({quoted(column)}) <=> _category")
-    return rows.join(entries, matches, "left").drop("_category")

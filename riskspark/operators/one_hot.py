@@ -18,7 +18,8 @@ from riskspark.operators.cleaning import (
     Standardiser,
     StandardiserModel,
 )
-from riskspark.operators.frames import checkpointed, look_up, lookup_bytes
+from riskspark.operators.frames import checkpointed
+from riskspark.operators.lookups import look_up, lookup_bytes
 from riskspark.operators.running import running_totals
 from riskspark.operators.stages import FittedStage, Learner
 
@@ -48,7 +49,7 @@ class OneHotEncoder(Learner):
                 "category",
             )
         )
-        measured = slots.groupBy("feature").agg(F.array(F.count("*"), lookup_bytes()))
+        measured = slots.groupBy("feature").agg(F.array(F.count("*"), lookup_bytes("category")))
         sizes = dict.fromkeys(columns, (0, 0)) | dict(measured.collect())
         return OneHotModel(
             slots.withColumn("slot_name", F.concat_ws("=", "feature", "category")),
@@ -77,7 +78,7 @@ class OneHotModel(FittedStage):
         for name in self.widths:
             entries = self.slots.where(F.col("feature") == name)
             entries = entries.select("category", F.col("slot").alias(f"{name}_slot"))
-            rows = look_up(rows, name, entries, self.n_bytes[name])
+            rows = look_up(rows, name, entries, "category", self.n_bytes[name])
         slots = F.array(*[quoted(f"{name}_slot") for name in self.widths]).cast("array<int>")
         return rows.withColumn("ones", F.array_compact(slots))
 

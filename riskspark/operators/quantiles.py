@@ -88,8 +88,13 @@ def estimated_quantiles(
 
 
 def quantile_sketch(value: Column, probabilities: Sequence[float], rank_error: float) -> Column:
-    """Aggregate: an array of estimated quantiles. Half the error is kept in hand for merging."""
-    return F.percentile_approx(value, list(probabilities), math.ceil(2 / rank_error))
+    """Aggregate: an array of quantiles of a double, estimated by a KLL sketch; null without values.
+
+    A sketch of size k errs by less than 3 / k in 99 cases of 100. It is made five times as large.
+    """
+    sketch = F.kll_sketch_agg_double(value, math.ceil(15 / rank_error))
+    wanted = F.lit([float(q) for q in probabilities])
+    return F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(sketch, wanted))
 
 
 def _values_at(

@@ -7,6 +7,7 @@ from riskspark.jobs.encode import decide_by_evidence, encode_table
 from riskspark.operators.features import rfm_features
 from riskspark.operators.frames import checkpointed
 from riskspark.operators.habits import with_time_features
+from riskspark.operators.lookups import with_outcome
 from riskspark.operators.one_hot import OneHotEncoder, Preprocessor
 from riskspark.operators.woe import WoeEncoder, WoeModel, quantile_bin_weights
 from riskspark.plans.inputs import APPLICATION_CATEGORIES
@@ -55,9 +56,9 @@ def txn_fraud_woe_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def txn_default_iv(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each attribute of a transaction tells defaulters from good payers."""
-    transactions = with_time_features(read_table(spark, data_dir, "txns"))
-    labelled = transactions.join(read_outcomes(spark, data_dir), "customer_id")
     attributes = ["category", "product_id", "channel", "hour_of_day", "is_weekend"]
+    timed = with_time_features(read_table(spark, data_dir, "txns"))
+    labelled = with_outcome(timed.select("customer_id", *attributes), read_outcomes(spark, data_dir))
     return WoeEncoder("defaulted", attributes).fit(labelled).information_values().drop("iv_rank")
 
 

@@ -9,6 +9,7 @@ from riskspark.functions.lending import is_probability
 from riskspark.operators import backtests, metrics
 from riskspark.operators.decisions import decide_customers
 from riskspark.operators.features import customer_totals
+from riskspark.operators.lookups import with_outcome
 from riskspark.plans.inputs import accepted_request_totals, live_model, model_versions
 from riskspark.sources import files
 from riskspark.sources.outputs import record_run
@@ -69,4 +70,4 @@ def grade_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scores_with_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = read_table(spark, data_dir, "outside_scores")
     valid = scores.where(is_probability(F.col("reported_probability")))
-    return valid.join(read_outcomes(spark, data_dir), "customer_id")
+    return with_outcome(valid, read_outcomes(spark, data_dir))

@@ -13,10 +13,6 @@ Result = TypeVar("Result")
 
 SETTINGS = {
     "spark.ui.enabled": "false",
-    # Joins on a customer or a category rely on these to split the partition of a hot key.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site costs several JVM round trips for every column operator.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -19,26 +19,32 @@ FORMATS = ("parquet", "jsonl")
 _DELIVERY = ["request_id", "received_at", "payload"]
 
 
-def _text(value: Column) -> Column:
-    """Any JSON value as text, so that a number reads the same bare or quoted."""
-    return F.try_variant_get(value, "$", "string")
+def _string(value: Column) -> Column:
+    """The value, still a variant, if it is a JSON string. Decoding is left to those who need it."""
+    return F.when(F.schema_of_variant(value) == "STRING", value)
 
 
-def _string(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", _text(value))
+def _from_text(value: Column, parse: Callable[[Column], Column]) -> Column:
+    """Parse the text of any JSON value, so that a number reads the same bare or quoted."""
+    return _let(F.try_variant_get(value, "$", "string"), parse)
 
 
 def _number(value: Column) -> Column:
-    return parsing.parse_number(_text(value))
+    return _from_text(value, parsing.parse_number)
 
 
 def _time(value: Column) -> Column:
-    return parsing.parse_wall_clock(_text(value))
+    return _from_text(value, parsing.parse_wall_clock)
 
 
 def _flag(value: Column) -> Column:
     """A fraud flag: 0 when absent, but null when sent as null."""
-    return F.when(F.isnull(value), 0).otherwise(parsing.parse_whole_number(_text(value)))
+    return F.when(F.isnull(value), 0).otherwise(_from_text(value, parsing.parse_whole_number))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once, however often `use` refers to it; inside lambdas Spark would not."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 class TransactionField(NamedTuple):
@@ -99,10 +105,11 @@ def parse_requests(deliveries: DataFrame, *, positive_amounts: bool = False) ->
     """
     # Of a repeated name the last counts. Spark reads this setting only when the plan runs.
     deliveries.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    typed = deliveries.select("*", F.inline(_typed_request(F.col("payload"))))
+    typed = deliveries.select("*", F.inline(F.array(_typed_request(F.col("payload")))))
     off_schema = " OR ".join(field.fails("t") for field in TRANSACTION_SCHEMA)
     fails = f"{off_schema} OR t.amount <= 0" if positive_amounts else off_schema
-    n_bad = f"IF(customer_id IS NULL, 0, coalesce(array_size(filter(transactions, t -> {fails})), 0))"
+    n_failing = f"zeroifnull(array_size(filter(transactions, t -> {fails})))"
+    n_bad = f"IF(customer_id IS NULL, 0, {n_failing})"
     reason = """
         CASE WHEN NOT is_object THEN 'malformed'
              WHEN customer_id IS NULL OR transactions IS NULL THEN 'bad_request'
@@ -123,10 +130,13 @@ def first_deliveries(rows: DataFrame) -> DataFrame:
 
 def flatten(parsed: DataFrame) -> DataFrame:
     """A row per transaction of each accepted request, owned by the requesting customer."""
-    accepted = parsed.where("reason IS NULL").select("request_id", "customer_id", "transactions")
+    details = """struct(string(t.transaction_id) AS transaction_id, t.amount, t.ts,
+                        string(t.category) AS category, t.fraud)"""
+    accepted = parsed.where("reason IS NULL").selectExpr(
+        "request_id", "customer_id", f"transform(transactions, t -> {details}) AS transactions"
+    )
     rows = first_deliveries(accepted).selectExpr("*", "posexplode(transactions) AS (txn_index, t)")
-    details = ["t.transaction_id", "t.amount", "t.ts", "t.category", "t.fraud"]
-    return rows.select("request_id", "txn_index", "customer_id", *details)
+    return rows.select("request_id", "txn_index", "customer_id", "t.*")
 
 
 def field_errors(parsed: DataFrame) -> DataFrame:
@@ -145,10 +155,9 @@ def field_errors(parsed: DataFrame) -> DataFrame:
 
 
 def _typed_request(payload: Column) -> Column:
-    """A one-element array of (is_object, customer_id, transactions).
+    """A struct of (is_object, customer_id, transactions).
 
-    Leaves are first read as variants, which tell absent from null and strings from numbers. Each
-    step maps over a one-element array, to use the result of the step before without recomputing it.
+    Leaves are first read as variants, which tell absent from null and strings from numbers.
     """
     # The JSON parser stops after the first value and would overlook trailing junk. So the payload
     # is put into an array, followed by its own hash, and that must come out as the second element.
@@ -164,11 +173,11 @@ def _typed_request(payload: Column) -> Column:
     def typed(request: Column) -> Column:
         return F.struct(
             F.isnotnull(request).alias("is_object"),
-            _string(request["customer_id"]).alias("customer_id"),
+            _string(request["customer_id"]).cast("string").alias("customer_id"),
             F.transform(request["transactions"], _typed_transaction).alias("transactions"),
         )
 
-    return F.transform(F.transform(F.array(sealed), unseal), typed)
+    return _let(_let(sealed, unseal), typed)
 
 
 def _typed_transaction(element: Column) -> Column:

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from riskspark.operators.frames import use_all_cores
 from riskspark.sources import csv_exports, files
 from riskspark.streaming.sinks import Stream
 
@@ -27,7 +28,9 @@ def replay_table(scan: DataFrame, folder: str, starts: Sequence[Start]) -> str:
     numbered = scan.selectExpr("*", "_metadata.row_index AS position")
     longest_file = numbered.selectExpr("coalesce(max(position), 0) + 1").first()[0]
     wave = f"position * {len(starts)} DIV {longest_file} AS wave"
-    numbered.selectExpr(*scan.columns, wave).write.partitionBy("wave").parquet(staged)
+    waves = use_all_cores(numbered.selectExpr(*scan.columns, wave))
+    # Small row groups let all cores share a wave even if it consists of few files.
+    waves.write.option("parquet.block.size", 8 * 2**20).partitionBy("wave").parquet(staged)
     return _replay(scan.sparkSession, staged, folder, starts)
 
 

@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pytest import approx
 
 from riskspark.jobs.encode import encode_table
-from riskspark.operators import frames, woe
+from riskspark.operators import lookups, woe
 from riskspark.operators.cleaning import MedianImputer, Standardiser
 from riskspark.operators.frames import small_table
 from riskspark.operators.one_hot import OneHotEncoder, Preprocessor, PreprocessorModel
@@ -71,24 +71,20 @@ def test_null_is_unseen_if_training_had_none(spark, labelled):
     assert model.transform(small_table(spark, [[None]], "kind string")).first().kind == 0
 
 
-def test_large_weight_tables_are_joined_by_shuffle_with_the_hot_value_split(spark, monkeypatch):
-    rows = spark.range(0, 60_000, numPartitions=8).selectExpr(
-        "id", "IF(id % 2 = 0, 'hot', string(id % 5000)) AS product", "int(id % 7 = 0) AS y"
-    )
-    model = WoeEncoder("y").fit(rows)
-    by_broadcast = model.transform(rows)
-    assert "BroadcastHashJoin" in physical_plan(by_broadcast)
-    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 1000)
-    scaled_down = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-    }
-    with configured(spark, scaled_down):
-        by_shuffle = model.transform(rows)
-        by_shuffle.collect()
+def test_large_weight_tables_are_joined_by_shuffle_with_hot_values_spread(spark, monkeypatch):
+    past = spark.range(20_000).selectExpr("string(id % 5000) AS product", "int(id % 7 = 0) AS y")
+    hot_values = "CASE id % 4 WHEN 0 THEN '7' WHEN 1 THEN NULL WHEN 2 THEN 'new' ELSE string(id) END"
+    fresh = spark.range(0, 40_000, numPartitions=16).selectExpr("id", f"{hot_values} AS product")
+    model = WoeEncoder("y", min_count=1).fit(past)
+    by_broadcast = model.transform(fresh)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 100_000)
+    by_shuffle = model.transform(fresh)
+    assert "Broadcast" in physical_plan(by_broadcast)
     assert "Broadcast" not in physical_plan(by_shuffle)
-    assert "skew=true" in physical_plan(by_shuffle)
     assert_same_rows(by_shuffle, by_broadcast)
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        placed = by_shuffle.selectExpr("id % 4 AS kind", "spark_partition_id() AS task").toPandas()
+    assert placed.groupby("kind").task.nunique().min() >= 5
 
 
 def test_imputer_uses_exact_medians_of_finite_values(spark):
