@@ -3,7 +3,8 @@
 import math
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from riskspark.functions.numbers import band
 
 # The credit scale, from certain default to certain repayment.
 WORST_SCORE = 300
@@ -36,9 +37,9 @@ def credit_score(probability: Column) -> Column:
 
 def risk_grade(probability: Column) -> Column:
     """The grade, A to E. A null probability has no grade."""
-    return F.coalesce(*[F.when(probability < limit, grade) for limit, grade, _ in GRADES])
+    return band(probability, [(limit, grade) for limit, grade, _ in GRADES])
 
 
 def recommendation(probability: Column) -> Column:
     """Approve, Review or Decline. A null probability has no recommendation."""
-    return F.coalesce(*[F.when(probability < limit, advice) for limit, _, advice in GRADES])
+    return band(probability, [(limit, advice) for limit, _, advice in GRADES])

@@ -1,7 +1,7 @@
 """Numeric expressions with exact rules for gaps, ties and edges."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,10 +17,21 @@ def double_literal(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
-def finite(name: str) -> Column:
-    """The named column as a double, with NaN and infinities turned into null."""
+def finite(name: str, otherwise: float | None = None) -> Column:
+    """The named column as a double, with `otherwise` for null, NaN and infinities."""
+    return F.expr(finite_sql(name, otherwise))
+
+
+def finite_sql(name: str, otherwise: float | None = None) -> str:
     value = f"double({quoted(name)})"
-    return F.expr(f"IF(abs({value}) < double('inf'), {value}, NULL)")
+    substitute = "NULL" if otherwise is None else double_literal(otherwise)
+    return f"IF(abs({value}) < double('inf'), {value}, {substitute})"
+
+
+def logistic(intercept: str, terms: Iterable[tuple[str, str]]) -> Column:
+    """1 / (1 + exp(-z)) for z = intercept + the sum of weight * value, all given as SQL."""
+    log_odds = " + ".join([intercept, *[f"{weight} * {value}" for weight, value in terms]])
+    return F.expr(f"1 / (1 + exp(-({log_odds})))")
 
 
 def round_cents(value: Column) -> Column:
@@ -41,6 +52,11 @@ def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def band(value: Column, bands: Iterable[tuple[float, str]]) -> Column:
+    """The name of the first (limit, name) whose limit the value is below; null stays null."""
+    return F.coalesce(*[F.when(value < limit, name) for limit, name in bands])
+
+
 def bin_number(name: str, edges: Sequence[float], *, edge_goes_up: bool = True) -> Column:
     """The bin, from 0, of the named column among ascending inner `edges`; null stays null.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from riskspark.functions.numbers import quoted
 from riskspark.operators.classifiers import LOGISTIC, Classifier, ClassifierModel
+from riskspark.operators.cleaning import MedianImputer, MedianImputerModel
 from riskspark.operators.decisions import DECISION, with_decision
 from riskspark.operators.frames import checkpointed
 from riskspark.operators.stages import FittedStage
@@ -36,27 +37,31 @@ def encode_table(
 
 @dataclass(eq=False)
 class EvidenceScorecard(FittedStage):
-    """Adds `risk_probability` to applications, from the weights of evidence of their categories."""
+    """Adds `risk_probability` to applications: numbers are filled and categories weighed first."""
 
+    imputer: MedianImputerModel
     encoder: WoeModel
     classifier: ClassifierModel
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.classifier.transform(self.encoder.transform(dataset))
+        return self.classifier.transform(self.encoder.transform(self.imputer.transform(dataset)))
 
 
 def decide_by_evidence(
     past: DataFrame, fresh: DataFrame, features: Sequence[str], output: str
 ) -> DataFrame:
-    """Fit a logistic model on the weights of evidence of `past` applicants and decide `fresh` ones.
+    """Fit a logistic model on `past` applicants and decide `fresh` ones.
 
-    Saves encoder and classifier together as `scorecard`, and writes the `decisions`.
+    Text `features` enter by their weights of evidence, numeric ones with gaps filled by medians.
+    Saves all three stages together as `scorecard`, and writes the `decisions`.
     """
-    encoder = WoeEncoder("defaulted", features).fit(past)
-    known = past.where("defaulted IN (0, 1)").select("customer_id", "defaulted", *features)
-    labelled = encoder.transform(known)
-    classifier = Classifier(LOGISTIC, features, "defaulted").fit(checkpointed(labelled))
-    scorecard = EvidenceScorecard(encoder, classifier)
+    past = past.select("customer_id", "defaulted", *map(quoted, features))
+    encoder = WoeEncoder("defaulted", exclude=["customer_id"]).fit(past)
+    labelled = checkpointed(encoder.transform(past.where("defaulted IN (0, 1)")))
+    numeric = [name for name in features if name not in encoder.columns]
+    imputer = MedianImputer(numeric).fit(labelled)
+    classifier = Classifier(LOGISTIC, features, "defaulted").fit(imputer.transform(labelled))
+    scorecard = EvidenceScorecard(imputer, encoder, classifier)
     save_model(scorecard, output, "scorecard")
     decided = with_decision(scorecard.transform(fresh)).select("application_id", *DECISION)
     return write_table(decided, output, "decisions")

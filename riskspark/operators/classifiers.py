@@ -57,8 +57,10 @@ def as_examples(
     if min(n_good, n_bad) < folds or n_good + n_bad < size:
         raise ValueError(f"{label!r} must be 0 or 1, with both classes at least {folds} time(s)")
     if folds == 1:
-        return Examples(rows.selectExpr("*", "0 AS fold"), list(features), size, folds)
-    return Examples(stratified_folds(rows, "key", "label", folds, seed), list(features), size, folds)
+        dealt = rows.selectExpr("*", "0 AS fold")
+    else:
+        dealt = stratified_folds(rows, "key", "label", folds, seed)
+    return Examples(dealt, list(features), size, folds)
 
 
 class Family(ABC):

@@ -42,9 +42,7 @@ class MedianImputerModel(FittedStage):
     medians: dict[str, float]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumns(
-            {name: F.coalesce(finite(name), F.lit(value)) for name, value in self.medians.items()}
-        )
+        return dataset.withColumns({name: finite(name, m) for name, m in self.medians.items()})
 
     def fill_report(self, dataset: DataFrame) -> DataFrame:
         """(feature, n_finite, n_filled, fill_value): what transforming `dataset` does."""

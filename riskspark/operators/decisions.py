@@ -1,11 +1,12 @@
 """Lending decisions for probabilities, customers and requests."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.functions import lending
+from riskspark.functions.numbers import finite
 from riskspark.operators.features import customer_totals, request_totals
-from riskspark.operators.models import RiskModel
+from riskspark.operators.models import RiskModel, Scorecard
 from riskspark.sources.requests import parse_requests
 
 DECISION = ("risk_probability", "credit_score", "risk_grade", "approval_recommendation")
@@ -13,6 +14,8 @@ DECISION_SCHEMA = (
     "risk_probability double, credit_score int, risk_grade string, approval_recommendation string"
 )
 
+_EFFECT = "struct<relief: double, feature: string, feature_value: double>"
+
 
 def with_decision(rows: DataFrame, probability: str = "risk_probability") -> DataFrame:
     """Add the DECISION columns. Without a valid probability all four are null, never grade E."""
@@ -34,6 +37,36 @@ def decide_customers(transactions: DataFrame, model: RiskModel) -> DataFrame:
     return with_decision(scored).select("customer_id", *DECISION)
 
 
+def adverse_reasons(transactions: DataFrame, scorecard: Scorecard, leading: int = 3) -> DataFrame:
+    """Why each customer who is not approved scored as they did: their `leading` worst features.
+
+    A feature's `added_log_odds` is what its value adds to the risk, compared with the typical value
+    that the scorecard fills gaps with. Only features that add some count as a reason.
+    """
+    added: dict[str, list[Column]] = {}
+    for feature, typical, weight in scorecard.terms:
+        added.setdefault(feature, []).append((finite(feature) - typical) * weight)
+    effects = [
+        F.struct(-sum(terms), F.lit(feature), finite(feature)).cast(_EFFECT)
+        for feature, terms in added.items()
+    ]
+    adverse = F.filter(F.array(*effects).cast(f"array<{_EFFECT}>"), lambda e: e["relief"] < 0)
+    not_approved = F.col("approval_recommendation") != "Approve"
+    worst_first = F.when(not_approved, F.slice(F.sort_array(adverse), 1, leading))
+    return (
+        with_decision(scorecard.transform(customer_totals(transactions)))
+        .select("*", F.posexplode(worst_first))
+        .selectExpr(
+            "customer_id",
+            "risk_grade",
+            "pos + 1 AS reason_rank",
+            "col.feature",
+            "col.feature_value",
+            "-col.relief AS added_log_odds",
+        )
+    )
+
+
 def answer_requests(deliveries: DataFrame, model: RiskModel) -> DataFrame:
     """An answer to each delivered request, worked out within its row; also on a stream.
 

@@ -25,7 +25,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def laid_out(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
-    """About `n_rows` rows with a unique key, spread evenly and reproducibly for an iterative fit."""
+    """About `n_rows` rows with a unique key, spread evenly and reproducibly for iteration."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(n_rows // MIN_ROWS_PER_TASK, cores), math.ceil(n_rows / MAX_ROWS_PER_TASK))
     return rows.repartition(tasks, key).sortWithinPartitions(key)

@@ -30,15 +30,14 @@ def customer_time_features(transactions: DataFrame) -> DataFrame:
 
 
 def top_category_shares(transactions: DataFrame, leading: int = 10) -> DataFrame:
-    """Each customer's transactions by leading category; all others pool as rank 0, category null."""
-    leaders = top_values(transactions, "category", leading).selectExpr(
-        "category AS leader", "rank AS category_rank"
-    )
+    """Each customer's transactions by leading category; the rest pool as rank 0, category null."""
+    leaders = top_values(transactions, "category", leading).selectExpr("rank", "category AS leader")
     counts = (
         transactions.where("customer_id IS NOT NULL")
         .join(F.broadcast(leaders), F.col("category") == F.col("leader"), "left")
-        .selectExpr("customer_id", "zeroifnull(category_rank) AS category_rank", "leader AS category")
+        .selectExpr("customer_id", "zeroifnull(rank) AS category_rank", "leader AS category")
         .groupBy("customer_id", "category_rank", "category")
         .agg(F.count("*").alias("n"))
     )
-    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("customer_id")))
+    in_all = F.sum("n").over(Window.partitionBy("customer_id"))
+    return counts.withColumn("share", F.col("n") / in_all)

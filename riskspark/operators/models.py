@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.functions.numbers import finite
+from riskspark.functions.numbers import double_literal, finite_sql, logistic
 from riskspark.operators.classifiers import ClassifierModel
 from riskspark.operators.cleaning import MedianImputerModel
 from riskspark.operators.features import FEATURES, with_features
@@ -63,10 +63,9 @@ class Scorecard(RiskModel):
     version: int | None = None
 
     def score_features(self, features: DataFrame) -> DataFrame:
-        log_odds = F.lit(self.intercept)
-        for feature, fill_value, weight in self.terms:
-            log_odds += F.coalesce(finite(feature), F.lit(fill_value)) * weight
-        return features.withColumn("risk_probability", 1 / (1 + F.exp(-log_odds)))
+        terms = [(double_literal(w), finite_sql(name, fill)) for name, fill, w in self.terms]
+        probability = logistic(double_literal(self.intercept), terms)
+        return features.withColumn("risk_probability", probability)
 
 
 @dataclass(eq=False)

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.jobs.encode import decide_by_evidence, encode_table
+from riskspark.operators.binning import QuantileBinner
 from riskspark.operators.features import rfm_features
 from riskspark.operators.frames import checkpointed
 from riskspark.operators.habits import with_time_features
-from riskspark.operators.lookups import with_outcome
+from riskspark.operators.lookups import look_up, with_outcome
 from riskspark.operators.one_hot import OneHotEncoder, Preprocessor
-from riskspark.operators.woe import WoeEncoder, WoeModel, quantile_bin_weights
-from riskspark.plans.inputs import APPLICATION_CATEGORIES
+from riskspark.operators.woe import WoeEncoder, WoeModel
+from riskspark.plans.inputs import APPLICATION_CATEGORIES, APPLICATION_NUMBERS
 from riskspark.sources.files import run_folder
 from riskspark.sources.outputs import save_model
 from riskspark.sources.tables import read_outcomes, read_table
@@ -45,6 +46,22 @@ def woe_logistic_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return decide_by_evidence(past, fresh, APPLICATION_CATEGORIES, run_folder(spark, "scorecard"))
 
 
+def blended_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decisions on fresh applications from the application form and shopping behaviour together.
+
+    An applicant without transactions takes the median behaviour.
+    """
+    behaviour = ["recency_log", "frequency_log", "monetary_log"]
+    customers = rfm_features(read_table(spark, data_dir, "txns"))
+    shoppers = checkpointed(customers.select("customer_id", *behaviour))
+    past, fresh = (
+        look_up(read_table(spark, data_dir, name), "customer_id", shoppers, "customer_id")
+        for name in ("applicants", "new_applicants")
+    )
+    features = [*behaviour, *APPLICATION_NUMBERS, *APPLICATION_CATEGORIES]
+    return decide_by_evidence(past, fresh, features, run_folder(spark, "scorecard"))
+
+
 def txn_fraud_woe_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's category, product and channel, with their evidence against fraud."""
     sources = {"category_woe": "category", "product_woe": "product_id", "channel_woe": "channel"}
@@ -57,8 +74,8 @@ def txn_fraud_woe_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def txn_default_iv(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each attribute of a transaction tells defaulters from good payers."""
     attributes = ["category", "product_id", "channel", "hour_of_day", "is_weekend"]
-    timed = with_time_features(read_table(spark, data_dir, "txns"))
-    labelled = with_outcome(timed.select("customer_id", *attributes), read_outcomes(spark, data_dir))
+    rows = with_time_features(read_table(spark, data_dir, "txns"))
+    labelled = with_outcome(rows.select("customer_id", *attributes), read_outcomes(spark, data_dir))
     return WoeEncoder("defaulted", attributes).fit(labelled).information_values().drop("iv_rank")
 
 
@@ -68,7 +85,9 @@ def rfm_quartile_woe(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = rfm_features(read_table(spark, data_dir, "txns"))
     labelled = customers.join(read_outcomes(spark, data_dir), "customer_id")
     narrow = checkpointed(labelled.select(*measures, "defaulted"))
-    return quantile_bin_weights(narrow, measures, "defaulted")
+    binned = QuantileBinner(measures).fit(narrow).transform(narrow)
+    weights = WoeEncoder("defaulted", measures).fit(binned).weights
+    return weights.withColumnRenamed("category", "bin").withColumn("bin", F.expr("int(bin)"))
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +101,7 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model matrix of fresh applications, by the saved statistics of past applicants."""
     preprocessor = Preprocessor(
-        numeric=["age", "monthly_income", "debt_ratio", "term_months"],
+        numeric=APPLICATION_NUMBERS,
         categorical=["signup_channel", "district", "occupation", "housing"],
     ).fit(read_table(spark, data_dir, "applicants"))
     save_model(preprocessor, run_folder(spark, "preprocess"), "preprocessor")

@@ -38,8 +38,8 @@ FROM ({weights}) GROUP BY feature
 
 
 def _weight(name: str) -> str:
-    return f"""coalesce((SELECT woe FROM weights w
-                         WHERE feature = '{name}' AND w.category IS NOT DISTINCT FROM t.{name}), 0)"""
+    return f"""coalesce((SELECT woe FROM weights w WHERE feature = '{name}'
+                         AND w.category IS NOT DISTINCT FROM t.{name}), 0)"""
 
 
 def _cells(table: str, key: str, columns: Sequence[str]) -> str:
@@ -63,7 +63,8 @@ matches AS (
 
 def _scaled(slot: int, name: str) -> str:
     filled = f"""IF(isfinite({name}::DOUBLE), {name}, (
-        SELECT coalesce(median({name}::DOUBLE), 0) FROM applicants WHERE isfinite({name}::DOUBLE)))"""
+        SELECT coalesce(median({name}::DOUBLE), 0)
+        FROM applicants WHERE isfinite({name}::DOUBLE)))"""
     return f"""
 SELECT application_id, {slot} AS slot, '{name}' AS slot_name, ({filled} - centre) / spread
 FROM new_applicants, (SELECT avg(x) AS centre, IF(min(x) < max(x), stddev_pop(x), 1) AS spread

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from riskspark.functions.lending import is_probability
 from riskspark.operators import backtests, metrics
 from riskspark.operators.decisions import decide_customers
-from riskspark.operators.features import customer_totals
+from riskspark.operators.drift import stability_index
+from riskspark.operators.features import FEATURES, customer_features, customer_totals, with_features
+from riskspark.operators.frames import checkpointed
 from riskspark.operators.lookups import with_outcome
 from riskspark.plans.inputs import accepted_request_totals, live_model, model_versions
 from riskspark.sources import files
@@ -67,6 +69,13 @@ def grade_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.grade_migration(transactions, live_model(spark, data_dir), QUARTERLY_SNAPSHOTS)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the incoming requests has moved away from the customer base."""
+    baseline = checkpointed(customer_features(read_table(spark, data_dir, "txns")))
+    incoming = with_features(accepted_request_totals(spark, data_dir))
+    return stability_index(baseline, incoming, FEATURES)
+
+
 def _scores_with_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = read_table(spark, data_dir, "outside_scores")
     valid = scores.where(is_probability(F.col("reported_probability")))

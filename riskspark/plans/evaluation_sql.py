@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries that judge outside scorers and saved models."""
 
-from riskspark.plans.customers_sql import features_at_snapshots
+from riskspark.plans.customers_sql import CUSTOMER_FEATURES, features_at_snapshots, features_of
 from riskspark.plans.scoring_sql import (
     LIVE_MODEL,
     REQUEST_FLATTEN,
@@ -98,3 +98,25 @@ FROM graded later LEFT JOIN graded earlier
  AND earlier.snapshot_date + INTERVAL 3 MONTH = later.snapshot_date
 WHERE later.snapshot_date > DATE '2023-04-01' GROUP BY 1, 2, 3
 """
+
+FEATURE_DRIFT = f"""
+WITH populations AS (
+    SELECT 0 AS side, * EXCLUDE (customer_id) FROM ({CUSTOMER_FEATURES})
+    UNION ALL SELECT 1, * EXCLUDE (request_id) FROM ({features_of(REQUEST_FLATTEN, "request_id")})),
+cells AS MATERIALIZED (
+    FROM populations UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE (side))))),
+deciles AS (
+    SELECT feature, quantile_cont(x, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS edges
+    FROM cells WHERE side = 0 AND isfinite(x) GROUP BY feature),
+counts AS (
+    SELECT feature, IF(isfinite(x), len([edge FOR edge IN edges IF edge < x - 1e-10]), -1) AS bin,
+           count(*) FILTER (side = 0) AS n_before, count(*) FILTER (side = 1) AS n_after
+    FROM cells LEFT JOIN deciles USING (feature) GROUP BY 1, 2),
+shares AS (
+    SELECT feature, greatest(n_before, 1) / sum(n_before) OVER (PARTITION BY feature) AS a,
+           greatest(n_after, 1) / sum(n_after) OVER (PARTITION BY feature) AS b FROM counts)
+SELECT feature, count(*) AS n_bins, sum((a - b) * ln(a / b)) AS psi,
+       CASE WHEN psi < 0.1 THEN 'stable' WHEN psi < 0.25 THEN 'shifting'
+            ELSE 'shifted' END AS stability
+FROM shares GROUP BY feature
+"""

@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from riskspark.jobs.prepare import Cleaned, prepare_with_outcomes
 from riskspark.operators.features import TOTALS, request_totals
 from riskspark.operators.frames import use_all_cores
-from riskspark.operators.models import RiskModel, Scorecard, load_model, load_scorecards
+from riskspark.operators.models import Scorecard, load_scorecards
 from riskspark.sources.csv_exports import lay_out_files
 from riskspark.sources.files import run_folder
 from riskspark.sources.requests import first_deliveries, parse_requests
 from riskspark.sources.tables import read_outcomes, read_table, table_path
 
-# The categories that are known when a customer applies.
+# What is known when a customer applies.
+APPLICATION_NUMBERS = ("age", "monthly_income", "debt_ratio", "term_months")
 APPLICATION_CATEGORIES = ("signup_channel", "district", "occupation", "housing", "employer")
 
 
@@ -40,8 +41,8 @@ def observed_training_data(spark: SparkSession, data_dir: str) -> Cleaned:
     return prepare_with_outcomes(transactions, outcomes, run_folder(spark, "training-set"))
 
 
-def live_model(spark: SparkSession, data_dir: str) -> RiskModel:
-    return load_model(spark, table_path(data_dir, "saved_models"))
+def live_model(spark: SparkSession, data_dir: str) -> Scorecard:
+    return load_scorecards(spark, table_path(data_dir, "saved_models"), newest=1)[0]
 
 
 def model_versions(spark: SparkSession, data_dir: str) -> list[Scorecard]:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskspark.jobs import score
-from riskspark.operators.decisions import DECISION, with_decision
-from riskspark.plans.inputs import deliveries
+from riskspark.operators.decisions import DECISION, adverse_reasons, with_decision
+from riskspark.plans.inputs import deliveries, live_model
 from riskspark.sources import requests
 from riskspark.sources.files import run_folder
 from riskspark.sources.tables import read_table, table_path
@@ -43,6 +43,11 @@ def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return score.score_customers(transactions, model, run_folder(spark, "score"))
 
 
+def decision_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three features that count most against each customer who is not approved."""
+    return adverse_reasons(read_table(spark, data_dir, "txns"), live_model(spark, data_dir))
+
+
 def credit_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score, grade and recommendation that follow from each bought probability."""
     decided = with_decision(read_table(spark, data_dir, "outside_scores"), "reported_probability")

@@ -14,14 +14,15 @@ DECISION_COLUMNS = """
          WHEN p <= 1 THEN 'Decline' END AS approval_recommendation
 """
 
+_TERM_VALUE = "CASE term.feature " + " ".join(f"WHEN '{f}' THEN {f}" for f in FEATURES) + " END"
+
 
 def decisions_for(features: str, keys: str) -> str:
     """The decision on each row of `features` by the saved model of its `model_version`."""
-    value = "CASE term.feature " + " ".join(f"WHEN '{f}' THEN {f}" for f in FEATURES) + " END"
     return f"""
 SELECT {keys}, {DECISION_COLUMNS} FROM (
     SELECT *, 1 / (1 + exp(least(700, -(intercept + coalesce(list_sum([
-               term.weight * CASE WHEN isfinite({value}) THEN {value} ELSE term.fill_value END
+               term.weight * IF(isfinite({_TERM_VALUE}), {_TERM_VALUE}, term.fill_value)
                FOR term IN terms
                IF term.feature IN {FEATURES} AND term.fill_value IS NOT NULL]), 0))))) AS p
     FROM ({features}) JOIN saved_models USING (model_version))
@@ -121,6 +122,21 @@ SELECT * EXCLUDE (model_version) FROM ({scored(REQUEST_FLATTEN, "request_id, cus
 
 SCORE_CUSTOMERS = f"SELECT * EXCLUDE (model_version) FROM ({scored('FROM txns', 'customer_id')})"
 
+DECISION_REASONS = f"""
+WITH effects AS (
+    SELECT customer_id, term.feature AS feature, {_TERM_VALUE} AS feature_value,
+           sum(term.weight * ({_TERM_VALUE} - term.fill_value)) AS added_log_odds
+    FROM ({features_of(f"FROM txns, ({LIVE_MODEL})", snapshot="snapshot_at")}),
+         (SELECT unnest(terms) AS term FROM ({LIVE_MODEL}))
+    GROUP BY 1, 2, 3)
+SELECT customer_id, risk_grade,
+       (row_number() OVER (PARTITION BY customer_id ORDER BY added_log_odds DESC, feature))::INTEGER
+           AS reason_rank, feature, feature_value, added_log_odds
+FROM effects JOIN ({SCORE_CUSTOMERS}) USING (customer_id)
+WHERE approval_recommendation <> 'Approve' AND isfinite(feature_value) AND added_log_odds > 0
+QUALIFY reason_rank <= 3
+"""
+
 CREDIT_DECISIONS = f"""
 SELECT score_id, customer_id, {DECISION_COLUMNS}
 FROM (SELECT *, CASE WHEN reported_probability BETWEEN 0 AND 1 THEN reported_probability END AS p

@@ -80,7 +80,8 @@ def physical_plan(rows: DataFrame) -> str:
 def table_of(spark: SparkSession, name: str, records: list[dict]) -> DataFrame:
     """An input table from records; columns that a record leaves out are null."""
     columns = StructType.fromDDL(SCHEMAS[name]).names
-    return small_table(spark, [[r.get(column) for column in columns] for r in records], SCHEMAS[name])
+    rows = [[record.get(column) for column in columns] for record in records]
+    return small_table(spark, rows, SCHEMAS[name])
 
 
 def txn(customer_id, amount=1.0, ts="2023-12-01 10:00", **others) -> dict:

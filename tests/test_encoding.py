@@ -73,8 +73,8 @@ def test_null_is_unseen_if_training_had_none(spark, labelled):
 
 def test_large_weight_tables_are_joined_by_shuffle_with_hot_values_spread(spark, monkeypatch):
     past = spark.range(20_000).selectExpr("string(id % 5000) AS product", "int(id % 7 = 0) AS y")
-    hot_values = "CASE id % 4 WHEN 0 THEN '7' WHEN 1 THEN NULL WHEN 2 THEN 'new' ELSE string(id) END"
-    fresh = spark.range(0, 40_000, numPartitions=16).selectExpr("id", f"{hot_values} AS product")
+    skewed = "CASE id % 4 WHEN 0 THEN '7' WHEN 1 THEN NULL WHEN 2 THEN 'new' ELSE string(id) END"
+    fresh = spark.range(0, 40_000, numPartitions=16).selectExpr("id", f"{skewed} AS product")
     model = WoeEncoder("y", min_count=1).fit(past)
     by_broadcast = model.transform(fresh)
     monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 100_000)
@@ -102,8 +102,8 @@ def test_standardiser_uses_the_population_deviation_and_centres_constants(spark)
 
 def test_stages_chain_and_save_in_an_mllib_pipeline(labelled, folder):
     assembler = VectorAssembler(inputCols=["kind", "income"], outputCol="features")
-    stages = [WoeEncoder("y", ["kind"]), MedianImputer(["income"]), Standardiser(["kind"]), assembler]
-    fitted = Pipeline(stages=stages).fit(labelled)
+    stages = [WoeEncoder("y", ["kind"]), MedianImputer(["income"]), Standardiser(["kind"])]
+    fitted = Pipeline(stages=[*stages, assembler]).fit(labelled)
     fitted.save(f"{folder}/pipeline")
     loaded = PipelineModel.load(f"{folder}/pipeline")
     assert keyed(loaded.transform(labelled), "id") == keyed(fitted.transform(labelled), "id")

@@ -104,7 +104,8 @@ def test_correlation_uses_complete_pairs_and_is_null_for_a_constant(spark):
 
 
 def test_top_values_break_ties_by_code_point(spark):
-    table = small_table(spark, [[v] for v in ["b", "é", "B", "", "é", None, None, None]], "v string")
+    values = ["b", "é", "B", "", "é", None, None, None]
+    table = small_table(spark, [[value] for value in values], "v string")
     top = [tuple(row) for row in profiling.top_values(table, "v", 3).collect()]
     assert top == [(1, "é", 2), (2, "", 1), (3, "B", 1)]
 

@@ -1,23 +1,18 @@
 """Every query that has reference SQL returns what DuckDB makes of that SQL."""
 
 import importlib
-import inspect
-import pkgutil
 
 import pytest
 
-from riskspark import plans
+from riskspark.plans.catalogue import named_queries
 from tests.support import assert_same_rows, run_sql
 
 
 def _queries_with_sql():
-    for found in pkgutil.iter_modules(plans.__path__):
-        if found.name.endswith("_sql"):
-            statements = importlib.import_module(f"{plans.__name__}.{found.name}")
-            queries = importlib.import_module(statements.__name__.removesuffix("_sql"))
-            for name, query in inspect.getmembers(queries, inspect.isfunction):
-                if query.__module__ == queries.__name__ and hasattr(statements, name.upper()):
-                    yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    for name, query in named_queries().items():
+        sql = getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None)
+        if sql:
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))

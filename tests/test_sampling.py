@@ -27,7 +27,7 @@ def customers(spark, n_good, n_bad):
 )
 def test_test_side_has_exact_class_sizes(spark, sizes, in_test):
     split = stratified_split(customers(spark, *sizes), "id", "y")
-    balance = {row.split_name: (row.n, row.n_high_risk) for row in split_balance(split, "y").collect()}
+    balance = {row.split_name: row[1:3] for row in split_balance(split, "y").collect()}
     assert balance["test"] == (sum(in_test), in_test[1])
     assert balance["train"] == (sum(sizes) - sum(in_test), sizes[1] - in_test[1])
 
@@ -46,7 +46,8 @@ def test_split_follows_the_seed_and_nothing_else(spark):
 
 @pytest.mark.parametrize("sizes", [(10_001, 5_000), (2, 1)])
 def test_folds_are_even_within_each_class(spark, sizes):
-    dealt = Counter(row[1:] for row in stratified_folds(customers(spark, *sizes), "id", "y").collect())
+    folds = stratified_folds(customers(spark, *sizes), "id", "y")
+    dealt = Counter((row.y, row.fold) for row in folds.collect())
     for label, size in enumerate(sizes):
         in_folds = [dealt[label, fold] for fold in range(3)]
         assert sum(in_folds) == size and max(in_folds) - min(in_folds) <= 1

@@ -128,7 +128,8 @@ def test_decision_boundaries(spark):
 def test_range_checks_and_their_quarantine(spark, tmp_path):
     given = [0.5, None, math.nan, -0.0007, -0.002, 1.0001, math.inf]
     records = [{"score_id": 1, "scorer": "s", "reported_probability": p} for p in given]
-    summary = score.validate_outside_scores(table_of(spark, "outside_scores", records), str(tmp_path))
+    scores = table_of(spark, "outside_scores", records)
+    summary = score.validate_outside_scores(scores, str(tmp_path))
     assert summary.collect() == [("s", 7, 2, 4, 3, 1)]
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 6
 
@@ -168,8 +169,8 @@ def test_json_lines_are_scored_alone_and_once(spark, tiny, tmp_path):
         return json.dumps({"request_id": request_id, **json.loads(text)})
 
     other = payload(element(Amount=-20))
-    lines = [with_id("r1", GOOD), with_id("r1", GOOD), with_id("r2", other), with_id("r3", GOOD), "{"]
-    (tmp_path / "in.jsonl").write_text("\n".join(lines))
+    lines = [with_id("r1", GOOD), with_id("r1", GOOD), with_id("r2", other), with_id("r3", GOOD)]
+    (tmp_path / "in.jsonl").write_text("\n".join([*lines, "{"]))
     source, model = str(tmp_path / "in.jsonl"), table_path(tiny, "saved_models")
     for _ in range(2):
         decided = score.score_requests(spark, source, model, str(tmp_path), "jsonl")

@@ -63,7 +63,7 @@ def test_the_dormant_group_is_flagged_and_saved_segments_agree(spark, folder):
     ]
     transactions = table_of(spark, "txns", records)
     labels = label_customers(transactions, folder)
-    found = {(row.customer_id.split()[0], row.cluster, row.is_high_risk) for row in labels.collect()}
+    found = {(name.split()[0], cluster, flag) for name, cluster, flag in labels.collect()}
     assert found == {("loyal", 0, 0), ("casual", 1, 0), ("dormant", 2, 1)}
     again = RiskSegments.load(f"{folder}/segments").transform(rfm_features(transactions))
     assert_same_rows(again.select(labels.columns), labels)

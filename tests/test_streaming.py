@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from riskspark.operators.models import Scorecard
-from riskspark.plans import scoring_sql, streams
+from riskspark.plans import streams
+from riskspark.plans.scoring_sql import REQUEST_FLATTEN, scored
 from riskspark.sources.csv_exports import STANDARD_HEADER
 from riskspark.streaming import exports, requests, transactions
 from riskspark.streaming.sinks import Stream
@@ -52,7 +53,8 @@ def test_requests_are_answered_once_across_a_crash_and_a_new_model(spark, stream
     later = [*first, delivery("r3", GOOD)]
     deliver(stream, "score_requests", later, partial(requests.start_answering, model=STERN))
     found = keyed(requests.answers(spark, stream.output), "request_id")
-    assert {name: (r.kind, r.payload, r.model_version, r.risk_grade) for name, r in found.items()} == {
+    given = {name: (r.kind, r.payload, r.model_version, r.risk_grade) for name, r in found.items()}
+    assert given == {
         "r1": ("decisions", None, 1, "A"),
         "r2": ("quarantine", "{", None, None),
         "r3": ("decisions", None, 2, "E"),
@@ -132,7 +134,7 @@ def test_plain_csv_files_are_loaded_once_as_they_land(spark, stream):
 
 def test_rollout_decides_each_request_by_the_model_of_its_first_delivery(spark, small):
     found = streams.stream_model_upgrade(spark, small).toArrow()
-    sql = scoring_sql.scored(scoring_sql.REQUEST_FLATTEN, "request_id, customer_id", "FROM saved_models")
+    sql = scored(REQUEST_FLATTEN, "request_id, customer_id", "FROM saved_models")
     by_every_model, keys = run_sql(sql, small), ["request_id", "model_version"]
     expected = by_every_model.join(found.select(keys), keys, join_type="inner")
     assert_same_rows(found, expected.select(found.column_names))

@@ -76,9 +76,9 @@ def test_logistic_fits_reach_the_minimum_on_awkward_features(spark, awkward):
     examples = examples_of(spark, *awkward)
     problems = [Problem(s["C"], s["penalty"]) for s in LOGISTIC.settings()]
     models = fit_logistic(examples.rows, examples.features, problems, n_rows=200_000)
-    for problem, model in zip(problems, models):
+    for (c, penalty, *_), model in zip(problems, models):
         weights = np.array(list(model.weights.values()))
-        assert_minimal(*awkward, problem.penalty, problem.c, model.intercept, weights, model.objective)
+        assert_minimal(*awkward, penalty, c, model.intercept, weights, model.objective)
     assert models[0].weights["x5"] == 0
 
 
@@ -127,7 +127,28 @@ def test_scorecard_on_weights_of_evidence_is_the_exact_minimiser(spark, small):
     assert [row.risk_probability for row in found] == approx(expected, abs=5e-4)
 
 
-@pytest.mark.parametrize("query", [training.fit_logistic, training.fit_forest, training.fit_boosting])
+def test_blended_decisions_match_a_fit_in_one_process(spark, small):
+    def with_behaviour(sql):
+        joined = f"FROM ({sql}) LEFT JOIN ({customers_sql.RFM_FEATURES}) USING (customer_id)"
+        return run_sql(joined, small).to_pandas().replace([np.inf, -np.inf], np.nan)
+
+    past = with_behaviour(encodings_sql.WOE_ENCODE).dropna(subset="defaulted")
+    forms = f"SELECT application_id, {', '.join(inputs.APPLICATION_NUMBERS)} FROM new_applicants"
+    fresh = with_behaviour(f"FROM ({encodings_sql.WOE_TRANSFORM}) NATURAL JOIN ({forms})")
+    columns = ["recency_log", "frequency_log", "monetary_log"]
+    columns += [*inputs.APPLICATION_NUMBERS, *inputs.APPLICATION_CATEGORIES]
+    medians = past[columns].median()
+    x, y = past[columns].fillna(medians).to_numpy(), past.defaulted.to_numpy()
+    intercept, *weights = ridge_logistic(x, y, c=1)
+    filled = fresh.sort_values("application_id")[columns].fillna(medians).to_numpy()
+    found = sorted(encodings.blended_decisions(spark, small).collect())
+    expected = sigmoid(intercept + filled @ weights)
+    assert [row.risk_probability for row in found] == approx(expected, abs=5e-4)
+
+
+@pytest.mark.parametrize(
+    "query", [training.fit_logistic, training.fit_forest, training.fit_boosting]
+)
 def test_models_predict_held_out_defaults(spark, small, query):
     found = query(spark, small).toPandas()
     test = found[found.split_name == "test"]
@@ -183,7 +204,8 @@ def test_each_saved_family_reproduces_its_test_metrics(spark, trained):
         model = load_model(spark, f"{output}/families/{result.model_type}")
         found = model.score_features(test).toPandas()
         assert pairwise_auc(found.risk_probability, found.is_high_risk) == approx(result.roc_auc)
-        assert ((found.risk_probability > 0.5) == found.is_high_risk).mean() == approx(result.accuracy)
+        right = (found.risk_probability > 0.5) == found.is_high_risk
+        assert right.mean() == approx(result.accuracy)
 
 
 def test_served_models_recognise_the_flagged_cluster_in_requests(spark, small, trained, folder):
