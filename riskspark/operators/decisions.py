@@ -13,6 +13,10 @@ DECISION = ("risk_probability", "credit_score", "risk_grade", "approval_recommen
 DECISION_SCHEMA = (
     "risk_probability double, credit_score int, risk_grade string, approval_recommendation string"
 )
+ANSWER_SCHEMA = (
+    "request_id string, received_at timestamp_ntz, reason string, payload string, "
+    f"customer_id string, model_version bigint, {DECISION_SCHEMA}"
+)
 
 _EFFECT = "struct<relief: double, feature: string, feature_value: double>"
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskspark.functions.numbers import band
 from riskspark.operators.binning import QuantileBinner
-from riskspark.operators.woe import WoeEncoder
+from riskspark.operators.woe import class_counts
 
 DECILES = tuple(tenth / 10 for tenth in range(1, 10))
 
@@ -19,13 +19,18 @@ def stability_index(baseline: DataFrame, current: DataFrame, columns: Sequence[s
     """(feature, n_bins, psi, stability) over the baseline's deciles, gaps being a bin of their own.
 
     The population stability index is the information value of the bins for telling the two tables
-    apart. A bin that one table lacks counts as a single row there.
+    apart. A bin that one table lacks counts as a single row there. It is null if a table is empty.
     """
     binner = QuantileBinner(columns, DECILES).fit(baseline)
     before, after = (
-        binner.transform(rows).select(*columns, F.lit(side).alias("side")).fillna(-1)
+        binner.transform(rows).select(*columns, F.lit(side).alias("side"))
         for side, rows in enumerate((baseline, current))
     )
-    values = WoeEncoder("side", columns, min_count=1).fit(before.union(after)).information_values()
-    indices = values.selectExpr("feature", "n_categories AS n_bins", "iv AS psi")
+    counts = class_counts(before.union(after), columns, "side")
+    then, now = (
+        f"try_divide(greatest({n}, 1), sum({n}) OVER (PARTITION BY feature))"
+        for n in ("n_good", "n_bad")
+    )
+    parts = counts.selectExpr("feature", f"({then} - {now}) * ln({then} / {now}) AS part")
+    indices = parts.groupBy("feature").agg(F.count("*").alias("n_bins"), F.sum("part").alias("psi"))
     return indices.withColumn("stability", band(F.col("psi"), STABILITY))

@@ -12,7 +12,7 @@ FROM ({CUSTOMER_FEATURES}) JOIN ({OUTCOMES}) USING (customer_id)
 SPLIT_BALANCE = f"""
 WITH sizes AS (
     SELECT count(*) AS total, count(*) FILTER (is_high_risk = 1) AS bad, (total + 4) // 5 AS test,
-           coalesce(test * bad // total + (2 * (test * bad % total) > total)::INTEGER, 0)
+           IF(total = 0, 0, test * bad // total + (2 * (test * bad % total) > total)::INTEGER)
                AS test_bad
     FROM ({TRAINING_SET}))
 SELECT *, n_high_risk / nullif(n, 0) AS high_risk_share FROM (

@@ -7,7 +7,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.ml.util import MLWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.sources import files
@@ -48,6 +48,11 @@ def write_with_quarantine(rows: DataFrame, output: str, name: str, accepted_kind
     return _stored(routed, path)
 
 
+def read_with_quarantine(spark: SparkSession, output: str, name: str, schema: str) -> DataFrame:
+    """The stored rows of both those folders, with their `kind`."""
+    return spark.read.schema(f"{schema}, {KIND} string").parquet(files.join(output, name))
+
+
 def of_kind(stored: DataFrame, kind: str) -> DataFrame:
     """The rows of one of those folders; the other is not read."""
     return stored.where(F.col(KIND) == kind).drop(KIND)

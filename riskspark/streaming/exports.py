@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskspark.jobs.ingest import TRANSACTIONS, loaded_transactions
-from riskspark.sources import csv_exports, files
+from riskspark.sources import csv_exports, outputs
 from riskspark.streaming.sinks import Stream
 
 
@@ -17,4 +17,5 @@ def start_loading(stream: Stream, header: str = csv_exports.STANDARD_HEADER) ->
 
 def transactions(spark: SparkSession, output: str) -> DataFrame:
     """The typed rows that `start_loading` has committed."""
-    return loaded_transactions(spark.read.parquet(files.join(output, "loaded")))
+    stored = outputs.read_with_quarantine(spark, output, "loaded", csv_exports.STORED_SCHEMA)
+    return loaded_transactions(stored)

@@ -4,13 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskspark.operators.decisions import DECISION_SCHEMA, answer_requests, with_decision
+from riskspark.operators.decisions import (
+    ANSWER_SCHEMA,
+    DECISION_SCHEMA,
+    answer_requests,
+    with_decision,
+)
 from riskspark.operators.models import RiskModel
 from riskspark.sources import files
 from riskspark.sources.keyed_table import KeyedTable
+from riskspark.sources.outputs import read_with_quarantine
 from riskspark.sources.requests import first_deliveries, read_requests
 from riskspark.streaming.sinks import Stream
 
+SALTS = 256
+
 
 def start_answering(
     stream: Stream, model: RiskModel, file_format: str = "parquet"
@@ -20,13 +28,13 @@ def start_answering(
     The ids of answered requests are remembered across restarts. So a new model is rolled out by
     restarting with it: earlier decisions stand, even if their requests are delivered again.
     """
-    new_answers = first_deliveries(_answers(stream, model, file_format))
+    new_answers = _never_seen_before(_answers(stream, model, file_format))
     return stream.append_with_quarantine(new_answers, "answers", "decisions")
 
 
 def answers(spark: SparkSession, output: str) -> DataFrame:
     """The decisions and rejections that `start_answering` has committed."""
-    return spark.read.parquet(files.join(output, "answers"))
+    return read_with_quarantine(spark, output, "answers", ANSWER_SCHEMA)
 
 
 def start_latest_decisions(stream: Stream, model: RiskModel) -> StreamingQuery:
@@ -55,7 +63,7 @@ def start_daily_outcomes(stream: Stream, model: RiskModel) -> StreamingQuery:
         "credit_score",
     )
     counts = (
-        first_deliveries(outcomes)
+        _never_seen_before(outcomes)
         .groupBy("received_date", "outcome")
         .agg(F.count("*").alias("n_requests"), F.avg("credit_score").alias("mean_score"))
     )
@@ -68,5 +76,15 @@ def daily_outcomes(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, files.join(output, "daily_outcomes"), schema, keys)
 
 
+def _never_seen_before(rows: DataFrame) -> DataFrame:
+    """The first delivery of each request over the life of the stream.
+
+    A stream does not collapse copies before its shuffle. So they are first thinned out under a
+    salt, and a storm of retries reaches the task that owns their id as at most SALTS rows.
+    """
+    salted = rows.withColumn("salt", F.spark_partition_id() % SALTS)
+    return first_deliveries(salted.dropDuplicates(["request_id", "salt"]).drop("salt"))
+
+
 def _answers(stream: Stream, model: RiskModel, file_format: str = "parquet") -> DataFrame:
     return answer_requests(read_requests(stream.reader(), stream.inbox, file_format), model)
