@@ -149,7 +149,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     work = parse(argv)
     try:
         result = work(build_session())
-    except ModelNotFound as refusal:
+    except (ModelNotFound, FileExistsError) as refusal:
         raise SystemExit(f"riskspark: {refusal}") from None
     if result is not None:
         result.show(truncate=80)

@@ -5,8 +5,9 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import product
-from typing import Any, NamedTuple
+from typing import Any
 
 import numpy as np
 from pyspark.ml import Estimator, Model
@@ -31,7 +32,8 @@ DEEPEST_TREE = 30
 Setting = dict[str, Any]
 
 
-class Examples(NamedTuple):
+@dataclass(eq=False)
+class Examples:
     """`size` rows of (key, label, fold) and the finite `features`, dealt into `folds` folds."""
 
     rows: DataFrame
@@ -39,6 +41,15 @@ class Examples(NamedTuple):
     size: int
     folds: int
 
+    @cached_property
+    def vectors(self) -> DataFrame:
+        """(features, label, fold). Each of a fit's many tasks carries the lineage, so it is cut."""
+        assembler = VectorAssembler(inputCols=self.features, outputCol="features")
+        rows = assembler.transform(laid_out(self.rows, "key", self.size))
+        # Declaring the two classes spares every fit a scan to find them.
+        binary = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+        return checkpointed(rows.select("features", "label", "fold")).withMetadata("label", binary)
+
 
 def as_examples(
     table: DataFrame,
@@ -102,9 +113,9 @@ class Logistic(Family):
     def cross_validate(
         self, examples: Examples, settings: Sequence[Setting], seed: int = SEED
     ) -> list[list[float]]:
-        rows, features, size, folds = examples
+        rows, folds = examples.rows, examples.folds
         problems = [Problem(s["C"], s["penalty"], fold) for s in settings for fold in range(folds)]
-        models = fit_logistic(rows, features, problems, size)
+        models = fit_logistic(rows, examples.features, problems, examples.size)
         scored = predict_held_out(rows, problems, models)
         measured = sorted(roc_auc(scored, ["problem"], "probability", "label").collect())
         return np.reshape([row.roc_auc for row in measured], (-1, folds)).tolist()
@@ -124,7 +135,7 @@ class _Trees(Family):
     def cross_validate(
         self, examples: Examples, settings: Sequence[Setting], seed: int = SEED
     ) -> list[list[float]]:
-        vectors = self._vectors(examples)
+        vectors = examples.vectors
 
         def held_out_auc(trial: tuple[int, int]) -> float:
             number, fold = trial
@@ -142,22 +153,13 @@ class _Trees(Family):
         return np.reshape([aucs[trial] for trial in trials], (-1, examples.folds)).tolist()
 
     def _fit(self, examples: Examples, setting: Setting, seed: int) -> FittedStage:
-        trees = self._estimator(setting, seed).fit(self._vectors(examples))
+        trees = self._estimator(setting, seed).fit(examples.vectors)
         return TreeModel(examples.features, trees)
 
     @abstractmethod
     def _estimator(self, setting: Setting, seed: int) -> Estimator:
         """The MLlib estimator for a setting."""
 
-    @staticmethod
-    def _vectors(examples: Examples) -> DataFrame:
-        """(features, label, fold). Each of a fit's many tasks carries the lineage, so it is cut."""
-        assembler = VectorAssembler(inputCols=examples.features, outputCol="features")
-        rows = assembler.transform(laid_out(examples.rows, "key", examples.size))
-        # Declaring the two classes spares every fit a scan to find them.
-        binary = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        return checkpointed(rows.select("features", "label", "fold")).withMetadata("label", binary)
-
 
 class Forest(_Trees):
     name = "RandomForest"
@@ -169,12 +171,15 @@ class Forest(_Trees):
     default = {"max_depth": 5, "min_samples_split": 10, "n_estimators": 50}
 
     def _estimator(self, setting: Setting, seed: int) -> Estimator:
-        # MLlib limits the size of a node's children, not that of the node to split.
+        depth = setting["max_depth"] or DEEPEST_TREE
         return RandomForestClassifier(
             numTrees=setting["n_estimators"],
-            maxDepth=setting["max_depth"] or DEEPEST_TREE,
+            maxDepth=depth,
+            # MLlib limits the size of a node's children, not that of the node to split.
             minInstancesPerNode=math.ceil(setting["min_samples_split"] / 2),
             featureSubsetStrategy="sqrt",
+            # Deep trees get too large to send along with every task.
+            cacheNodeIds=depth > 10,
             seed=seed,
         )
 

@@ -15,6 +15,9 @@ from riskspark.functions.times import wall_clock, whole_days_between
 
 DEFAULT_SNAPSHOT = datetime(2024, 1, 1)
 
+# The transaction columns that features are made from.
+INPUTS = ("transaction_id", "customer_id", "amount", "ts", "fraud")
+
 SUMMARY_FEATURES = (
     "transaction_count",
     "total_amount",

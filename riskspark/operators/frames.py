@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType, StructType
 
 from riskspark.sources.files import shared_folder
 
-# An iterative fit pays for every task in every round, so each task gets a worthwhile share of rows.
+# An iterative fit pays for every task in every pass, so each task gets a worthwhile share of rows.
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 1_000_000
 
@@ -24,11 +24,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks should share each pass of an iterative fit."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(n_rows // MIN_ROWS_PER_TASK, cores), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+
+
 def laid_out(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
     """About `n_rows` rows with a unique key, spread evenly and reproducibly for iteration."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(n_rows // MIN_ROWS_PER_TASK, cores), math.ceil(n_rows / MAX_ROWS_PER_TASK))
-    return rows.repartition(tasks, key).sortWithinPartitions(key)
+    return rows.repartition(task_count(rows.sparkSession, n_rows), key).sortWithinPartitions(key)
 
 
 @contextmanager

@@ -7,23 +7,27 @@ from pyspark.sql import functions as F
 
 from riskspark.operators.frames import checkpointed
 
+# No window holds more than 2^16 of the rows.
+PIECE_BITS = 16
+
 
 def running_totals(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:
     """Add `running_<amount>`, which includes the row itself, and `total_<amount>` of its group.
 
-    A window over `groups` would put each whole group into one task. Instead the rows are cut into
-    even ranges of the order, summed within each range, and offset by the sums of the ranges before.
+    A window over `groups` would put each whole group into one task. Instead the sorted rows are cut
+    into short pieces, summed within each piece, and offset by the sums of the pieces before.
     `order` must be unique within a group.
     """
-    # Range bounds come from a random sample; the checkpoint makes both readers see the same ones.
-    piece = F.struct(*groups, F.spark_partition_id().alias("_range"))
-    ranged = checkpointed(rows.repartitionByRange(*groups, *order).withColumn("_piece", piece))
+    # The generated ids rise in sorted order, but where they skip depends on a random sample. The
+    # checkpoint makes both readers below see the same ones.
+    number = F.shiftright(F.monotonically_increasing_id(), PIECE_BITS).alias("_number")
+    cut = checkpointed(rows.sort(*groups, *order).withColumn("_piece", F.struct(*groups, number)))
 
     group = Window.partitionBy(*[f"_piece.{name}" for name in groups])
-    earlier = group.orderBy("_piece._range").rowsBetween(Window.unboundedPreceding, -1)
-    sums = ranged.groupBy("_piece").agg(*[F.sum(name).alias(name) for name in amounts])
+    earlier = group.orderBy("_piece._number").rowsBetween(Window.unboundedPreceding, -1)
+    sums = cut.groupBy("_piece").agg(*[F.sum(name).alias(name) for name in amounts])
     offsets = sums.select(
         "_piece",
         *[F.zeroifnull(F.sum(name).over(earlier)).alias(f"running_{name}") for name in amounts],
@@ -34,4 +38,4 @@ def running_totals(
     running = {
         f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in amounts
     }
-    return ranged.join(offsets, "_piece").withColumns(running).drop("_piece")
+    return cut.join(offsets, "_piece").withColumns(running).drop("_piece")

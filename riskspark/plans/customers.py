@@ -12,6 +12,7 @@ from riskspark.operators import features, habits
 from riskspark.operators.sketches import RANK_ERROR
 from riskspark.sources.files import run_folder
 from riskspark.sources.tables import read_table
+from riskspark.streaming.replay import write_waves
 
 MONTHLY_SNAPSHOTS = (*(date(2023, month, 1) for month in range(2, 13)), date(2024, 1, 1))
 LOADS = 3
@@ -57,16 +58,13 @@ def rfm_monthly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_features_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a feature store from successive loads of equal time span; the last is sent twice."""
-    transactions = read_table(spark, data_dir, "txns")
-    store = FeatureStore(spark, run_folder(spark, "feature-store"))
+    transactions = read_table(spark, data_dir, "txns").select(*features.INPUTS, "loaded_at")
     first, last = transactions.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-    if first is None:
-        return store.read()
-    waiting, loaded_at = transactions, F.col("loaded_at")
-    for number in range(1, LOADS):
-        cut = wall_clock(first + (last - first) * number / LOADS)
-        store.apply(f"load-{number}", waiting.where(loaded_at < cut))
-        waiting = transactions.where(loaded_at >= cut)
-    store.apply(f"load-{LOADS}", waiting)
-    store.apply(f"load-{LOADS}", waiting)
+    cuts = [first + (last - first) * number / LOADS for number in range(1, LOADS)] if first else []
+    wave = sum(((F.col("loaded_at") >= wall_clock(cut)).cast("int") for cut in cuts), F.lit(0))
+    loads = write_waves(transactions.withColumn("wave", wave), run_folder(spark, "loads"))
+
+    store = FeatureStore(spark, run_folder(spark, "feature-store"))
+    for path in loads + loads[-1:]:
+        store.apply(path.rpartition("/")[2], spark.read.schema(transactions.schema).parquet(path))
     return store.read()

@@ -44,7 +44,7 @@ FROM (SELECT *, {ranks} FROM (
 
 _DISTANCE = "pow(recency_z - r, 2) + pow(frequency_z - f, 2) + pow(monetary_z - m, 2)"
 
-# Lloyd's rounds from the three archetypes; `members` changes when a point comes or goes.
+# Lloyd's iterations from the three archetypes; `members` changes when a point comes or goes.
 _ARCHETYPE_CLUSTERS = f"""
 WITH RECURSIVE points AS MATERIALIZED ({_on_customer_axes("FROM base")}),
 steps(step, cluster, r, f, m, members, changed) AS (

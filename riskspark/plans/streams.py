@@ -7,7 +7,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from riskspark.operators import features
 from riskspark.operators.decisions import DECISION
 from riskspark.plans.inputs import live_model, model_versions
 from riskspark.sources.files import run_folder
@@ -15,6 +17,7 @@ from riskspark.sources.outputs import of_kind
 from riskspark.sources.tables import read_table
 from riskspark.streaming import exports, requests, transactions
 from riskspark.streaming.replay import WAVES, Start, replay_exports, replay_table
+from riskspark.streaming.sinks import Stream
 
 
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,9 +29,11 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_model_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decisions of a stream that starts with the oldest model and ends with the newest."""
-    versions = model_versions(spark, data_dir)
-    rollout = [versions[0]] * (WAVES - 1) + [versions[-1]]
-    starts = [partial(requests.start_answering, model=model) for model in rollout]
+
+    def start(stream: Stream, place: int) -> StreamingQuery:
+        return requests.start_answering(stream, model_versions(spark, data_dir)[place])
+
+    starts = [partial(start, place=0)] * (WAVES - 1) + [partial(start, place=-1)]
     answers = requests.answers(spark, _replay_requests(spark, data_dir, starts))
     decisions = of_kind(answers, "decisions")
     return decisions.select("request_id", "customer_id", "model_version", *DECISION)
@@ -51,8 +56,7 @@ def stream_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_customer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's running features and decision, renewed as transactions arrive."""
     start = partial(transactions.start_customer_scores, model=live_model(spark, data_dir))
-    columns = ["transaction_id", "customer_id", "amount", "ts", "fraud"]
-    output = _replay_transactions(spark, data_dir, columns, start)
+    output = _replay_transactions(spark, data_dir, list(features.INPUTS), start)
     return transactions.customer_scores(spark, output).read()
 
 

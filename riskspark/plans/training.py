@@ -14,7 +14,7 @@ from riskspark.plans.segments import cluster_inputs
 from riskspark.sources.csv_exports import STANDARD_HEADER
 from riskspark.sources.files import run_folder
 from riskspark.sources.outputs import replace_partitions
-from riskspark.sources.tables import read_outcomes, table_path
+from riskspark.sources.tables import read_outcomes, read_table, table_path
 
 
 def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,11 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and high-risk share of the train and test sides of the training table."""
-    return sampling.split_balance(train.split_customers(training_set(spark, data_dir)), LABEL)
+    # A customer's side depends on id and label alone, so the features need not be built.
+    shoppers = read_table(spark, data_dir, "txns").select("customer_id").distinct()
+    labelled = shoppers.join(read_outcomes(spark, data_dir), "customer_id")
+    split = train.split_customers(checkpointed(labelled.toDF("customer_id", LABEL)))
+    return sampling.split_balance(split, LABEL)
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """What jobs leave behind: tables, models and run histories, each by name in an output folder.
 
-A rerun replaces the table or model of the same name and touches nothing else in the folder.
+A rerun replaces what an earlier run wrote under the same name. Anything else in the folder is left
+alone, and a job stops rather than write over it.
 """
 
 import uuid
@@ -18,14 +19,14 @@ QUARANTINE = "quarantine"
 
 def write_table(rows: DataFrame, output: str, name: str) -> DataFrame:
     """Write a Parquet table and return its stored rows."""
-    path = files.join(output, name)
+    path = _claim(rows.sparkSession, output, name)
     rows.write.mode("overwrite").parquet(path)
     return _stored(rows, path)
 
 
 def replace_partitions(rows: DataFrame, output: str, name: str, column: str) -> DataFrame:
     """Write one folder per value of `column`, keep the other folders, return the whole table."""
-    path = files.join(output, name)
+    path = _claim(rows.sparkSession, output, name)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(column).parquet(path)
     return _stored(rows, path)
@@ -43,7 +44,7 @@ def write_with_quarantine(rows: DataFrame, output: str, name: str, accepted_kind
     One write fills both folders, so the input is parsed once, needs no cache, and the two folders
     always stem from the same run. Returns the stored rows of both, with their `kind`.
     """
-    path, routed = files.join(output, name), with_kind(rows, accepted_kind)
+    path, routed = _claim(rows.sparkSession, output, name), with_kind(rows, accepted_kind)
     routed.write.mode("overwrite").partitionBy(KIND).parquet(path)
     return _stored(routed, path)
 
@@ -68,8 +69,19 @@ def record_run(rows: DataFrame, output: str, name: str = "run_history") -> DataF
 
 def save_model(model: MLWritable, output: str, name: str) -> str:
     """Save fitted state and return the path to load it from."""
-    path = files.join(output, name)
-    model.write().overwrite().save(path)
+    writer = model.write()
+    path = _claim(writer.sparkSession, output, name)
+    writer.overwrite().save(path)
+    return path
+
+
+def _claim(spark: SparkSession, output: str, name: str) -> str:
+    """The path for `name`, noted in the folder `_outputs` as one that a rerun may replace."""
+    path, note = files.join(output, name), files.join(output, "_outputs", name)
+    if not files.exists(spark, note):
+        if files.exists(spark, path):
+            raise FileExistsError(f"{path} is in the way and is not the output of an earlier run")
+        files.make_folder(spark, note)
     return path
 
 

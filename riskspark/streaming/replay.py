@@ -19,36 +19,44 @@ WAVES = 3
 Start = Callable[[Stream], StreamingQuery]
 
 
+def write_waves(rows: DataFrame, folder: str) -> list[str]:
+    """Write rows into a subfolder of the new `folder` per `wave`; return those paths in order."""
+    # Small row groups let all cores share a wave even if it consists of few files.
+    writer = use_all_cores(rows).write.option("parquet.block.size", 8 * 2**20)
+    writer.partitionBy("wave").parquet(folder)
+    return _subfolders(rows.sparkSession, folder)
+
+
 def replay_table(scan: DataFrame, folder: str, starts: Sequence[Start]) -> str:
     """Deliver the rows of a Parquet scan in stored order, one wave to each of `starts`.
 
     `folder` must be new. Returns the output folder of the job.
     """
-    staged = files.join(folder, "staged")
     numbered = scan.selectExpr("*", "_metadata.row_index AS position")
     longest_file = numbered.selectExpr("coalesce(max(position), 0) + 1").first()[0]
     wave = f"position * {len(starts)} DIV {longest_file} AS wave"
-    waves = use_all_cores(numbered.selectExpr(*scan.columns, wave))
-    # Small row groups let all cores share a wave even if it consists of few files.
-    waves.write.option("parquet.block.size", 8 * 2**20).partitionBy("wave").parquet(staged)
-    return _replay(scan.sparkSession, staged, folder, starts)
+    waves = write_waves(numbered.selectExpr(*scan.columns, wave), files.join(folder, "staged"))
+    return _replay(scan.sparkSession, waves, folder, starts)
 
 
 def replay_exports(lines: DataFrame, folder: str, starts: Sequence[Start]) -> str:
     """Deliver CSV exports held line by line as files, a share of them to each of `starts`."""
     staged = csv_exports.lay_out_files(lines, files.join(folder, "staged"))
-    return _replay(lines.sparkSession, staged, folder, starts)
+    return _replay(lines.sparkSession, _subfolders(lines.sparkSession, staged), folder, starts)
+
+
+def _subfolders(spark: SparkSession, folder: str) -> list[str]:
+    return [files.join(folder, name) for name in files.children(spark, folder)]
 
 
-def _replay(spark: SparkSession, staged: str, folder: str, starts: Sequence[Start]) -> str:
+def _replay(spark: SparkSession, waiting: list[str], folder: str, starts: Sequence[Start]) -> str:
     stream = Stream(spark, files.join(folder, "inbox"), files.join(folder, "output"), catch_up=True)
     files.make_folder(spark, stream.inbox)
-    waiting = files.children(spark, staged)
     for wave, start in enumerate(starts):
         share = math.ceil(len(waiting) / (len(starts) - wave))
         arriving, waiting = waiting[:share], waiting[share:]
-        for name in arriving:
-            files.move(spark, files.join(staged, name), files.join(stream.inbox, name))
+        for path in arriving:
+            files.move(spark, path, files.join(stream.inbox, path.rpartition("/")[2]))
         query = start(stream)
         try:
             query.awaitTermination()

@@ -37,9 +37,9 @@ class Stream:
     catch_up: bool = False
 
     def reader(self) -> DataStreamReader:
-        """A reader whose batches, and so the rows of any one key in a batch, are bounded."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return self.spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
+        """A reader of bounded batches. Spark's default would skip files that are a week late."""
+        batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return self.spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
     def append_with_quarantine(
         self, rows: DataFrame, name: str, accepted_kind: str

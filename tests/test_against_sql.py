@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns what DuckDB makes of that SQL."""
+"""Every query that is also stated in SQL returns what DuckDB makes of that SQL."""
 
 import importlib
 

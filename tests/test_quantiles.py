@@ -7,9 +7,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pytest import approx
 
-from riskspark.operators import quantiles
+from riskspark.operators import quantiles, running
 from riskspark.operators.frames import small_table
-from riskspark.operators.running import running_totals
 from riskspark.session import configured
 
 PROBABILITIES = (0, 0.25, 0.5, 0.95, 1)
@@ -47,12 +46,13 @@ def test_gaps_are_left_out_and_infinities_take_part(spark):
     assert quantiles_of(spark, [None], [0.5]) == quantiles_of(spark, [], [0.5]) == [None]
 
 
-def test_running_totals_span_many_ranges_of_a_hot_group(spark):
+def test_running_totals_span_many_pieces_of_a_hot_group(spark, monkeypatch):
+    monkeypatch.setattr(running, "PIECE_BITS", 4)
     rows = [("hot", position, position % 7) for position in range(900)]
     rows += [(None, position, 2) for position in range(50)] + [("single", 0, 5)]
     table = small_table(spark, rows, "g string, position int, n int")
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = running_totals(table, ["g"], [F.desc("position")], ["n"]).collect()
+        found = running.running_totals(table, ["g"], [F.desc("position")], ["n"]).collect()
     assert len(found) == len(rows)
     for row in found:
         assert row.running_n == sum(n for g, at, n in rows if g == row.g and at >= row.position)

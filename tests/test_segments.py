@@ -75,19 +75,19 @@ def test_too_few_distinct_points_are_refused(spark):
         kmeans.best_clusterings(table, ["x"], [3])
 
 
-@pytest.mark.parametrize("max_rounds", [2, 300])
-def test_rounds_from_given_centres_match_plain_lloyd(spark, max_rounds):
+@pytest.mark.parametrize("max_iterations", [2, 300])
+def test_iterations_from_given_centres_match_plain_lloyd(spark, max_iterations):
     points = np.random.default_rng(3).integers(-6, 7, (400, 2)).astype(float)
     start = [[-1.0, 0.0], [1.0, 0.0], [1.0, 1.0], [99.0, 99.0]]
     centres, assigned = np.array(start), None
-    for _ in range(max_rounds):
+    for _ in range(max_iterations):
         before, assigned = assigned, squared_distances(points, centres).argmin(axis=1)
         for number in set(assigned):
             centres[number] = points[assigned == number].mean(axis=0)
         if np.array_equal(before, assigned):
             break
     table = small_table(spark, points.tolist(), "x double, y double")
-    found = kmeans.clustering_from(table, ["x", "y"], start, max_rounds)
+    found = kmeans.clustering_from(table, ["x", "y"], start, max_iterations)
     assert np.array([cluster.mean for cluster in found]) == approx(centres)
     assert [cluster.size for cluster in found] == np.bincount(assigned, minlength=4).tolist()
 

@@ -48,6 +48,14 @@ def test_runs_accumulate_and_tables_are_replaced_alone(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
+def test_a_folder_that_no_job_wrote_is_not_replaced(spark, tmp_path):
+    (tmp_path / "decisions").mkdir()
+    (tmp_path / "decisions" / "minutes.txt").write_text("kept")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), str(tmp_path), "decisions")
+    assert (tmp_path / "decisions" / "minutes.txt").read_text() == "kept"
+
+
 def _cluster_session(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, chosen=[])
     context.setCheckpointDir = context.chosen.append

@@ -1,3 +1,4 @@
+import os
 from collections import Counter
 from datetime import date, datetime
 from functools import partial
@@ -120,16 +121,17 @@ def test_weights_appear_with_the_second_class_also_for_untouched_values(spark, s
     assert weights() == {"toys": 0.0, None: 0.0}
 
 
-def test_plain_csv_files_are_loaded_once_as_they_land(spark, stream):
-    for name in ("monday.csv", "tuesday.csv"):
+def test_plain_csv_files_are_loaded_once_however_old(spark, stream):
+    for name, year in (("new.csv", 2024), ("older.csv", 2023), ("oldest.csv", 2022)):
         lines = [STANDARD_HEADER, "t1,A,web,,toys,5,2023-01-01T09:00:00Z,0", "t2,A"]
         (Path(stream.inbox) / name).write_text("\n".join(lines))
+        os.utime(Path(stream.inbox) / name, (0, datetime(year, 1, 1).timestamp()))
         exports.start_loading(stream).awaitTermination()
         forget_last_commit(stream)
     loaded = Counter(row.file_name for row in exports.transactions(spark, stream.output).collect())
-    assert loaded == {"monday.csv": 1, "tuesday.csv": 1}
+    assert loaded == {"new.csv": 1, "older.csv": 1, "oldest.csv": 1}
     rejected = spark.read.parquet(f"{stream.output}/loaded").where("kind = 'quarantine'")
-    assert rejected.select("reason", "line_text").collect() == [("bad_shape", "t2,A")] * 2
+    assert rejected.select("reason", "line_text").collect() == [("bad_shape", "t2,A")] * 3
 
 
 def test_rollout_decides_each_request_by_the_model_of_its_first_delivery(spark, small):

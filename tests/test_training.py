@@ -72,7 +72,9 @@ def examples_of(spark, x, y, folds=1):
     return as_examples(small_table(spark, rows, schema), names, "y", "id", folds)
 
 
-def test_logistic_fits_reach_the_minimum_on_awkward_features(spark, awkward):
+@pytest.mark.parametrize("fetched_tasks", [0, 32])
+def test_logistic_fits_reach_the_minimum(spark, awkward, monkeypatch, fetched_tasks):
+    monkeypatch.setattr("riskspark.operators.logistic.FETCHED_TASKS", fetched_tasks)
     examples = examples_of(spark, *awkward)
     problems = [Problem(s["C"], s["penalty"]) for s in LOGISTIC.settings()]
     models = fit_logistic(examples.rows, examples.features, problems, n_rows=200_000)
@@ -155,7 +157,9 @@ def test_models_predict_held_out_defaults(spark, small, query):
     assert len(test) == -(-len(found) // 5) and found.params.nunique() == 1
     assert found.risk_probability.between(0, 1).all()
     assert (found.prediction == (found.risk_probability > 0.5)).all()
-    assert pairwise_auc(test.risk_probability, test.is_high_risk) >= 0.65
+    auc = pairwise_auc(test.risk_probability, test.is_high_risk)
+    recency = test.merge(run_sql(customers_sql.RFM_FEATURES, small).to_pandas())
+    assert auc >= max(0.65, pairwise_auc(recency.recency, recency.is_high_risk) - 0.02)
 
 
 def test_search_chooses_the_highest_mean(spark, small):
