@@ -5,16 +5,14 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import product
 from typing import Any
 
 import numpy as np
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml import Estimator
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from riskspark.functions.numbers import quoted
@@ -23,6 +21,7 @@ from riskspark.operators.logistic import Problem, fit_logistic, predict_held_out
 from riskspark.operators.metrics import roc_auc
 from riskspark.operators.sampling import stratified_folds
 from riskspark.operators.stages import FittedStage, Learner
+from riskspark.operators.trees import GBTClassifier, RandomForestClassifier, TreeModel
 from riskspark.session import concurrently
 
 SEED = 42
@@ -96,9 +95,17 @@ class Family(ABC):
 
     @abstractmethod
     def cross_validate(
-        self, examples: Examples, settings: Sequence[Setting], seed: int = SEED
+        self,
+        examples: Examples,
+        settings: Sequence[Setting],
+        seed: int = SEED,
+        skip_losers: bool = False,
     ) -> list[list[float]]:
-        """For each setting and fold, the exact ROC AUC there of a fit on the other folds."""
+        """For each setting and fold, the exact ROC AUC there of a fit on the other folds.
+
+        `skip_losers` allows a setting to stop after its first fold if perfect scores on the others
+        could not give it the highest mean.
+        """
 
     @abstractmethod
     def _fit(self, examples: Examples, setting: Setting, seed: int) -> FittedStage:
@@ -111,7 +118,11 @@ class Logistic(Family):
     default = {"C": 1, "penalty": "l2"}
 
     def cross_validate(
-        self, examples: Examples, settings: Sequence[Setting], seed: int = SEED
+        self,
+        examples: Examples,
+        settings: Sequence[Setting],
+        seed: int = SEED,
+        skip_losers: bool = False,
     ) -> list[list[float]]:
         rows, folds = examples.rows, examples.folds
         problems = [Problem(s["C"], s["penalty"], fold) for s in settings for fold in range(folds)]
@@ -128,29 +139,34 @@ class Logistic(Family):
 class _Trees(Family):
     """A family that MLlib fits.
 
-    Its `CrossValidator` hides the score of each fold and waits for one fold before it starts the
-    next. Here the fits of all folds and settings run side by side, the longest first.
+    Its `CrossValidator` hides the score of each fold, and holds up all settings until the slowest
+    has finished a fold. Here each setting goes at its own pace, so the quick ones set the bar.
     """
 
     def cross_validate(
-        self, examples: Examples, settings: Sequence[Setting], seed: int = SEED
+        self,
+        examples: Examples,
+        settings: Sequence[Setting],
+        seed: int = SEED,
+        skip_losers: bool = False,
     ) -> list[list[float]]:
-        vectors = examples.vectors
+        vectors, spark = examples.vectors, examples.rows.sparkSession
+        later_folds, finished_sums = range(1, examples.folds), [0.0]
 
-        def held_out_auc(trial: tuple[int, int]) -> float:
-            number, fold = trial
-            fitted = self._estimator(settings[number], seed).fit(vectors.where(f"fold <> {fold}"))
+        def held_out_auc(setting: Setting, fold: int) -> float:
+            fitted = self._estimator(setting, seed).fit(vectors.where(f"fold <> {fold}"))
             exact_auc = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
             return exact_auc.evaluate(fitted.transform(vectors.where(f"fold = {fold}")))
 
-        def levels(trial: tuple[int, int]) -> int:
-            setting = settings[trial[0]]
-            return setting["n_estimators"] * (setting["max_depth"] or DEEPEST_TREE)
+        def fold_aucs(setting: Setting) -> list[float]:
+            first = held_out_auc(setting, 0)
+            if skip_losers and first + len(later_folds) < max(finished_sums):
+                return [first]
+            aucs = [first, *concurrently(spark, partial(held_out_auc, setting), later_folds)]
+            finished_sums.append(sum(aucs))
+            return aucs
 
-        trials = list(product(range(len(settings)), range(examples.folds)))
-        queue = sorted(trials, key=levels, reverse=True)
-        aucs = dict(zip(queue, concurrently(vectors.sparkSession, held_out_auc, queue)))
-        return np.reshape([aucs[trial] for trial in trials], (-1, examples.folds)).tolist()
+        return concurrently(spark, fold_aucs, settings)
 
     def _fit(self, examples: Examples, setting: Setting, seed: int) -> FittedStage:
         trees = self._estimator(setting, seed).fit(examples.vectors)
@@ -237,17 +253,3 @@ class ClassifierModel(FittedStage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.predictor.transform(dataset)
-
-
-@dataclass(eq=False)
-class TreeModel(FittedStage):
-    """Adds `risk_probability` by an MLlib ensemble over the ordered `features`."""
-
-    features: list[str]
-    trees: Model
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        vectors = VectorAssembler(inputCols=self.features, outputCol="features").transform(dataset)
-        probability = vector_to_array("probability")[1]
-        predicted = self.trees.transform(vectors).withColumn("risk_probability", probability)
-        return predicted.drop("features", "rawPrediction", "probability", "prediction")

@@ -1,11 +1,13 @@
 import json
+from functools import partial
 
 import numpy as np
 import pytest
 from pytest import approx
 
 from riskspark.jobs import score, train
-from riskspark.operators.classifiers import FAMILIES, LOGISTIC, Boosting, Forest, as_examples
+from riskspark.operators import classifiers
+from riskspark.operators.classifiers import FAMILIES, FOREST, LOGISTIC, Boosting, Forest
 from riskspark.operators.features import FEATURES, with_features
 from riskspark.operators.frames import small_table
 from riskspark.operators.logistic import Problem, fit_logistic
@@ -13,6 +15,7 @@ from riskspark.operators.models import FeatureState, load_model
 from riskspark.operators.segments import RiskSegments
 from riskspark.plans import customers_sql, encodings, encodings_sql, inputs, segments_sql, training
 from riskspark.plans.exports_sql import CSV_INGEST
+from riskspark.session import concurrently
 from riskspark.sources.tables import table_path
 from tests.support import assert_same_rows, pairwise_auc, run_sql
 
@@ -69,7 +72,7 @@ def examples_of(spark, x, y, folds=1):
     names = [f"x{i}" for i in range(x.shape[1])]
     rows = [(i, label, *row) for i, (label, row) in enumerate(zip(y.tolist(), x.tolist()))]
     schema = "id int, y int, " + ", ".join(f"{name} double" for name in names)
-    return as_examples(small_table(spark, rows, schema), names, "y", "id", folds)
+    return classifiers.as_examples(small_table(spark, rows, schema), names, "y", "id", folds)
 
 
 @pytest.mark.parametrize("fetched_tasks", [0, 32])
@@ -96,6 +99,16 @@ def test_each_fold_is_scored_by_a_fit_on_the_others(spark, awkward):
             assert auc == approx(pairwise_auc(x[out] @ weights, y[out]), abs=1e-4)
 
 
+def test_only_settings_that_cannot_win_are_cut_short(spark, monkeypatch):
+    x = np.random.default_rng(7).normal(size=(600, 2))
+    examples = examples_of(spark, x, (x.sum(axis=1) > 0).astype(int), folds=3)
+    deep, stump = ({**FOREST.default, "max_depth": d, "n_estimators": d} for d in (8, 1))
+    monkeypatch.setattr(classifiers, "concurrently", partial(concurrently, threads=1))
+    in_full = FOREST.cross_validate(examples, [deep, stump])
+    cut_short = FOREST.cross_validate(examples, [deep, stump, deep], skip_losers=True)
+    assert cut_short == [in_full[0], in_full[1][:1], in_full[0]]
+
+
 def test_one_class_is_refused(spark, awkward):
     with pytest.raises(ValueError, match="both classes"):
         examples_of(spark, awkward[0], np.zeros(900, int))
