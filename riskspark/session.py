@@ -13,7 +13,7 @@ Result = TypeVar("Result")
 
 SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording a Python call site costs several JVM round trips for every column operator.
+    # Recording a Python call site costs several JVM calls for every column operator.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative fits and streams come back to the same plans; their compiled code should stay.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -10,9 +10,10 @@ from riskspark.streaming.sinks import Stream
 
 def start_loading(stream: Stream, header: str = csv_exports.STANDARD_HEADER) -> StreamingQuery:
     """Load each file once, into `loaded/kind=transactions` and `loaded/kind=quarantine`."""
-    lines = csv_exports.read_lines(stream.spark, stream.inbox, header, stream.reader())
-    parsed = csv_exports.to_store(lines, header)
-    return stream.append_with_quarantine(parsed, "loaded", TRANSACTIONS)
+    with csv_exports.many_small_files(stream.spark):
+        lines = csv_exports.read_lines(stream.spark, stream.inbox, header, stream.reader())
+        parsed = csv_exports.to_store(lines, header)
+        return stream.append_with_quarantine(parsed, "loaded", TRANSACTIONS)
 
 
 def transactions(spark: SparkSession, output: str) -> DataFrame:

@@ -35,6 +35,7 @@ VERDICTS = {
     json.dumps(GOOD): "malformed",
     GOOD.replace('"', "'"): "malformed",
     payload(element(Amount=math.nan)): "malformed",
+    "[" * 50_000 + "]" * 50_000: "malformed",
     "{}": "bad_request",
     payload(element(Amount=...), customer_id=7): "bad_request",
     GOOD.replace("customer_id", "Customer_Id"): "bad_request",
@@ -49,6 +50,7 @@ VERDICTS = {
     payload(element(Amount="1\n")): "bad_transaction",
     payload(element(Amount="NaN")): "bad_transaction",
     GOOD.replace("100.0", "1e999"): "bad_transaction",
+    GOOD.replace("100.0", "[" * 900 + "]" * 900): "bad_transaction",
     GOOD.replace("100.0", '100.0, "Amount": null'): "bad_transaction",
     payload(element(TransactionStartTime=1700000000)): "bad_transaction",
     payload(element(ProductCategory=3)): "bad_transaction",
