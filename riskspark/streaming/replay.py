@@ -8,6 +8,7 @@ import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskspark.operators.frames import use_all_cores
@@ -24,18 +25,27 @@ def write_waves(rows: DataFrame, folder: str) -> list[str]:
     # Small row groups let all cores share a wave even if it consists of few files.
     writer = use_all_cores(rows).write.option("parquet.block.size", 8 * 2**20)
     writer.partitionBy("wave").parquet(folder)
-    return _subfolders(rows.sparkSession, folder)
+    paths = _subfolders(rows.sparkSession, folder)
+    return sorted(paths, key=lambda path: int(path.rpartition("=")[2]))
 
 
 def replay_table(scan: DataFrame, folder: str, starts: Sequence[Start]) -> str:
-    """Deliver the rows of a Parquet scan in stored order, one wave to each of `starts`.
+    """Deliver the rows of a Parquet scan in stored order, an equal wave to each of `starts`.
 
-    `folder` must be new. Returns the output folder of the job.
+    Files follow each other by name. `folder` must be new. Returns the output folder of the job.
     """
-    numbered = scan.selectExpr("*", "_metadata.row_index AS position")
-    longest_file = numbered.selectExpr("coalesce(max(position), 0) + 1").first()[0]
-    wave = f"position * {len(starts)} DIV {longest_file} AS wave"
-    waves = write_waves(numbered.selectExpr(*scan.columns, wave), files.join(folder, "staged"))
+    placed = scan.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
+    file_sizes = sorted(placed.groupBy("_file").count().collect())
+    n_rows = sum(size for _, size in file_sizes)
+    cuts = [n_rows * number // len(starts) for number in range(1, len(starts))]
+    file, row, wave, passed = F.col("_file"), F.col("_row"), F.lit(0), 0
+    for path, size in file_sizes:
+        for cut in cuts:
+            if passed <= cut < passed + size:
+                wave += ((file > path) | ((file == path) & (row >= cut - passed))).cast("int")
+        passed += size
+    rows = placed.select(*scan.columns, wave.alias("wave"))
+    waves = write_waves(rows, files.join(folder, "staged"))
     return _replay(scan.sparkSession, waves, folder, starts)
 
 

@@ -4,6 +4,8 @@ from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from riskspark.operators.models import Scorecard
@@ -11,6 +13,7 @@ from riskspark.plans import streams
 from riskspark.plans.scoring_sql import REQUEST_FLATTEN, scored
 from riskspark.sources.csv_exports import STANDARD_HEADER
 from riskspark.streaming import exports, requests, transactions
+from riskspark.streaming.replay import replay_table
 from riskspark.streaming.sinks import Stream
 from tests.support import (
     assert_same_rows,
@@ -134,6 +137,20 @@ def test_plain_csv_files_are_loaded_once_however_old(spark, stream):
     assert rejected.select("reason", "line_text").collect() == [("bad_shape", "t2,A")] * 3
 
 
+def test_replay_follows_the_stored_order_across_files(spark, tmp_path):
+    (tmp_path / "table").mkdir()
+    for name, numbers in (("b", range(2, 9)), ("a", range(2))):
+        pq.write_table(pa.table({"n": list(numbers)}), tmp_path / "table" / f"{name}.parquet")
+    batches = []
+
+    def start(stream):
+        rows = stream.reader().schema("n bigint").parquet(stream.inbox)
+        return stream.each_batch(rows, "append", lambda batch, _: batches.append(batch.collect()))
+
+    replay_table(spark.read.parquet(str(tmp_path / "table")), str(tmp_path / "run"), [start] * 3)
+    assert [{row.n for row in batch} for batch in batches] == [{0, 1, 2}, {3, 4, 5}, {6, 7, 8}]
+
+
 def test_rollout_decides_each_request_by_the_model_of_its_first_delivery(spark, small):
     found = streams.stream_model_upgrade(spark, small).toArrow()
     sql = scored(REQUEST_FLATTEN, "request_id, customer_id", "FROM saved_models")
