@@ -68,14 +68,25 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file; it is an error if the file exists."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small binary file; it is an error if the file exists."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system's scheme, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
