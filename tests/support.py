@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
 
@@ -15,10 +16,10 @@ from riskspark.operators.frames import small_table
 from riskspark.sources.tables import SCHEMAS, table_path
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run DuckDB SQL with the tables of a data folder as views."""
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
+    """Run DuckDB SQL with tables of a data folder as views; by default the lender's."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             path = Path(table_path(data_dir, name))
             if path.exists():
                 pattern = path / "*.parquet" if path.is_dir() else path
