@@ -7,6 +7,8 @@ from riskspark.llm.html_blocks import LIST_TAGS, TEXT_TAGS, Block, Element, Role
 # How much more likely an element is to hold the article, for the same amount of prose.
 _ROLE_BONUS = {Role.ARTICLE: 3.0, Role.MAIN: 1.5, Role.HINTED: 1.5}
 _HEADLINE_BONUS = 4.0
+# A sibling that looks like the densest element belongs with it if it has this share of its prose.
+_TWIN_SHARE = 0.1
 
 
 class Layout:
@@ -81,7 +83,7 @@ class Layout:
         if enclosing or core is self._root:
             return enclosing or core
         twins = sum(
-            self._prose[element] > 0
+            self._prose[element] > _TWIN_SHARE * self._prose[core]
             for element in self._elements
             if (element.parent, element.tag, element.style) == (core.parent, core.tag, core.style)
         )

@@ -205,7 +205,7 @@ _EMAIL = (
     r"(?<![\w.%+-])(?P<mailbox>[\w.%+-]++)@(?P<domain>(?:[\w-]{1,63}\.){1,16})(?P<top>[^\W\d_]{2,})"
 )
 _AMERICAN = r"(?P<prefix>(?:\+?1[ .-]?)?)(?P<number>(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})"
-_INTERNATIONAL = r"(?P<prefix>\+(?:[17]|\d\d))(?P<number>(?:[ .()-]{0,2}\d){7,13})"
+_INTERNATIONAL = r"(?P<prefix>\+(?:[17]|\d\d))(?P<number>(?:[ .()-]{0,2}\d){7,10}\d{0,3})"
 
 # Earlier formats win where two overlap.
 FORMATS = (
@@ -220,8 +220,8 @@ FORMATS = (
     Format("date", _alone(rf"{_DAY}\.{_MONTH}\.{_YEAR}"), _date),
     Format("date", _alone(rf"{_MONTH_NAME} {_DAY},? {_YEAR}"), _date),
     Format("date", _alone(rf"{_DAY}\.? {_MONTH_NAME},? {_YEAR}"), _date),
-    Format("card", _alone(r"(?<!\+)\d{13,19}"), _card),
-    Format("card", _alone(r"\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"), _card),
     Format("phone", _alone(_INTERNATIONAL), _phone),
     Format("phone", _alone(r"(?P<prefix>0)(?=\d{1,4}[ /-])(?P<number>(?:[ /-]?\d){9,10})"), _phone),
+    Format("card", _alone(r"(?<!\+)\d{13,19}"), _card),
+    Format("card", _alone(r"\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"), _card),
 )
