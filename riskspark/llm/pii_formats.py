@@ -204,7 +204,9 @@ _MONTH_NAME = f"(?P<month>{'|'.join([*MONTHS, *(name[:3] for name in MONTHS)])})
 _EMAIL = (
     r"(?<![\w.%+-])(?P<mailbox>[\w.%+-]++)@(?P<domain>(?:[\w-]{1,63}\.){1,16})(?P<top>[^\W\d_]{2,})"
 )
-_AMERICAN = r"(?P<prefix>(?:\+?1[ .-]?)?)(?P<number>(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})"
+_AMERICAN = (
+    r"(?P<prefix>\+1[ .-]?|1\b[ .-]?|)(?P<number>(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})"
+)
 _INTERNATIONAL = r"(?P<prefix>\+(?:[17]|\d\d))(?P<number>(?:[ .()-]{0,2}\d){7,10}\d{0,3})"
 
 # Earlier formats win where two overlap.
