@@ -100,6 +100,29 @@ def test_clusters_do_not_depend_on_the_layout_of_the_rows(spark):
     assert [cluster.members for cluster in first] == [cluster.members for cluster in second]
 
 
+@pytest.mark.parametrize("data_seed", range(3))
+def test_a_distant_group_of_thirty_among_many_points_is_found(spark, data_seed):
+    far, side = "IF(id < 30, 60, 0)", "IF(id % 2 = 0, 3, -3)"
+    points = spark.range(0, 100_000, numPartitions=4).selectExpr(
+        f"randn({data_seed}) + {side} AS x", f"randn({data_seed + 100}) + {far} AS y"
+    )
+    clusters = kmeans.best_clusterings(points, ["x", "y"], [3])[3]
+    assert min(cluster.size for cluster in clusters) == 30
+
+
+def test_all_starts_are_different_points_and_all_are_iterated(spark, monkeypatch):
+    points, seen, lloyd = np.random.default_rng(5).normal(size=(5000, 2)).tolist(), [], kmeans._lloyd
+
+    def watched(table, starts, tolerance, _):
+        seen.extend(starts)
+        return lloyd(table, starts, tolerance, 1)
+
+    monkeypatch.setattr(kmeans, "_lloyd", watched)
+    kmeans.best_clusterings(small_table(spark, points, "x double, y double"), ["x", "y"], [3])
+    assert len({str(start) for start in seen}) == 10
+    assert all(len(start) == 3 and centre in points for start in seen for centre in start)
+
+
 def test_best_of_ten_starts_is_a_good_clustering(spark, small, customers, archetype_cost):
     found = segments.rfm_clusters(spark, small).toPandas().set_index("customer_id")
     found, points = found.loc[customers.index], customers[list(AXES)]
