@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder of each application that has none in its settings.
+_fallback_folders = WeakKeyDictionary()
+
 
 def join(folder: str, *names: str) -> str:
     """A path below `folder`, which may be a URI."""
@@ -17,14 +21,17 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share and that outlives any one of them.
 
     A cluster must name it in `spark.checkpoint.dir`. Only a single-machine session may do without
-    and gets a temporary folder.
+    and gets a temporary folder, the same one on every call.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if context.master.partition("[")[0] != "local" and not context.getCheckpointDir():
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="riskspark-")
+        if context not in _fallback_folders:
+            fallback = context.getCheckpointDir() or tempfile.mkdtemp(prefix="riskspark-")
+            _fallback_folders.setdefault(context, fallback)
+        folder = _fallback_folders[context]
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -61,11 +68,26 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename to a path that is still free, in a folder that is made if need be."""
     file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _locate(spark, target)[1]):
+    destination = _locate(spark, target)[1]
+    if file_system.exists(destination):
+        raise FileExistsError(f"{target} is in the way")
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(location, destination):
         raise OSError(f"could not move {source} to {target}")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file; it is an error if the file exists."""
     write_bytes(spark, path, text.encode())

@@ -1,10 +1,13 @@
 """What jobs leave behind: tables, models and run histories, each by name in an output folder.
 
-A rerun replaces what an earlier run wrote under the same name. Anything else in the folder is left
-alone, and a job stops rather than write over it.
+A rerun writes to a new folder under `_staged` and publishes it by renaming, once it is complete. So
+a run that fails leaves the last good output in place. What a rerun replaces is kept under
+`_replaced`. Anything else in the folder is left alone, and a job stops rather than take its place.
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.ml.util import MLWritable
@@ -19,17 +22,20 @@ QUARANTINE = "quarantine"
 
 def write_table(rows: DataFrame, output: str, name: str) -> DataFrame:
     """Write a Parquet table and return its stored rows."""
-    path = _claim(rows.sparkSession, output, name)
-    rows.write.mode("overwrite").parquet(path)
-    return _stored(rows, path)
+    with _replacing(rows.sparkSession, output, name) as staged:
+        rows.write.parquet(staged)
+    return _stored(rows, files.join(output, name))
 
 
 def replace_partitions(rows: DataFrame, output: str, name: str, column: str) -> DataFrame:
     """Write one folder per value of `column`, keep the other folders, return the whole table."""
-    path = _claim(rows.sparkSession, output, name)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(path)
-    return _stored(rows, path)
+    spark, staged = rows.sparkSession, staging_path(output)
+    _claim(spark, output, name)
+    rows.write.partitionBy(column).parquet(staged)
+    files.make_folder(spark, files.join(output, name))
+    for part in files.children(spark, staged):
+        _publish(spark, files.join(staged, part), output, files.join(name, part))
+    return _stored(rows, files.join(output, name))
 
 
 def with_kind(rows: DataFrame, accepted_kind: str) -> DataFrame:
@@ -44,9 +50,10 @@ def write_with_quarantine(rows: DataFrame, output: str, name: str, accepted_kind
     One write fills both folders, so the input is parsed once, needs no cache, and the two folders
     always stem from the same run. Returns the stored rows of both, with their `kind`.
     """
-    path, routed = _claim(rows.sparkSession, output, name), with_kind(rows, accepted_kind)
-    routed.write.mode("overwrite").partitionBy(KIND).parquet(path)
-    return _stored(routed, path)
+    routed = with_kind(rows, accepted_kind)
+    with _replacing(rows.sparkSession, output, name) as staged:
+        routed.write.partitionBy(KIND).parquet(staged)
+    return _stored(routed, files.join(output, name))
 
 
 def read_with_quarantine(spark: SparkSession, output: str, name: str, schema: str) -> DataFrame:
@@ -61,8 +68,7 @@ def of_kind(stored: DataFrame, kind: str) -> DataFrame:
 
 def record_run(rows: DataFrame, output: str, name: str = "run_history") -> DataFrame:
     """Add rows to a history as a folder of their own and return them; run ids sort by time."""
-    run_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}-{uuid.uuid4().hex[:8]}"
-    path = files.join(output, name, f"run_id={run_id}")
+    path = files.join(output, name, f"run_id={_run_id()}")
     rows.write.parquet(path)
     return _stored(rows, path)
 
@@ -70,19 +76,50 @@ def record_run(rows: DataFrame, output: str, name: str = "run_history") -> DataF
 def save_model(model: MLWritable, output: str, name: str) -> str:
     """Save fitted state and return the path to load it from."""
     writer = model.write()
-    path = _claim(writer.sparkSession, output, name)
-    writer.overwrite().save(path)
-    return path
+    with _replacing(writer.sparkSession, output, name) as staged:
+        writer.save(staged)
+    return files.join(output, name)
+
+
+def staging_path(output: str) -> str:
+    """A new path that readers of `output` don't see, from which a rename can publish."""
+    return files.join(output, "_staged", _run_id())
+
 
+@contextmanager
+def _replacing(spark: SparkSession, output: str, name: str) -> Iterator[str]:
+    """A path to write to, which becomes `name` if the block succeeds."""
+    _claim(spark, output, name)
+    staged = staging_path(output)
+    yield staged
+    _publish(spark, staged, output, name)
 
-def _claim(spark: SparkSession, output: str, name: str) -> str:
-    """The path for `name`, noted in the folder `_outputs` as one that a rerun may replace."""
+
+def _publish(spark: SparkSession, staged: str, output: str, name: str) -> None:
+    path = files.join(output, name)
+    if not files.exists(spark, path):
+        files.move(spark, staged, path)
+        return
+    earlier = files.join(output, "_replaced", name, _run_id())
+    files.move(spark, path, earlier)
+    try:
+        files.move(spark, staged, path)
+    except Exception:
+        files.move(spark, earlier, path)
+        raise
+
+
+def _claim(spark: SparkSession, output: str, name: str) -> None:
+    """Note `name` in the folder `_outputs` as one that a rerun may replace."""
     path, note = files.join(output, name), files.join(output, "_outputs", name)
     if not files.exists(spark, note):
         if files.exists(spark, path):
             raise FileExistsError(f"{path} is in the way and is not the output of an earlier run")
         files.make_folder(spark, note)
-    return path
+
+
+def _run_id() -> str:
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}-{uuid.uuid4().hex[:8]}"
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
