@@ -17,22 +17,24 @@ class FeatureStore:
     """Customer features over all loads so far.
 
     The store holds each customer's totals, from which features follow for any snapshot. A load is
-    added to the totals of the customers in it, and earlier loads are never read again.
+    added to the totals of the customers in it, and earlier loads are never read again. Of the
+    store's `buckets`, only those of these customers are read.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         schema = f"customer_id string, {TOTALS_SCHEMA}, last_loaded_at timestamp_ntz"
-        self._table = KeyedTable(spark, path, schema, ["customer_id"])
+        self._table = KeyedTable(spark, path, schema, ["customer_id"], buckets=buckets)
 
     def applied_loads(self) -> list[str]:
         return self._table.commit_names()
 
     def apply(self, load_id: str, transactions: DataFrame) -> bool:
         """Merge in a load, wholly or not at all; False if `load_id` was applied before."""
-        if load_id in self.applied_loads():
+        applied = self.applied_loads()
+        if load_id in applied:
             return False
         changed = features.customer_totals(transactions, F.max("loaded_at").alias("last_loaded_at"))
-        if self.applied_loads():
+        if applied:
             changed = self._added_to_stored(checkpointed(changed))
         self._table.upsert(changed, load_id)
         return True

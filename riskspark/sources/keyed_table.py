@@ -1,44 +1,33 @@
-"""A Parquet table that takes upserts without being rewritten."""
+"""A Parquet table that takes upserts without being rewritten or read whole."""
 
+import json
 import uuid
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Collection, Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskspark.sources import files
 
+BUCKETS_SETTING = "spark.riskspark.table.buckets"
+DEFAULT_BUCKETS = 8
 
-class _Commit(NamedTuple):
-    number: int
-    scope: str
-    attempt: str
-    name: str
-
-    @classmethod
-    def from_marker(cls, marker: str) -> "_Commit":
-        number, scope, attempt, name = marker.split("-", 3)
-        return cls(int(number), scope, attempt, unquote(name))
-
-    @property
-    def marker(self) -> str:
-        return f"commits/{self.number:010d}-{self.scope}-{self.attempt}-{quote(self.name, safe='')}"
-
-    @property
-    def folder(self) -> str:
-        return f"data/commit={self.number}/attempt={self.attempt}"
+# For each bucket, the folders that hold its current rows.
+_Folders = dict[int, list[str]]
 
 
 class KeyedTable:
     """One row per key, changed by named commits from a single writer.
 
-    A commit writes only its changed rows, to a new folder, and counts once its marker file exists.
-    A writer that stops halfway therefore leaves the last complete table. Reading takes each key's
-    row from its latest commit. After `compact_every` such commits the next one holds the whole
-    table again, so a read never merges more folders than that. Older folders are not needed any
-    more, but stay for the owner to expire.
+    Keys are hashed into buckets. Their number is fixed by the first commit: `buckets`, or else the
+    session's `BUCKETS_SETTING`. A commit writes only its changed rows, to a new folder per bucket,
+    and counts once its marker exists, which lists the live folders. A writer that stops halfway
+    therefore leaves the last complete table. Reading takes each key's row from its latest commit.
+
+    A bucket that comes to more than `compact_every` folders is merged into one; the other buckets
+    are not touched. Superseded folders stay for the owner to expire.
     """
 
     def __init__(
@@ -48,58 +37,78 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         compact_every: int = 16,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
         self.compact_every = compact_every
-        self.columns = self._scan([]).columns
-        markers = files.children(spark, files.join(path, "commits"))
-        self._commits = [_Commit.from_marker(marker) for marker in markers]
+        self.columns = StructType.fromDDL(schema).names
+        self.buckets = buckets or int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        self._live: _Folders = {}
+        self._n_commits = 0
+        if markers := self._markers():
+            state = json.loads(files.read_text(spark, files.join(path, "commits", markers[-1])))
+            self.buckets, self._live = state["buckets"], dict(state["live"])
+            self._n_commits = int(markers[-1].partition("-")[0]) + 1
 
     def commit_names(self) -> list[str]:
         """The names of the complete commits, oldest first."""
-        return [commit.name for commit in self._commits]
+        return [unquote(marker.partition("-")[2]) for marker in self._markers()]
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `only`, those of the keys in it, picked before any merging."""
-        live = self._live_commits()
-        versions = self._scan(live)
-        if only is not None:
-            versions = versions.join(only.select(self.keys), self.keys, "left_semi")
-        return (self._latest(versions) if len(live) > 1 else versions).select(self.columns)
+        """The current rows; with `only`, those of the keys in it, from their buckets alone."""
+        if only is None:
+            return self._current(self._live.values())
+        wanted = only.select(self.keys)
+        touched = self._with_bucket(wanted).select("bucket").distinct().collect()
+        return self._current([self._live.get(bucket, []) for (bucket,) in touched], wanted)
 
     def upsert(self, rows: DataFrame, name: str) -> None:
         """Insert or replace `rows`, which hold each key at most once."""
-        live = self._live_commits()
-        if len(live) < self.compact_every:
-            self._commit(rows, "changes", name)
-            return
-        stored = self._scan(live).select(*self.columns, "commit")
-        changes = rows.select(*self.columns, F.lit(len(self._commits)).alias("commit"))
-        self.replace(self._latest(stored.unionByName(changes)), name)
+        added = self._write(rows)
+        live = self._live | {key: self._live.get(key, []) + new for key, new in added.items()}
+        if crowded := [folders for folders in live.values() if len(folders) > self.compact_every]:
+            live |= self._write(self._current(crowded))
+        self._commit(live, name)
 
     def replace(self, rows: DataFrame, name: str) -> None:
         """Make `rows` the whole table."""
-        self._commit(rows, "whole", name)
-
-    def _commit(self, rows: DataFrame, scope: str, name: str) -> None:
-        commit = _Commit(len(self._commits), scope, f"a{uuid.uuid4().hex[:8]}", name)
-        rows.select(self.columns).write.parquet(files.join(self.path, commit.folder))
-        files.write_text(self.spark, files.join(self.path, commit.marker), "")
-        self._commits.append(commit)
-
-    def _live_commits(self) -> list[_Commit]:
-        start = max((c.number for c in self._commits if c.scope == "whole"), default=0)
-        return self._commits[start:]
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+        self._commit(self._write(rows), name)
+
+    def _write(self, rows: DataFrame) -> _Folders:
+        folder = f"commit={self._n_commits}/attempt=a{uuid.uuid4().hex[:8]}"
+        target = files.join(self.path, "data", folder)
+        bucketed = self._with_bucket(rows.select(self.columns)).repartition("bucket")
+        bucketed.write.partitionBy("bucket").parquet(target)
+        written = files.children(self.spark, target)
+        return {int(name.partition("=")[2]): [files.join(folder, name)] for name in written}
+
+    def _commit(self, live: _Folders, name: str) -> None:
+        marker = files.join(self.path, "commits", f"{self._n_commits:010d}-{quote(name, safe='')}")
+        draft = files.join(self.path, "commits", f"_{uuid.uuid4().hex}")
+        state = {"buckets": self.buckets, "live": list(live.items())}
+        files.write_text(self.spark, draft, json.dumps(state))
+        files.move(self.spark, draft, marker)
+        self._live, self._n_commits = live, self._n_commits + 1
+
+    def _current(
+        self, buckets: Collection[list[str]], wanted: DataFrame | None = None
+    ) -> DataFrame:
+        data = files.join(self.path, "data")
+        paths = [files.join(data, folder) for folders in buckets for folder in folders]
         reader = self.spark.read.schema(self.schema)
-        if commits:
-            reader = reader.option("basePath", files.join(self.path, "data"))
-        return reader.parquet(*[files.join(self.path, commit.folder) for commit in commits])
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("commit"))
-        return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        versions = (reader.option("basePath", data) if paths else reader).parquet(*paths)
+        if wanted is not None:
+            versions = versions.join(wanted, self.keys, "left_semi")
+        if any(len(folders) > 1 for folders in buckets):
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("commit")))
+            versions = versions.withColumn("_age", age).where("_age = 1")
+        return versions.select(self.columns)
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)))
+
+    def _markers(self) -> list[str]:
+        return files.children(self.spark, files.join(self.path, "commits"))

@@ -1,13 +1,16 @@
+from collections import Counter
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from riskspark.operators.cleaning import MedianImputerModel
 from riskspark.operators.frames import small_table
 from riskspark.session import concurrently, configured
 from riskspark.sources import files
 from riskspark.sources.keyed_table import KeyedTable
-from riskspark.sources.outputs import record_run, write_table
+from riskspark.sources.outputs import record_run, replace_partitions, save_model, write_table
 
 SCHEMA = "key string, value int"
 
@@ -22,7 +25,19 @@ def test_upserts_keep_the_latest_row_of_each_key_through_compaction(spark, folde
         assert dict(table.read().collect()) == expected
     reopened = KeyedTable(spark, folder, SCHEMA, ["key"]).read()
     assert reopened.count() == len(expected)
-    assert len({path.rpartition("/")[0] for path in reopened.inputFiles()}) <= 3
+    assert max(Counter(path.split("/")[-2] for path in reopened.inputFiles()).values()) <= 3
+
+
+def test_one_key_reads_and_compacts_its_own_bucket_alone(spark, folder):
+    table = KeyedTable(spark, folder, SCHEMA, ["key"], compact_every=1, buckets=5)
+    table.upsert(small_table(spark, [(str(n), n) for n in range(100)], SCHEMA), "all")
+    before, change = set(table.read().inputFiles()), small_table(spark, [("7", -1)], SCHEMA)
+    own = set(table.read(only=change).inputFiles())
+    assert (len(before), len(own)) == (5, 1)
+    table.upsert(change, "one")
+    reopened = KeyedTable(spark, folder, SCHEMA, ["key"])
+    assert before - set(reopened.read().inputFiles()) == own
+    assert reopened.read(only=change).collect() == [("7", -1)] and reopened.read().count() == 100
 
 
 def test_files_of_an_unfinished_commit_are_not_read(spark, folder, monkeypatch):
@@ -48,6 +63,26 @@ def test_runs_accumulate_and_tables_are_replaced_alone(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
+def test_a_failed_rerun_leaves_the_last_good_outputs(spark, folder, monkeypatch):
+    good = spark.range(1).selectExpr("id", "7 AS day")
+    bad = good.withColumn("id", F.raise_error("disk full").cast("bigint"))
+    write_table(good, folder, "table")
+    replace_partitions(good, folder, "days", "day")
+    model = save_model(MedianImputerModel({"x": 1.0}), folder, "model")
+
+    with pytest.raises(Exception, match="disk full"):
+        write_table(bad, folder, "table")
+    with pytest.raises(Exception, match="disk full"):
+        replace_partitions(bad, folder, "days", "day")
+    with monkeypatch.context() as crash, pytest.raises(TypeError):
+        crash.setattr(files, "write_text", None)
+        save_model(MedianImputerModel({"x": 2.0}), folder, "model")
+
+    for name in ("table", "days"):
+        assert spark.read.parquet(f"{folder}/{name}").collect() == [(0, 7)]
+    assert MedianImputerModel.load(model).medians == {"x": 1.0}
+
+
 def test_a_folder_that_no_job_wrote_is_not_replaced(spark, tmp_path):
     (tmp_path / "decisions").mkdir()
     (tmp_path / "decisions" / "minutes.txt").write_text("kept")
@@ -70,6 +105,14 @@ def test_a_cluster_must_name_its_shared_folder():
     assert session.sparkContext.chosen == ["hdfs:///shared"]
 
 
+def test_a_single_machine_keeps_one_shared_folder():
+    context = Mock(master="local[2]", **{"getCheckpointDir.return_value": None})
+    session = SimpleNamespace(sparkContext=context, conf={})
+    first = files.shared_folder(session)
+    context.getCheckpointDir.return_value = f"{first}/a-subfolder-of-sparks"
+    assert files.shared_folder(session) == first
+
+
 def test_settings_are_put_back(spark):
     changed = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxRecordsPerFile": "5"}
     before = {key: spark.conf.get(key, None) for key in changed}
