@@ -1,6 +1,6 @@
 """Customer features: how recently, how often and for how much each customer has bought.
 
-Every feature follows from seven totals per customer. Those totals can be merged, so whole tables,
+Every feature follows from a few totals per customer. Those totals can be merged, so whole tables,
 single requests, daily loads, past snapshots and streams all share one definition of the features.
 """
 
@@ -10,6 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskspark.functions import money
 from riskspark.functions.numbers import finite, log_one_plus, round_cents
 from riskspark.functions.times import wall_clock, whole_days_between
 
@@ -38,9 +39,11 @@ RFM_FEATURES = (
 )
 FEATURES = SUMMARY_FEATURES + RFM_FEATURES
 
-# `amount_m2` is the sum of the amounts' squared deviations from their mean.
+# The sum of the amounts is kept in the parts of `money`, and `amount_m2` is the sum of their squared
+# deviations from their mean.
+_SUM_PARTS = tuple(f"amount_{part}" for part in money.PARTS)
 TOTALS_SCHEMA = (
-    "n_ids bigint, n_amounts bigint, amount_sum double, amount_m2 double, "
+    f"n_ids bigint, n_amounts bigint, {' double, '.join(_SUM_PARTS)} double, amount_m2 double, "
     "n_flags bigint, fraud_sum bigint, last_ts timestamp_ntz"
 )
 TOTALS = tuple(field.split()[0] for field in TOTALS_SCHEMA.split(","))
@@ -52,14 +55,15 @@ def customer_totals(transactions: DataFrame, *extra: Column, by: Sequence[str] =
     Rows without a customer are dropped, repeated rows all count, and an amount that isn't finite is
     missing. A customer of any size leaves each task as a single row.
     """
-    amount = finite("amount")
+    amount, parts = F.col("_amount"), money.parts_sql("_amount")
     return (
         transactions.where("customer_id IS NOT NULL")
+        .withColumn("_amount", finite("amount"))
         .groupBy("customer_id", *by)
         .agg(
             F.count("transaction_id").alias("n_ids"),
             F.count(amount).alias("n_amounts"),
-            F.zeroifnull(F.sum(amount)).alias("amount_sum"),
+            *[F.expr(f"sum({sql}) AS amount_{part}") for part, sql in parts.items()],
             F.zeroifnull(F.regr_sxx(amount, amount)).alias("amount_m2"),
             F.count("fraud").alias("n_flags"),
             F.zeroifnull(F.sum("fraud")).alias("fraud_sum"),
@@ -79,7 +83,10 @@ def request_totals(requests: DataFrame) -> DataFrame:
         "*",
         "bigint(array_size(transactions)) AS n_ids",
         "bigint(array_size(transactions)) AS n_amounts",
-        "aggregate(transactions, 0D, (total, t) -> total + t.amount) AS amount_sum",
+        *[
+            f"aggregate(transactions.amount, 0D, (total, x) -> total + {sql}) AS amount_{part}"
+            for part, sql in money.parts_sql("x").items()
+        ],
         f"greatest(0, {squares} - try_divide(pow({drift}, 2), size(transactions))) AS amount_m2",
         "bigint(array_size(array_compact(transactions.fraud))) AS n_flags",
         "aggregate(transactions, 0L, (total, t) -> total + coalesce(t.fraud, 0)) AS fraud_sum",
@@ -95,11 +102,11 @@ def accumulate_totals(parts: DataFrame, order: str) -> DataFrame:
     )
     # The spread of the whole is that within the parts plus that between their means. Those means
     # are measured from the first one, which keeps the squares small and accurate.
-    mean = "try_divide(amount_sum, n_amounts)"
+    mean = f"try_divide({money.total_sql(*_SUM_PARTS)}, n_amounts)"
     shifted = parts.selectExpr("*", f"coalesce({mean} - first({mean}, true) {so_far}, 0) AS _shift")
     merged = {
         name: f"sum({name}) {so_far}"
-        for name in ("n_ids", "n_amounts", "amount_sum", "n_flags", "fraud_sum")
+        for name in ("n_ids", "n_amounts", *_SUM_PARTS, "n_flags", "fraud_sum")
     }
     merged["last_ts"] = f"max(last_ts) {so_far}"
     merged["amount_m2"] = f"""greatest(0,
@@ -108,16 +115,19 @@ def accumulate_totals(parts: DataFrame, order: str) -> DataFrame:
     return shifted.withColumns({name: F.expr(sql) for name, sql in merged.items()}).drop("_shift")
 
 
-def totals_at_snapshots(transactions: DataFrame, snapshots: Sequence[date]) -> DataFrame:
+def totals_at_snapshots(
+    transactions: DataFrame, snapshots: Sequence[date], known_at: str = "ts"
+) -> DataFrame:
     """Each customer's totals over the rows strictly before each `snapshot_date`, in one scan.
 
-    A customer appears from the first snapshot after a purchase on, also while idle.
+    `known_at` is SQL for the time from which a row counts. A customer appears from the first
+    snapshot after such a time on, also while idle.
     """
     days = sorted(set(snapshots))
     first_seen_by = " ".join(
-        f"WHEN ts < TIMESTAMP_NTZ '{day}' THEN {number}" for number, day in enumerate(days)
+        f"WHEN {known_at} < TIMESTAMP_NTZ '{day}' THEN {number}" for number, day in enumerate(days)
     )
-    visible = transactions.where(F.col("ts") < wall_clock(days[-1]))
+    visible = transactions.where(F.expr(known_at) < wall_clock(days[-1]))
     periods = visible.selectExpr("*", f"CASE {first_seen_by} END AS period")
     totals = accumulate_totals(customer_totals(periods, by=["period"]), "period")
     in_order = Window.partitionBy("customer_id").orderBy("period")
@@ -137,7 +147,7 @@ def with_features(totals: DataFrame, snapshot: date | str | Column = DEFAULT_SNA
     """
     moment = snapshot if isinstance(snapshot, Column) else wall_clock(snapshot)
     recency = F.greatest(F.lit(0), whole_days_between(F.col("last_ts"), moment))
-    frequency, monetary = F.col("n_ids"), F.col("amount_sum")
+    frequency, monetary = F.col("n_ids"), F.expr(money.total_sql(*_SUM_PARTS))
     mean = F.try_divide(monetary, "n_amounts")
     deviation = F.expr("IF(n_amounts > 1, sqrt(amount_m2 / (n_amounts - 1)), 0)")
     return totals.withColumns(
