@@ -1,13 +1,15 @@
 """Joining many rows to a table of one row per key, where one key may hold much of the rows."""
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.functions.numbers import quoted
 
 MAX_BROADCAST_BYTES = 64 * 2**20
-# Keys with at least this share of the rows are spread over many tasks.
-HOT_SHARE = 0.001
+# A key is spread over several tasks once it has more than this share of an average task's rows.
+MAX_TASK_SHARE = 0.25
 
 _HASH_ENTRY_BYTES = 64
 
@@ -41,19 +43,26 @@ def with_outcome(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def _salted_join(rows: DataFrame, value: Column, entries: DataFrame, n_bytes: int) -> DataFrame:
     """Give each hot key a copy of its entry per salt, and deal its rows out among those."""
-    # A frequent-items sketch, so one scan of the column and at most 1 / HOT_SHARE results.
-    sketch = f"approx_top_k(hashed, {round(1 / HOT_SHARE)})"
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A frequent-items sketch, so one scan of the column and at most one result per portion.
+    portions = round(partitions / MAX_TASK_SHARE)
+    tracked = min(max(10_000, 8 * portions), 1_000_000)
+    sketch = f"approx_top_k(hashed, {min(portions, tracked)}, {tracked})"
     hashes = rows.select(F.hash(value).alias("hashed"))
     leaders, n_rows = hashes.selectExpr(sketch, "count(*)").first()
-    hot = [hashed for hashed, count in leaders if count >= HOT_SHARE * n_rows]
+    # Hot keys by their number of salts, a power of two that grows with their rows.
+    hot = defaultdict(list)
+    for hashed, count in leaders:
+        if n_portions := count * portions // n_rows:
+            hot[2 << n_portions.bit_length()].append(hashed)
+
+    def n_salts(key: Column) -> Column:
+        return F.coalesce(*[F.when(F.hash(key).isin(keys), n) for n, keys in hot.items()], F.lit(1))
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = 4 * partitions
     # A recomputed task must send each row where it sent it before, so the salt isn't random.
-    salt = F.when(F.hash(value).isin(hot), F.spark_partition_id() % salts).otherwise(0)
-    last_salt = F.when(F.hash("_key").isin(hot), salts - 1).otherwise(0)
-    copies = entries.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_salt)))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts(value))
+    copies = entries.withColumn("_copy", F.explode(F.sequence(F.lit(0), n_salts(F.col("_key")) - 1)))
     strategy = "shuffle_hash" if n_bytes / partitions <= MAX_BROADCAST_BYTES else "merge"
     matches = value.eqNullSafe(F.col("_key")) & (F.col("_salt") == F.col("_copy"))
-    joined = rows.withColumn("_salt", salt).join(copies.hint(strategy), matches, "left")
-    return joined.drop("_key", "_salt", "_copy")
+    return salted.join(copies.hint(strategy), matches, "left").drop("_key", "_salt", "_copy")
