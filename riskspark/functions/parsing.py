@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 INTEGER = r"\A[+-]?\d++\z"
 DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+# Zero, or a number of at most ten significant digits and a modest exponent. A double holds those
+# closely enough to tell whether they are whole.
+_FEW_DIGITS = r"\A[+-]?[0.]*+(?:[eE].*+|(?:\d\.?){0,10}+[0.]*+(?:[eE][+-]?0*+\d{0,2})?)\z"
 # An ISO 8601 date and time, captured, and then an optional zone.
 DATE_AND_TIME = (
     r"\A((?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?)"
@@ -32,7 +35,8 @@ def parse_integer(text: Column) -> Column:
 def parse_whole_number(text: Column) -> Column:
     """A 32-bit integer in any decimal notation, such as `1`, `1.0` or `1e2`."""
     number = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL_NUMBER) & (number == F.rint(number)), number.try_cast("int"))
+    is_whole = text.rlike(DECIMAL_NUMBER) & text.rlike(_FEW_DIGITS) & (number == F.rint(number))
+    return F.when(text.isin("0", "1") | is_whole, number.try_cast("int"))
 
 
 def parse_wall_clock(text: Column) -> Column:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskspark.jobs.prepare import Cleaned, prepare_with_outcomes
 from riskspark.operators.features import TOTALS, request_totals
-from riskspark.operators.frames import use_all_cores
+from riskspark.operators.frames import checkpointed, use_all_cores
 from riskspark.operators.models import Scorecard, load_scorecards
 from riskspark.sources.csv_exports import lay_out_files
 from riskspark.sources.files import run_folder
-from riskspark.sources.requests import first_deliveries, parse_requests
+from riskspark.sources.requests import first_deliveries, parse_requests, reading_requests
 from riskspark.sources.tables import read_outcomes, read_table, table_path
 
 # What is known when a customer applies.
@@ -32,7 +32,9 @@ def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def accepted_request_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """(request_id, customer_id) and the activity totals of each distinct accepted request."""
     accepted = parse_requests(deliveries(spark, data_dir)).where("reason IS NULL")
-    return first_deliveries(request_totals(accepted).select("request_id", "customer_id", *TOTALS))
+    totals = request_totals(accepted).select("request_id", "customer_id", *TOTALS)
+    with reading_requests(spark):
+        return checkpointed(first_deliveries(totals))
 
 
 def observed_training_data(spark: SparkSession, data_dir: str) -> Cleaned:

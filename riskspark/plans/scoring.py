@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskspark.jobs import score
 from riskspark.operators.decisions import DECISION, adverse_reasons, with_decision
+from riskspark.operators.frames import checkpointed
 from riskspark.plans.inputs import deliveries, live_model
 from riskspark.sources import requests
 from riskspark.sources.files import run_folder
@@ -23,12 +24,16 @@ def request_validation_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which field of which transaction made a request fail."""
-    return requests.field_errors(requests.parse_requests(deliveries(spark, data_dir)))
+    parsed = requests.parse_requests(deliveries(spark, data_dir))
+    with requests.reading_requests(spark):
+        return checkpointed(requests.field_errors(parsed))
 
 
 def request_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed transactions of the accepted requests."""
-    return requests.flatten(requests.parse_requests(deliveries(spark, data_dir)))
+    parsed = requests.parse_requests(deliveries(spark, data_dir))
+    with requests.reading_requests(spark):
+        return checkpointed(requests.flatten(parsed))
 
 
 def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,9 @@ Result = TypeVar("Result")
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # In a request, the last of a repeated name counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site costs several JVM calls for every column operator.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative fits and streams come back to the same plans; their compiled code should stay.

@@ -5,14 +5,17 @@ and streams, and lets callers drop the payload before they shuffle to remove red
 """
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from riskspark.functions import parsing
 from riskspark.operators.frames import compute_once
+from riskspark.session import configured
+from riskspark.sources.arrival import line_in_split
 from riskspark.sources.tables import SCHEMAS
 
 FORMATS = ("parquet", "jsonl")
@@ -82,19 +85,30 @@ def read_requests(
     """(request_id, received_at, payload) through `spark.read` or `spark.readStream`.
 
     In a `jsonl` file each line is a payload, received when the file was written. Its id is its own
-    `request_id` field or, without a readable one, a digest of the line.
+    `request_id` field or, without a readable one, its file and position there: so equal lines
+    without an id are separate requests, and each is answered.
     """
     if file_format not in FORMATS:
         raise ValueError(f"requests are read from {' or '.join(FORMATS)}, not {file_format}")
     if file_format == "parquet":
         return reader.schema(SCHEMAS["score_requests"]).parquet(path).select(_DELIVERY)
-    return reader.text(path).selectExpr(
-        "coalesce(get_json_object(value, '$.request_id'), sha2(value, 256)) AS request_id",
-        "CAST(_metadata.file_modification_time AS timestamp_ntz) AS received_at",
+    lines = reader.text(path).select("value", "_metadata.*", line_in_split().alias("line"))
+    position = "concat(file_path, ':', file_block_start, ':', line)"
+    return lines.selectExpr(
+        f"coalesce(get_json_object(value, '$.request_id'), {position}) AS request_id",
+        "CAST(file_modification_time AS timestamp_ntz) AS received_at",
         "value AS payload",
     )
 
 
+def reading_requests(spark: SparkSession) -> AbstractContextManager:
+    """Run plans that parse requests in this block, unless the session came from `build_session`.
+
+    Spark decides only when a plan runs whether a repeated name is an error or its last value counts.
+    """
+    return configured(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
+
+
 def parse_requests(deliveries: DataFrame, *, positive_amounts: bool = False) -> DataFrame:
     """Add `customer_id`, the typed `transactions`, a rejection `reason` and `n_bad` to each row.
 
@@ -103,8 +117,6 @@ def parse_requests(deliveries: DataFrame, *, positive_amounts: bool = False) ->
     last kind. With `positive_amounts` a transaction also fails on an amount of 0 or less, and
     `only_strict` tells whether the request fails by that rule alone.
     """
-    # Of a repeated name the last counts. Spark reads this setting only when the plan runs.
-    deliveries.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     typed = deliveries.select("*", F.inline(F.array(_typed_request(F.col("payload")))))
     off_schema = " OR ".join(field.fails("t") for field in TRANSACTION_SCHEMA)
     fails = f"{off_schema} OR t.amount <= 0" if positive_amounts else off_schema

@@ -4,7 +4,6 @@ This backfills a streaming job's tables from history and rehearses its recovery:
 handled by a newly started query that has only the checkpoint to go on.
 """
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,7 @@ def write_waves(rows: DataFrame, folder: str) -> list[str]:
     # Small row groups let all cores share a wave even if it consists of few files.
     writer = use_all_cores(rows).write.option("parquet.block.size", 8 * 2**20)
     writer.partitionBy("wave").parquet(folder)
-    paths = _subfolders(rows.sparkSession, folder)
+    paths = [files.join(folder, name) for name in files.children(rows.sparkSession, folder)]
     return sorted(paths, key=lambda path: int(path.rpartition("=")[2]))
 
 
@@ -45,28 +44,26 @@ def replay_table(scan: DataFrame, folder: str, starts: Sequence[Start]) -> str:
                 wave += ((file > path) | ((file == path) & (row >= cut - passed))).cast("int")
         passed += size
     rows = placed.select(*scan.columns, wave.alias("wave"))
-    waves = write_waves(rows, files.join(folder, "staged"))
-    return _replay(scan.sparkSession, waves, folder, starts)
+    write_waves(rows, files.join(folder, "staged"))
+    return _replay(scan.sparkSession, folder, starts)
 
 
 def replay_exports(lines: DataFrame, folder: str, starts: Sequence[Start]) -> str:
     """Deliver CSV exports held line by line as files, a share of them to each of `starts`."""
-    staged = csv_exports.lay_out_files(lines, files.join(folder, "staged"))
-    return _replay(lines.sparkSession, _subfolders(lines.sparkSession, staged), folder, starts)
+    spark, names = lines.sparkSession, csv_exports.FILE_NAMES
+    staged = csv_exports.lay_out_files(lines, files.join(folder, "staged"), waves=len(starts))
+    files.move(spark, files.join(staged, names), files.join(folder, "inbox", names))
+    return _replay(spark, folder, starts)
 
 
-def _subfolders(spark: SparkSession, folder: str) -> list[str]:
-    return [files.join(folder, name) for name in files.children(spark, folder)]
-
-
-def _replay(spark: SparkSession, waiting: list[str], folder: str, starts: Sequence[Start]) -> str:
+def _replay(spark: SparkSession, folder: str, starts: Sequence[Start]) -> str:
+    """Move each staged wave into the inbox, by a single rename, and let a query catch up."""
     stream = Stream(spark, files.join(folder, "inbox"), files.join(folder, "output"), catch_up=True)
     files.make_folder(spark, stream.inbox)
     for wave, start in enumerate(starts):
-        share = math.ceil(len(waiting) / (len(starts) - wave))
-        arriving, waiting = waiting[:share], waiting[share:]
-        for path in arriving:
-            files.move(spark, path, files.join(stream.inbox, path.rpartition("/")[2]))
+        staged = files.join(folder, "staged", f"wave={wave}")
+        if files.exists(spark, staged):
+            files.move(spark, staged, files.join(stream.inbox, f"wave={wave}"))
         query = start(stream)
         try:
             query.awaitTermination()

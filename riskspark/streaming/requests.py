@@ -12,13 +12,12 @@ from riskspark.operators.decisions import (
 )
 from riskspark.operators.models import RiskModel
 from riskspark.sources import files
+from riskspark.sources.arrival import is_first_nearby
 from riskspark.sources.keyed_table import KeyedTable
 from riskspark.sources.outputs import read_with_quarantine
 from riskspark.sources.requests import first_deliveries, read_requests
 from riskspark.streaming.sinks import Stream
 
-SALTS = 256
-
 
 def start_answering(
     stream: Stream, model: RiskModel, file_format: str = "parquet"
@@ -79,11 +78,10 @@ def daily_outcomes(spark: SparkSession, output: str) -> KeyedTable:
 def _never_seen_before(rows: DataFrame) -> DataFrame:
     """The first delivery of each request over the life of the stream.
 
-    A stream does not collapse copies before its shuffle. So they are first thinned out under a
-    salt, and a storm of retries reaches the task that owns their id as at most SALTS rows.
+    A stream does not collapse copies before its shuffle. So each task thins them out first, without
+    any state, and of a storm of retries only one in thousands reaches the task that owns their id.
     """
-    salted = rows.withColumn("salt", F.spark_partition_id() % SALTS)
-    return first_deliveries(salted.dropDuplicates(["request_id", "salt"]).drop("salt"))
+    return first_deliveries(rows.where(is_first_nearby("request_id")))
 
 
 def _answers(stream: Stream, model: RiskModel, file_format: str = "parquet") -> DataFrame:

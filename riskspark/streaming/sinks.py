@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from riskspark.session import configured
 from riskspark.sources import files, outputs
 from riskspark.sources.keyed_table import KeyedTable
+from riskspark.sources.requests import reading_requests
 
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
@@ -70,5 +71,5 @@ class Stream:
         cores = str(self.spark.sparkContext.defaultParallelism)
         defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}
         settings = {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
-        with configured(self.spark, settings):
+        with configured(self.spark, settings), reading_requests(self.spark):
             return writer.start()

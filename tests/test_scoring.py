@@ -10,6 +10,7 @@ from riskspark.jobs import score
 from riskspark.operators import decisions, features
 from riskspark.operators.frames import small_table
 from riskspark.operators.models import ModelNotFound, Scorecard, load_model
+from riskspark.session import configured
 from riskspark.sources import requests
 from riskspark.sources.tables import table_path
 from tests.support import assert_same_rows, delivery, element, keyed, payload, table_of, txn
@@ -55,6 +56,10 @@ VERDICTS = {
     payload(element(TransactionStartTime=1700000000)): "bad_transaction",
     payload(element(ProductCategory=3)): "bad_transaction",
     payload(element(FraudResult=0.5)): "bad_transaction",
+    payload(element(FraudResult="1e-400")): "bad_transaction",
+    payload(element(FraudResult=0.5)).replace("0.5", "1.00000000000000000001"): "bad_transaction",
+    payload(element(FraudResult="-002147483648.000")): None,
+    payload(element(FraudResult="0.012e3")): None,
     payload(element(FraudResult=2**31)): "bad_transaction",
     payload(element(FraudResult="null")): "bad_transaction",
 }
@@ -183,6 +188,24 @@ def test_json_lines_are_scored_alone_and_once(spark, tiny, tmp_path):
     assert quarantine.select("reason", "payload").collect() == [("malformed", "{")]
 
 
+def test_equal_json_lines_without_an_id_are_each_answered(spark, tiny, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name in ("monday", "tuesday"):
+        (tmp_path / "in" / name).write_text("\n".join([GOOD, GOOD, "{", GOOD, "{"]))
+    model = table_path(tiny, "saved_models")
+    decided = score.score_requests(spark, str(tmp_path / "in"), model, str(tmp_path), "jsonl")
+    assert len(keyed(decided, "request_id")) == 6
+    assert spark.read.parquet(str(tmp_path / "answers" / "kind=quarantine")).count() == 4
+
+
+def test_a_session_of_others_reads_repeated_names_and_stays_as_it_was(spark, folder):
+    setting, twice = "spark.sql.variant.allowDuplicateKeys", GOOD.replace("{", '{"a": 1, "a": 2, ')
+    deliveries = table_of(spark, "score_requests", [delivery("r1", twice)])
+    with configured(spark, {setting: "false"}):
+        assert score.validate_requests(deliveries, folder).first().accepted
+        assert spark.conf.get(setting) == "false"
+
+
 def test_validation_stores_both_kinds_with_their_payload(spark, tmp_path):
     records = [delivery("r1", GOOD), delivery("r1", GOOD), delivery("r2", payload())]
     score.validate_requests(table_of(spark, "score_requests", records), str(tmp_path))

@@ -65,6 +65,16 @@ def test_requests_are_answered_once_across_a_crash_and_a_new_model(spark, stream
     }
 
 
+def test_a_storm_of_retries_is_thinned_before_the_one_state_store(spark, stream):
+    storm = table_of(spark, "score_requests", [delivery("r1", GOOD)] * 2000)
+    storm.coalesce(2).write.mode("append").parquet(stream.inbox)
+    query = requests.start_answering(stream, LENIENT)
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.numRowsTotal == 1 and state.customMetrics["numDroppedDuplicateRows"] <= 1
+    assert requests.answers(spark, stream.output).count() == 1
+
+
 def test_a_late_or_rejected_request_does_not_replace_the_latest_decision(spark, stream):
     start = partial(requests.start_latest_decisions, model=LENIENT)
     deliver(stream, "score_requests", [delivery("r4", GOOD), delivery("r5", GOOD)], start)
