@@ -3,11 +3,11 @@
 import json
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import product
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.ml import Estimator
@@ -16,10 +16,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
 from riskspark.functions.numbers import quoted
-from riskspark.operators.frames import checkpointed, laid_out
+from riskspark.operators.frames import checkpointed, laid_out, task_count
 from riskspark.operators.logistic import Problem, fit_logistic, predict_held_out
 from riskspark.operators.metrics import roc_auc
-from riskspark.operators.sampling import stratified_folds
+from riskspark.operators.sampling import stratified_folds, stratified_sample
 from riskspark.operators.stages import FittedStage, Learner
 from riskspark.operators.trees import GBTClassifier, RandomForestClassifier, TreeModel
 from riskspark.session import concurrently
@@ -31,23 +31,52 @@ DEEPEST_TREE = 30
 Setting = dict[str, Any]
 
 
+@dataclass(frozen=True)
+class FitLimits:
+    """What a single fit works on. Held-out scores and predictions always cover every row.
+
+    A larger table is fitted on `max_rows` of its rows, drawn by hash from each class and fold in
+    proportion. That bounds the thousands of passes of boosting, and the size of a deep forest.
+
+    MLlib draws a forest's samples by partition, so their number is part of a model and is saved with
+    it. Unless `partitions` is given, it follows from the number of rows, never from the cluster.
+    """
+
+    max_rows: int = 500_000
+    partitions: int | None = None
+
+
 @dataclass(eq=False)
 class Examples:
-    """`size` rows of (key, label, fold) and the finite `features`, dealt into `folds` folds."""
+    """Rows of (key, label, fold) and the finite `features`, dealt into `folds` folds.
+
+    `fitted` are the `size` rows among them that fits learn from.
+    """
 
     rows: DataFrame
+    fitted: DataFrame
     features: list[str]
     size: int
     folds: int
+    partitions: int
 
     @cached_property
     def vectors(self) -> DataFrame:
-        """(features, label, fold). Each of a fit's many tasks carries the lineage, so it is cut."""
-        assembler = VectorAssembler(inputCols=self.features, outputCol="features")
-        rows = assembler.transform(laid_out(self.rows, "key", self.size))
+        """`fitted` as vectors. Each of a fit's many tasks carries the lineage, so it is cut."""
+        rows = checkpointed(self.assembled(laid_out(self.fitted, "key", self.partitions)))
         # Declaring the two classes spares every fit a scan to find them.
-        binary = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        return checkpointed(rows.select("features", "label", "fold")).withMetadata("label", binary)
+        return rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}}).persist()
+
+    def assembled(self, rows: DataFrame) -> DataFrame:
+        assembler = VectorAssembler(inputCols=self.features, outputCol="features")
+        return assembler.transform(rows).select("features", "label", "fold")
+
+    def __enter__(self) -> "Examples":
+        return self
+
+    def __exit__(self, *_) -> None:
+        if "vectors" in vars(self):
+            self.vectors.unpersist()
 
 
 def as_examples(
@@ -57,6 +86,7 @@ def as_examples(
     key: str = "customer_id",
     folds: int = 1,
     seed: int = SEED,
+    limits: FitLimits = FitLimits(),
 ) -> Examples:
     """Check a training table with a unique `key`, and deal it into stratified folds."""
     rows = table.selectExpr(
@@ -67,10 +97,23 @@ def as_examples(
     if min(n_good, n_bad) < folds or n_good + n_bad < size:
         raise ValueError(f"{label!r} must be 0 or 1, with both classes at least {folds} time(s)")
     if folds == 1:
-        dealt = rows.selectExpr("*", "0 AS fold")
+        dealt = fitted = rows.selectExpr("*", "0 AS fold")
     else:
-        dealt = stratified_folds(rows, "key", "label", folds, seed)
-    return Examples(dealt, list(features), size, folds)
+        dealt = fitted = stratified_folds(rows, "key", "label", folds, seed)
+    if size > limits.max_rows:
+        strata = dealt.selectExpr("*", "2 * fold + int(label) AS _stratum")
+        drawn = stratified_sample(strata, "key", "_stratum", limits.max_rows, seed)
+        fitted = checkpointed(drawn.drop("_stratum"))
+        size = fitted.count()
+    partitions = limits.partitions or task_count(size)
+    return Examples(dealt, fitted, list(features), size, folds, partitions)
+
+
+class Trial(NamedTuple):
+    """Some fits of a cross-validation. `run` gives their ROC AUC by (setting number, fold)."""
+
+    passes: int
+    run: Callable[[], dict[tuple[int, int], float]]
 
 
 class Family(ABC):
@@ -94,18 +137,8 @@ class Family(ABC):
         return ClassifierModel(self.name, setting, examples.features, predictor)
 
     @abstractmethod
-    def cross_validate(
-        self,
-        examples: Examples,
-        settings: Sequence[Setting],
-        seed: int = SEED,
-        skip_losers: bool = False,
-    ) -> list[list[float]]:
-        """For each setting and fold, the exact ROC AUC there of a fit on the other folds.
-
-        `skip_losers` allows a setting to stop after its first fold if perfect scores on the others
-        could not give it the highest mean.
-        """
+    def trials(self, examples: Examples, settings: Sequence[Setting], seed: int) -> list[Trial]:
+        """The work of fitting every setting without each fold, and scoring it on that fold."""
 
     @abstractmethod
     def _fit(self, examples: Examples, setting: Setting, seed: int) -> FittedStage:
@@ -117,60 +150,53 @@ class Logistic(Family):
     grid = {"C": (0.01, 0.1, 1, 10), "penalty": ("l1", "l2")}
     default = {"C": 1, "penalty": "l2"}
 
-    def cross_validate(
-        self,
-        examples: Examples,
-        settings: Sequence[Setting],
-        seed: int = SEED,
-        skip_losers: bool = False,
-    ) -> list[list[float]]:
-        rows, folds = examples.rows, examples.folds
+    def trials(self, examples: Examples, settings: Sequence[Setting], seed: int) -> list[Trial]:
+        """One, as all settings and folds share their passes."""
+        folds = examples.folds
         problems = [Problem(s["C"], s["penalty"], fold) for s in settings for fold in range(folds)]
-        models = fit_logistic(rows, examples.features, problems, examples.size)
-        scored = predict_held_out(rows, problems, models)
-        measured = sorted(roc_auc(scored, ["problem"], "probability", "label").collect())
-        return np.reshape([row.roc_auc for row in measured], (-1, folds)).tolist()
+
+        def held_out_aucs() -> dict:
+            models = fit_logistic(examples.fitted, examples.features, problems, examples.size)
+            scored = predict_held_out(examples.rows, problems, models)
+            measured = roc_auc(scored, ["problem"], "probability", "label").collect()
+            return {divmod(row.problem, folds): row.roc_auc for row in measured}
+
+        return [Trial(passes=100, run=held_out_aucs)]
 
     def _fit(self, examples: Examples, setting: Setting, seed: int) -> FittedStage:
         problem = Problem(setting["C"], setting["penalty"])
-        return fit_logistic(examples.rows, examples.features, [problem], examples.size)[0]
+        return fit_logistic(examples.fitted, examples.features, [problem], examples.size)[0]
 
 
 class _Trees(Family):
     """A family that MLlib fits.
 
     Its `CrossValidator` hides the score of each fold, and holds up all settings until the slowest
-    has finished a fold. Here each setting goes at its own pace, so the quick ones set the bar.
+    has finished a fold. Here each setting and fold is a trial of its own.
     """
 
-    def cross_validate(
-        self,
-        examples: Examples,
-        settings: Sequence[Setting],
-        seed: int = SEED,
-        skip_losers: bool = False,
-    ) -> list[list[float]]:
-        vectors, spark = examples.vectors, examples.rows.sparkSession
-        later_folds, finished_sums = range(1, examples.folds), [0.0]
-
-        def held_out_auc(setting: Setting, fold: int) -> float:
-            fitted = self._estimator(setting, seed).fit(vectors.where(f"fold <> {fold}"))
-            exact_auc = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
-            return exact_auc.evaluate(fitted.transform(vectors.where(f"fold = {fold}")))
+    def trials(self, examples: Examples, settings: Sequence[Setting], seed: int) -> list[Trial]:
+        vectors = examples.vectors
 
-        def fold_aucs(setting: Setting) -> list[float]:
-            first = held_out_auc(setting, 0)
-            if skip_losers and first + len(later_folds) < max(finished_sums):
-                return [first]
-            aucs = [first, *concurrently(spark, partial(held_out_auc, setting), later_folds)]
-            finished_sums.append(sum(aucs))
-            return aucs
+        def held_out_auc(number: int, fold: int) -> dict:
+            trees = self._estimator(settings[number], seed).fit(vectors.where(f"fold <> {fold}"))
+            held_out = examples.assembled(examples.rows.where(f"fold = {fold}"))
+            exact_auc = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
+            return {(number, fold): exact_auc.evaluate(trees.transform(held_out))}
 
-        return concurrently(spark, fold_aucs, settings)
+        return [
+            Trial(self._passes(setting), partial(held_out_auc, number, fold))
+            for number, setting in enumerate(settings)
+            for fold in range(examples.folds)
+        ]
 
     def _fit(self, examples: Examples, setting: Setting, seed: int) -> FittedStage:
         trees = self._estimator(setting, seed).fit(examples.vectors)
-        return TreeModel(examples.features, trees)
+        return TreeModel(examples.features, trees, examples.size, examples.partitions)
+
+    @abstractmethod
+    def _passes(self, setting: Setting) -> int:
+        """About how many passes over the rows a fit takes."""
 
     @abstractmethod
     def _estimator(self, setting: Setting, seed: int) -> Estimator:
@@ -186,6 +212,10 @@ class Forest(_Trees):
     }
     default = {"max_depth": 5, "min_samples_split": 10, "n_estimators": 50}
 
+    def _passes(self, setting: Setting) -> int:
+        # A pass grows a level of many trees at once, but costs more for it.
+        return (setting["max_depth"] or DEEPEST_TREE) * setting["n_estimators"] // 10
+
     def _estimator(self, setting: Setting, seed: int) -> Estimator:
         depth = setting["max_depth"] or DEEPEST_TREE
         return RandomForestClassifier(
@@ -209,6 +239,9 @@ class Boosting(_Trees):
     }
     default = {"learning_rate": 0.1, "max_depth": 3, "n_estimators": 50}
 
+    def _passes(self, setting: Setting) -> int:
+        return (setting["max_depth"] + 1) * setting["n_estimators"]
+
     def _estimator(self, setting: Setting, seed: int) -> Estimator:
         return GBTClassifier(
             maxIter=setting["n_estimators"],
@@ -222,6 +255,27 @@ class Boosting(_Trees):
 FAMILIES = LOGISTIC, FOREST, BOOSTING = Logistic(), Forest(), Boosting()
 
 
+def cross_validate(
+    examples: Examples, settings: Mapping[Family, Sequence[Setting]], seed: int = SEED
+) -> dict[Family, list[list[float]]]:
+    """For each family, setting and fold, the exact ROC AUC there of a fit on the other folds.
+
+    All fits go to one pool of threads, the longest first, so that none waits for another's result.
+    """
+    trials = [
+        (family, trial)
+        for family, own in settings.items()
+        for trial in family.trials(examples, own, seed)
+    ]
+    trials.sort(key=lambda entry: -entry[1].passes)
+    results = concurrently(examples.rows.sparkSession, lambda entry: entry[1].run(), trials)
+    aucs = {family: np.empty((len(own), examples.folds)) for family, own in settings.items()}
+    for (family, _), result in zip(trials, results):
+        for place, auc in result.items():
+            aucs[family][place] = auc
+    return {family: table.tolist() for family, table in aucs.items()}
+
+
 def as_json(setting: Setting) -> str:
     return json.dumps(setting, sort_keys=True)
 
@@ -236,10 +290,12 @@ class Classifier(Learner):
     setting: Setting | None = None
     key: str = "customer_id"
     seed: int = SEED
+    limits: FitLimits = FitLimits()
 
     def _fit(self, dataset: DataFrame) -> "ClassifierModel":
-        examples = as_examples(dataset, self.features, self.label, self.key)
-        return self.family.fit(examples, self.setting or self.family.default, self.seed)
+        arguments = (self.features, self.label, self.key)
+        with as_examples(dataset, *arguments, seed=self.seed, limits=self.limits) as examples:
+            return self.family.fit(examples, self.setting or self.family.default, self.seed)
 
 
 @dataclass(eq=False)

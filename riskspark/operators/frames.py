@@ -16,6 +16,7 @@ from riskspark.sources.files import shared_folder
 # An iterative fit pays for every task in every pass, so each task gets a worthwhile share of rows.
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 1_000_000
+_ENOUGH_TASKS = 64
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -24,21 +25,21 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def task_count(spark: SparkSession, n_rows: int) -> int:
-    """How many tasks should share each pass of an iterative fit."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(1, min(n_rows // MIN_ROWS_PER_TASK, cores), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+def task_count(n_rows: int) -> int:
+    """How many tasks share each pass of an iterative fit; the same on a cluster of any size."""
+    small_tasks = min(n_rows // MIN_ROWS_PER_TASK, _ENOUGH_TASKS)
+    return max(1, small_tasks, math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 
-def laid_out(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
-    """About `n_rows` rows with a unique key, spread evenly and reproducibly for iteration."""
-    return rows.repartition(task_count(rows.sparkSession, n_rows), key).sortWithinPartitions(key)
+def laid_out(rows: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Rows with a unique key, spread evenly and reproducibly for iteration."""
+    return rows.repartition(partitions, key).sortWithinPartitions(key)
 
 
 @contextmanager
 def cached_for_iteration(rows: DataFrame, key: str, n_rows: int) -> Iterator[DataFrame]:
     """Cache rows, `laid_out`. The lineage stays, so Spark rebuilds what a lost executor held."""
-    cached = laid_out(rows, key, n_rows).persist()
+    cached = laid_out(rows, key, task_count(n_rows)).persist()
     try:
         yield cached
     finally:

@@ -56,6 +56,17 @@ def stratified_folds(
     return table.withColumn("fold", _part_number(table, key, label, f"folds {seed}", even_cuts))
 
 
+def stratified_sample(
+    table: DataFrame, key: str, label: str, n_rows: int, seed: int = SEED
+) -> DataFrame:
+    """About `n_rows` of the rows: each class's share of them, rounded up so that none is lost."""
+
+    def shares(sizes: ClassSizes) -> dict[int, list[int]]:
+        return {value: [-(-n_rows * size // sum(sizes.values()))] for value, size in sizes.items()}
+
+    return table.where(_part_number(table, key, label, f"sample {seed}", shares) == 0)
+
+
 def split_balance(split: DataFrame, label: str) -> DataFrame:
     """(split_name, n, n_high_risk, high_risk_share) of both sides, also of an empty one."""
 
