@@ -7,32 +7,27 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskspark.jobs.application_model import train_application_model
 from riskspark.jobs.encode import encode_table
 from riskspark.jobs.ingest import ingest_exports
-from riskspark.jobs.prepare import prepare_from_exports
-from riskspark.jobs.profile import profile_exports
+from riskspark.jobs.prepare import CLUSTERS, prepare_from_exports
+from riskspark.jobs.profile import profile_any_csv, profile_exports
 from riskspark.jobs.score import score_customers, score_requests
-from riskspark.jobs.train import train_credit_model
-from riskspark.operators import profiling
-from riskspark.operators.classifiers import FAMILIES
-from riskspark.operators.features import DEFAULT_SNAPSHOT
+from riskspark.jobs.train import Training, train_credit_model
+from riskspark.operators.classifiers import FAMILIES, SEED, FitLimits
+from riskspark.operators.features import DEFAULT_SNAPSHOT, FEATURES
 from riskspark.operators.models import ModelNotFound, load_model
 from riskspark.plans.catalogue import named_queries
 from riskspark.session import build_session
-from riskspark.sources.csv_exports import scan_csv
 from riskspark.sources.outputs import write_table
 from riskspark.sources.requests import FORMATS
 from riskspark.streaming.requests import start_answering
 from riskspark.streaming.sinks import Stream
 
 
-def _describe(spark: SparkSession, exports: str) -> DataFrame:
-    """Summarise all columns of any headed CSV data, with inferred types."""
-    table = scan_csv(spark, exports)
-    summary = profiling.shape(table).drop("n_columns")
-    for more in (profiling.missing_values(table), profiling.describe(table)):
-        summary = summary.join(more, "column_name", "left")
-    return summary.fillna(0, ["n_missing"]).orderBy("ordinal")
+def _describe(spark: SparkSession, exports: str, output: str, multi_line: bool) -> DataFrame:
+    """Profile all columns of any headed CSV data, with inferred types."""
+    return profile_any_csv(spark, exports, output, multi_line).orderBy("ordinal")
 
 
 def _ingest(spark: SparkSession, exports: str, output: str) -> DataFrame:
@@ -45,17 +40,49 @@ def _profile(spark: SparkSession, exports: str, output: str) -> DataFrame:
     return profile_exports(spark, exports, output)
 
 
-def _prepare(spark: SparkSession, exports: str, output: str, snapshot: datetime) -> DataFrame:
+def _prepare(
+    spark: SparkSession, exports: str, output: str, snapshot: datetime, clusters: int, seed: int
+) -> DataFrame:
     """Turn CSV exports into customer features with a proxy risk label."""
-    return prepare_from_exports(spark, exports, output, snapshot=snapshot).rows
+    return prepare_from_exports(spark, exports, output, None, snapshot, clusters, seed).rows
 
 
 def _train(
-    spark: SparkSession, exports: str, output: str, snapshot: datetime, families: list[str]
+    spark: SparkSession,
+    exports: str,
+    output: str,
+    snapshot: datetime,
+    clusters: int,
+    families: list[str],
+    seed: int,
+    max_fit_rows: int,
+) -> DataFrame:
+    """Tune and compare models on CSV exports; the best is the next version in OUTPUT/model."""
+    training = _training(families, seed, max_fit_rows)
+    return train_credit_model(spark, exports, output, None, snapshot, clusters, training)
+
+
+def _train_on_outcomes(
+    spark: SparkSession,
+    table: str,
+    applicants: str,
+    label: str,
+    output: str,
+    features: list[str],
+    snapshot: datetime,
+    families: list[str],
+    seed: int,
+    max_fit_rows: int,
 ) -> DataFrame:
-    """Tune and compare models on CSV exports, and save the best as OUTPUT/model."""
+    """Tune and compare models on a transaction table and real outcomes, with chosen features."""
+    inputs = spark.read.parquet(table), spark.read.parquet(applicants)
+    training = _training(families, seed, max_fit_rows)
+    return train_application_model(*inputs, label, features, output, snapshot, training)
+
+
+def _training(families: list[str], seed: int, max_fit_rows: int) -> Training:
     chosen = [family for family in FAMILIES if family.name in families]
-    return train_credit_model(spark, exports, output, snapshot=snapshot, families=chosen)
+    return Training(chosen, seed, FitLimits(max_fit_rows))
 
 
 def _encode(spark: SparkSession, table: str, label: str, output: str, keep: list[str]) -> DataFrame:
@@ -64,23 +91,36 @@ def _encode(spark: SparkSession, table: str, label: str, output: str, keep: list
 
 
 def _score(
-    spark: SparkSession, requests: str, model: str, output: str, file_format: str
+    spark: SparkSession,
+    requests: str,
+    model: str,
+    output: str,
+    file_format: str,
+    version: int | None,
 ) -> DataFrame:
     """Decide stored requests."""
-    return score_requests(spark, requests, model, output, file_format)
+    return score_requests(spark, requests, model, output, file_format, version)
 
 
-def _score_customers(spark: SparkSession, table: str, model: str, output: str) -> DataFrame:
+def _score_customers(
+    spark: SparkSession, table: str, model: str, output: str, version: int | None
+) -> DataFrame:
     """Decide every customer of a transaction table."""
-    return score_customers(spark.read.parquet(table), model, output)
+    return score_customers(spark.read.parquet(table), model, output, version)
 
 
 def _score_stream(
-    spark: SparkSession, requests: str, model: str, output: str, file_format: str, catch_up: bool
+    spark: SparkSession,
+    requests: str,
+    model: str,
+    output: str,
+    file_format: str,
+    version: int | None,
+    catch_up: bool,
 ) -> None:
     """Decide requests as their files arrive in a folder."""
     stream = Stream(spark, requests, output, catch_up)
-    start_answering(stream, load_model(spark, model), file_format).awaitTermination()
+    start_answering(stream, load_model(spark, model, version), file_format).awaitTermination()
 
 
 def _query(spark: SparkSession, name: str, data_dir: str, save_in: str | None) -> DataFrame:
@@ -95,6 +135,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "profile": _profile,
     "prepare": _prepare,
     "train": _train,
+    "train-on-outcomes": _train_on_outcomes,
     "encode": _encode,
     "score": _score,
     "score-customers": _score_customers,
@@ -109,8 +150,9 @@ ARGUMENTS = {
     "exports": {"help": "a CSV file or a folder of them"},
     "requests": {"help": "a file or folder of scoring requests"},
     "table": {"help": "a Parquet table"},
+    "applicants": {"help": "a Parquet table with a row per customer_id"},
     "label": {"help": "the column that is 1 for bad and 0 for good"},
-    "model": {"help": "a trained model, or a Parquet table of scorecards"},
+    "model": {"help": "a trained model or a store of them, or a Parquet table of scorecards"},
     "output": {"help": "the folder to write results into"},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of %(choices)s"},
     "data_dir": {"help": "the folder that holds the input tables"},
@@ -122,6 +164,12 @@ OPTIONS = {
         "help": "the time that recency is measured to (default: %(default)s)",
     },
     "families": {"nargs": "+", "choices": _FAMILY_NAMES, "default": _FAMILY_NAMES},
+    "features": {"nargs": "+", "default": FEATURES, "help": "customer features or applicant columns"},
+    "clusters": {"type": int, "default": CLUSTERS, "help": "the number behind the proxy label"},
+    "seed": {"type": int, "default": SEED},
+    "max_fit_rows": {"type": int, "default": FitLimits.max_rows, "help": "rows that one fit sees"},
+    "version": {"type": int, "help": "the model version (default: the highest)"},
+    "multi_line": {"action": "store_true", "help": "allow line breaks in quoted fields"},
     "keep": {"nargs": "+", "default": [], "help": "text columns to leave as they are, such as ids"},
     "file_format": {"choices": FORMATS, "default": "parquet"},
     "catch_up": {"action": "store_true", "help": "stop once the waiting files are done"},

@@ -13,17 +13,24 @@ from riskspark.jobs.ingest import ingest_exports
 from riskspark.operators.cleaning import MedianImputer, MedianImputerModel
 from riskspark.operators.features import DEFAULT_SNAPSHOT, FEATURES, customer_features, rfm_features
 from riskspark.operators.frames import checkpointed
+from riskspark.operators.kmeans import SEED
 from riskspark.operators.models import FeatureState
 from riskspark.operators.segments import LABEL, RiskSegmenter
 from riskspark.sources.outputs import save_model, write_table
 
+CLUSTERS = 3
+
 
 class Cleaned(NamedTuple):
-    """Rows with finite FEATURES, the state that made them so, and the rows as they were before."""
+    """Rows with finite FEATURES, the state that made them so, and the rows as they were before.
+
+    `clusters` is the number of clusters behind a proxy label.
+    """
 
     rows: DataFrame
     state: FeatureState
     raw: DataFrame
+    clusters: int | None = None
 
     def fill_report(self) -> DataFrame:
         """(feature, n_finite, n_filled, fill_value)."""
@@ -42,31 +49,44 @@ def clean_features(
 
 
 def segment_customers(
-    transactions: DataFrame, output: str, snapshot: date = DEFAULT_SNAPSHOT, clusters: int = 3
+    transactions: DataFrame,
+    output: str,
+    snapshot: date = DEFAULT_SNAPSHOT,
+    clusters: int = CLUSTERS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Cluster customers by behaviour, save the `segments`, and return everyone's place in them."""
-    return _segment(checkpointed(rfm_features(transactions, snapshot)), output, clusters)
+    return _segment(checkpointed(rfm_features(transactions, snapshot)), output, clusters, seed)
 
 
 def label_customers(
-    transactions: DataFrame, output: str, snapshot: date = DEFAULT_SNAPSHOT, clusters: int = 3
+    transactions: DataFrame,
+    output: str,
+    snapshot: date = DEFAULT_SNAPSHOT,
+    clusters: int = CLUSTERS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Write the proxy `labels`: (customer_id, cluster, is_high_risk), one cluster being flagged."""
-    placed = segment_customers(transactions, output, snapshot, clusters)
+    placed = segment_customers(transactions, output, snapshot, clusters, seed)
     return write_table(placed.select("customer_id", "cluster", LABEL), output, "labels")
 
 
 def prepare_with_proxy_label(
-    transactions: DataFrame, output: str, snapshot: date = DEFAULT_SNAPSHOT, clusters: int = 3
+    transactions: DataFrame,
+    output: str,
+    snapshot: date = DEFAULT_SNAPSHOT,
+    clusters: int = CLUSTERS,
+    seed: int = SEED,
 ) -> Cleaned:
     """Write `training_data` labelled by clustering, and save `feature_state` and `segments`.
 
     The label is a function of three of the features. A model trained on it learns to recognise the
     least engaged cluster, which says something about default only as far as that cluster does.
     """
-    placed = _segment(checkpointed(customer_features(transactions, snapshot)), output, clusters)
+    customers = checkpointed(customer_features(transactions, snapshot))
+    placed = _segment(customers, output, clusters, seed)
     labelled = placed.select("customer_id", *FEATURES, "cluster", LABEL)
-    return _clean(labelled, snapshot, output, "training_data")
+    return _clean(labelled, snapshot, output, "training_data")._replace(clusters=clusters)
 
 
 def prepare_with_outcomes(
@@ -84,14 +104,16 @@ def prepare_from_exports(
     output: str,
     header: str | None = None,
     snapshot: date = DEFAULT_SNAPSHOT,
+    clusters: int = CLUSTERS,
+    seed: int = SEED,
 ) -> Cleaned:
     """Load CSV exports, setting unreadable lines aside, and prepare them with the proxy label."""
     transactions = ingest_exports(spark, exports, output, header)
-    return prepare_with_proxy_label(transactions, output, snapshot)
+    return prepare_with_proxy_label(transactions, output, snapshot, clusters, seed)
 
 
-def _segment(customers: DataFrame, output: str, clusters: int) -> DataFrame:
-    segments = RiskSegmenter(clusters).fit(customers)
+def _segment(customers: DataFrame, output: str, clusters: int, seed: int) -> DataFrame:
+    segments = RiskSegmenter(clusters, seed=seed).fit(customers)
     save_model(segments, output, "segments")
     return segments.transform(customers)
 

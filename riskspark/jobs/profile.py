@@ -1,13 +1,15 @@
-"""The exploration job: every summary and chart of a set of CSV exports, as tables."""
+"""Exploration jobs: every summary and chart of a shop's exports, and a look at any CSV data."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskspark.jobs.ingest import ingest_exports
 from riskspark.operators import histograms, profiling
 from riskspark.operators.correlation import pairwise_correlations
 from riskspark.operators.frames import small_table
 from riskspark.session import concurrently
-from riskspark.sources.outputs import write_table
+from riskspark.sources import any_csv
+from riskspark.sources.outputs import QUARANTINE, write_table
 
 REPORT_TABLES = {
     "numeric_summary": profiling.describe,
@@ -63,3 +65,31 @@ def profile_exports(
     schema = ", ".join(f"{figure} {kind}" for figure, (kind, _, _) in HEADLINES.items())
     headlines = small_table(spark, [[found[figure] for figure in HEADLINES]], schema)
     return write_table(headlines, report, "headlines")
+
+
+def profile_any_csv(
+    spark: SparkSession, source: str, report: str, multi_line: bool = False
+) -> DataFrame:
+    """Write and return the `profile` of headed CSV data: a row per column, typed by all its values.
+
+    The text is parsed once, into the table `records`. Those with another number of fields than the
+    header go to the `quarantine` and are not profiled.
+    """
+    raw = F.col(any_csv.RAW_RECORD)
+    records = write_table(any_csv.read_records(spark, source, multi_line), report, "records")
+    write_table(records.where(raw.isNotNull()).select(raw.alias("record")), report, QUARANTINE)
+    texts = records.where(raw.isNull()).drop(raw)
+
+    columns = any_csv.examine_columns(texts)
+    numbers = profiling.describe(any_csv.with_inferred_types(texts, columns)).drop("n")
+    facts = small_table(
+        spark,
+        [(ordinal, *column) for ordinal, column in enumerate(columns, start=1)],
+        "ordinal int, column_name string, inferred_type string, n_rows bigint, n_missing bigint, "
+        "n_chars bigint, busiest_hour int, fits_long boolean",
+    )
+    profile = facts.join(numbers, "column_name", "left").select(
+        *["column_name", "ordinal", "inferred_type", "n_rows", "n_missing"],
+        *[*numbers.columns[1:], "n_chars", "busiest_hour"],
+    )
+    return write_table(profile, report, "profile")

@@ -1,37 +1,56 @@
 """Batch scoring, and the checks on what goes into it and comes out of it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskspark.operators import decisions
 from riskspark.operators.decisions import DECISION
 from riskspark.operators.frames import use_all_cores
 from riskspark.operators.models import load_model
 from riskspark.sources import outputs
-from riskspark.sources.requests import first_deliveries, parse_requests, read_requests
+from riskspark.sources.requests import (
+    first_deliveries,
+    parse_requests,
+    read_requests,
+    reading_requests,
+)
 
 DECISIONS = "decisions"
 
 
 def score_requests(
-    spark: SparkSession, requests: str, model: str, output: str, file_format: str = "parquet"
+    spark: SparkSession,
+    requests: str,
+    model: str,
+    output: str,
+    file_format: str = "parquet",
+    version: int | None = None,
 ) -> DataFrame:
     """Decide every distinct request at `requests` with the model at `model`; return the decisions.
 
     Writes `answers/kind=decisions`, and rejected requests with their reason and raw payload to
     `answers/kind=quarantine`. A rerun replaces both. Without a model nothing is read or written.
+    The model's highest version decides unless another is given, and is stored with each decision.
     """
-    risk_model = load_model(spark, model)
+    risk_model = load_model(spark, model, version)
     deliveries = use_all_cores(read_requests(spark.read, requests, file_format))
     answers = first_deliveries(decisions.answer_requests(deliveries, risk_model))
-    stored = outputs.write_with_quarantine(answers, output, "answers", DECISIONS)
+    with reading_requests(spark):
+        stored = outputs.write_with_quarantine(answers, output, "answers", DECISIONS)
     return outputs.of_kind(stored, DECISIONS).select("request_id", "customer_id", *DECISION)
 
 
-def score_customers(transactions: DataFrame, model: str, output: str) -> DataFrame:
-    """Decide every customer of a transaction table, replacing the table `decisions`."""
-    risk_model = load_model(transactions.sparkSession, model)
+def score_customers(
+    transactions: DataFrame, model: str, output: str, version: int | None = None
+) -> DataFrame:
+    """Decide every customer of a transaction table, by the model's highest version or a given one.
+
+    Replaces the table `decisions`, which holds the returned rows and their `model_version`.
+    """
+    risk_model = load_model(transactions.sparkSession, model, version)
     decided = decisions.decide_customers(transactions, risk_model)
-    return outputs.write_table(decided, output, DECISIONS)
+    signed = decided.withColumn("model_version", F.lit(risk_model.version).cast("bigint"))
+    return outputs.write_table(signed, output, DECISIONS).select(decided.columns)
 
 
 def validate_requests(
@@ -44,7 +63,8 @@ def validate_requests(
     verdict = ["reason", "n_bad", *(["only_strict"] if positive_amounts else [])]
     parsed = parse_requests(deliveries, positive_amounts=positive_amounts)
     checked = first_deliveries(parsed.select(*deliveries.columns, *verdict))
-    stored = outputs.write_with_quarantine(checked, output, "requests", "accepted")
+    with reading_requests(deliveries.sparkSession):
+        stored = outputs.write_with_quarantine(checked, output, "requests", "accepted")
     return stored.selectExpr("request_id", "reason IS NULL AS accepted", *verdict)
 
 

@@ -6,8 +6,9 @@ never depends on the rows scored with it. Scoring jobs take either kind of model
 
 import math
 from abc import abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from riskspark.operators.cleaning import MedianImputerModel
 from riskspark.operators.features import FEATURES, with_features
 from riskspark.operators.stages import FittedStage
 from riskspark.sources import files
+from riskspark.sources.outputs import staging_path
 from riskspark.sources.tables import SCHEMAS
 
 
@@ -70,12 +72,17 @@ class Scorecard(RiskModel):
 
 @dataclass(eq=False)
 class TrainedModel(RiskModel):
-    """A fitted classifier with the snapshot, medians and ordered features of its training."""
+    """A fitted classifier with the snapshot, medians and ordered features of its training.
+
+    `seed` governed that training, and `clusters` is the number behind its proxy label, if any.
+    """
 
     snapshot: str
     medians: dict[str, float]
     classifier: ClassifierModel
     version: int | None = None
+    seed: int | None = None
+    clusters: int | None = None
 
     def score_features(self, features: DataFrame) -> DataFrame:
         # The raw features are set aside while their filled copies feed the classifier.
@@ -84,11 +91,43 @@ class TrainedModel(RiskModel):
         return scored.drop(*self.medians).select("*", "_raw.*").drop("_raw")
 
 
-def load_model(spark: SparkSession, path: str) -> RiskModel:
-    """The trained model saved at `path`, or the highest version in the scorecard table there."""
+def load_model(spark: SparkSession, path: str, version: int | None = None) -> RiskModel:
+    """The highest version at `path`, or the given one.
+
+    `path` is a store of numbered trained models, a single saved one, or a table of scorecards.
+    """
+    if published := published_versions(spark, path):
+        return load_model(spark, _version_path(path, published[-1] if version is None else version))
     if files.exists(spark, files.join(path, "metadata")):
-        return TrainedModel.read().session(spark).load(path)
-    return load_scorecards(spark, path, newest=1)[0]
+        found = [TrainedModel.read().session(spark).load(path)]
+    else:
+        found = load_scorecards(spark, path, newest=1 if version is None else None)
+    for model in found:
+        if version in (None, model.version):
+            return model
+    raise ModelNotFound(f"there is no version {version} at {path}")
+
+
+def published_versions(spark: SparkSession, store: str) -> list[int]:
+    """The numbers of the trained models in a store, in rising order."""
+    names = (name.partition("=") for name in files.children(spark, store))
+    return sorted(int(number) for kind, _, number in names if kind == "version")
+
+
+@contextmanager
+def publishing(spark: SparkSession, model: TrainedModel, store: str) -> Iterator[int]:
+    """Save a model under the store's next number, which the block gets.
+
+    Readers see the version only once the block has succeeded, and earlier versions never change.
+    """
+    version, staged = max(published_versions(spark, store), default=0) + 1, staging_path(store)
+    replace(model, version=version).write().session(spark).save(staged)
+    yield version
+    files.move(spark, staged, _version_path(store, version))
+
+
+def _version_path(store: str, version: int) -> str:
+    return files.join(store, f"version={version}")
 
 
 def load_scorecards(spark: SparkSession, path: str, newest: int | None = None) -> list[Scorecard]:

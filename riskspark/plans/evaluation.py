@@ -6,18 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.functions.lending import is_probability
+from riskspark.jobs import review
 from riskspark.operators import backtests, metrics
 from riskspark.operators.decisions import decide_customers
 from riskspark.operators.drift import stability_index
-from riskspark.operators.features import FEATURES, customer_features, customer_totals, with_features
+from riskspark.operators.features import FEATURES, customer_features, with_features
 from riskspark.operators.frames import checkpointed
 from riskspark.operators.lookups import with_outcome
-from riskspark.plans.inputs import accepted_request_totals, live_model, model_versions
+from riskspark.plans.inputs import (
+    accepted_request_totals,
+    live_model,
+    model_versions,
+    observed_training_data,
+)
 from riskspark.sources import files
-from riskspark.sources.outputs import record_run
+from riskspark.sources.files import run_folder
 from riskspark.sources.tables import read_outcomes, read_table
 
 QUARTERLY_SNAPSHOTS = (date(2023, 4, 1), date(2023, 7, 1), date(2023, 10, 1), date(2024, 1, 1))
+# Names a lasting folder for the leaderboard's history; without it, the shared folder serves.
+HISTORY_SETTING = "spark.riskspark.history.dir"
 
 _BY_SCORER = {"by": ["scorer"], "probability": "reported_probability", "label": "defaulted"}
 
@@ -45,10 +53,22 @@ def score_cutoff_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model against the observed outcomes; the run joins a shared history."""
-    totals = customer_totals(read_table(spark, data_dir, "txns"))
-    outcomes, models = read_outcomes(spark, data_dir), model_versions(spark, data_dir)
-    history = files.join(files.shared_folder(spark), "riskspark", "leaderboard")
-    return record_run(backtests.leaderboard(totals, outcomes, models), history)
+    transactions, outcomes = read_table(spark, data_dir, "txns"), read_outcomes(spark, data_dir)
+    folder = spark.conf.get(HISTORY_SETTING, None) or files.shared_folder(spark)
+    history = files.join(folder, "riskspark", "leaderboard")
+    return review.rank_models(transactions, outcomes, model_versions(spark, data_dir), history)
+
+
+def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a model that is built from what each quarter knew does in the quarter after it."""
+    transactions = read_table(spark, data_dir, "txns")
+    return review.walk_forward(transactions, QUARTERLY_SNAPSHOTS, run_folder(spark, "validation"))
+
+
+def forest_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature adds to each labelled customer's probability under a random forest."""
+    data = observed_training_data(spark, data_dir)
+    return review.explain_forest(data, run_folder(spark, "explanations"))
 
 
 def grade_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,16 @@
 """Queries that describe the transactions, exactly or by sketches."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskspark.jobs.profile import profile_exports
+from riskspark.jobs import profile
 from riskspark.operators import histograms, profiling, sketches
 from riskspark.operators.correlation import pairwise_correlations
 from riskspark.plans.inputs import export_folder
+from riskspark.session import concurrently
+from riskspark.sources.any_csv import export_csv
 from riskspark.sources.csv_exports import STANDARD_HEADER
 from riskspark.sources.files import run_folder
 from riskspark.sources.tables import read_as_stored, read_table
@@ -14,7 +19,20 @@ from riskspark.sources.tables import read_as_stored, read_table
 def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every summary and chart table of the CSV exports and return the headline figures."""
     exports = export_folder(spark, data_dir)
-    return profile_exports(spark, exports, run_folder(spark, "profile"), STANDARD_HEADER)
+    return profile.profile_exports(spark, exports, run_folder(spark, "profile"), STANDARD_HEADER)
+
+
+def profile_any_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export three tables as CSV, and profile every column from the files alone."""
+
+    def profile_of(name: str) -> DataFrame:
+        table = read_as_stored(spark, data_dir, name)
+        exported = export_csv(table, run_folder(spark, "export"), zone="+03:00")
+        found = profile.profile_any_csv(spark, exported, run_folder(spark, "profile"), True)
+        return found.select(F.lit(name).alias("table_name"), "*")
+
+    names = ["txns", "applicants", "score_requests"]
+    return reduce(DataFrame.union, concurrently(spark, profile_of, names))
 
 
 def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:

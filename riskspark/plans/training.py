@@ -1,19 +1,24 @@
 """Queries that build training tables, split them and fit models on them."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskspark.jobs import prepare, score, train
+from riskspark.jobs import application_model, prepare, score, train
 from riskspark.operators import profiling, sampling, tuning
 from riskspark.operators.classifiers import BOOSTING, FOREST, LOGISTIC
 from riskspark.operators.correlation import complete_correlations
+from riskspark.operators.decisions import DECISION, with_decision
 from riskspark.operators.features import FEATURES
 from riskspark.operators.frames import checkpointed
+from riskspark.operators.models import load_model
 from riskspark.operators.segments import AXES, LABEL
-from riskspark.plans.inputs import export_folder, observed_training_data
+from riskspark.plans.inputs import APPLICATION_CATEGORIES, export_folder, observed_training_data
 from riskspark.plans.segments import cluster_inputs
 from riskspark.sources.csv_exports import STANDARD_HEADER
-from riskspark.sources.files import run_folder
-from riskspark.sources.outputs import replace_partitions
+from riskspark.sources.files import join, run_folder
+from riskspark.sources.outputs import replace_partitions, write_table
 from riskspark.sources.tables import read_outcomes, read_table, table_path
 
 
@@ -29,6 +34,37 @@ def train_credit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.train_credit_model(spark, exports, output, STANDARD_HEADER)
 
 
+def retrain_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train two versions into one store, with other clusters, seed and family; decide by each."""
+    exports, store = export_folder(spark, data_dir), run_folder(spark, "model-store")
+    runs = {1: (3, train.Training([LOGISTIC], seed=42)), 2: (2, train.Training([FOREST], seed=7))}
+    for version, (clusters, training) in runs.items():
+        output, choices = join(store, f"run-{version}"), {"clusters": clusters, "training": training}
+        train.train_credit_model(spark, exports, output, STANDARD_HEADER, store=store, **choices)
+
+    def decisions_of(version: int) -> DataFrame:
+        model = load_model(spark, join(store, train.MODEL), version)
+        customers = spark.read.parquet(join(store, f"run-{version}", "training_data"))
+        decided = with_decision(model.score_features(train.split_customers(customers, model.seed)))
+        signature = F.lit(model.version).cast("bigint").alias("model_version")
+        return decided.select(signature, "customer_id", "cluster", LABEL, "split_name", *DECISION)
+
+    return write_table(reduce(DataFrame.union, map(decisions_of, runs)), store, "decisions")
+
+
+def train_application_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune on real outcomes with behaviour and the application form, and score by the winner."""
+    transactions, applicants = (read_table(spark, data_dir, n) for n in ("txns", "applicants"))
+    features = [*FEATURES, "age", "monthly_income", "debt_ratio", *APPLICATION_CATEGORIES]
+    scored = application_model.train_application_model(
+        transactions, applicants, "defaulted", features, run_folder(spark, "application-model")
+    )
+    return scored.selectExpr(
+        *["customer_id", "defaulted", "split_name", "employer AS employer_woe"],
+        *["model_type", "params", "roc_auc", "risk_probability"],
+    )
+
+
 def train_and_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a model on the CSV exports, then decide requests from the saved folder alone."""
     exports, output = export_folder(spark, data_dir), run_folder(spark, "hand-over")

@@ -47,10 +47,10 @@ def test_a_trained_model_serves_batches_streams_and_customer_tables(spark, run,
     assert customers.where("approval_recommendation = 'Decline'").count() == 15
 
 
-def test_any_csv_is_described(run, export):
-    columns = keyed(run("describe", export), "column_name")
-    assert (columns["Amount"].kind, columns["Amount"].max_value) == ("integer", 214)
-    assert (columns["Batch"].kind, columns["Batch"].n_missing) == ("text", 0)
+def test_any_csv_is_described(run, export, tmp_path):
+    columns = keyed(run("describe", export, tmp_path / "report"), "column_name")
+    assert (columns["Amount"].inferred_type, columns["Amount"].max_value) == ("integer", 214)
+    assert (columns["Batch"].inferred_type, columns["Batch"].n_missing) == ("text", 0)
 
 
 def test_a_named_query_is_saved(spark, run, tiny, tmp_path):

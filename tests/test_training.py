@@ -1,13 +1,12 @@
 import json
-from functools import partial
 
 import numpy as np
 import pytest
 from pytest import approx
 
 from riskspark.jobs import score, train
-from riskspark.operators import classifiers
-from riskspark.operators.classifiers import FAMILIES, FOREST, LOGISTIC, Boosting, Forest
+from riskspark.operators import classifiers, tuning
+from riskspark.operators.classifiers import FAMILIES, FOREST, LOGISTIC, Boosting, FitLimits, Forest
 from riskspark.operators.features import FEATURES, with_features
 from riskspark.operators.frames import small_table
 from riskspark.operators.logistic import Problem, fit_logistic
@@ -15,7 +14,6 @@ from riskspark.operators.models import FeatureState, load_model
 from riskspark.operators.segments import RiskSegments
 from riskspark.plans import customers_sql, encodings, encodings_sql, inputs, segments_sql, training
 from riskspark.plans.exports_sql import CSV_INGEST
-from riskspark.session import concurrently
 from riskspark.sources.tables import table_path
 from tests.support import assert_same_rows, pairwise_auc, run_sql
 
@@ -28,6 +26,9 @@ class ShortBoosting(Boosting):
     grid = {"learning_rate": (0.1,), "max_depth": (2,), "n_estimators": (2, 3)}
 
 
+QUICK = train.Training([LOGISTIC, ShallowForest(), ShortBoosting()])
+
+
 def sigmoid(z):
     return np.exp(-np.logaddexp(0, -z))
 
@@ -68,11 +69,11 @@ def awkward():
     return x, y
 
 
-def examples_of(spark, x, y, folds=1):
+def examples_of(spark, x, y, **options):
     names = [f"x{i}" for i in range(x.shape[1])]
     rows = [(i, label, *row) for i, (label, row) in enumerate(zip(y.tolist(), x.tolist()))]
     schema = "id int, y int, " + ", ".join(f"{name} double" for name in names)
-    return classifiers.as_examples(small_table(spark, rows, schema), names, "y", "id", folds)
+    return classifiers.as_examples(small_table(spark, rows, schema), names, "y", "id", **options)
 
 
 @pytest.mark.parametrize("fetched_tasks", [0, 32])
@@ -92,21 +93,52 @@ def test_each_fold_is_scored_by_a_fit_on_the_others(spark, awkward):
     examples = examples_of(spark, x, y, folds=3)
     folds = np.array([row.fold for row in sorted(examples.rows.collect())])
     settings = [{"C": c, "penalty": "l2"} for c in (0.01, 10)]
-    for setting, aucs in zip(settings, LOGISTIC.cross_validate(examples, settings)):
+    drawn = {LOGISTIC: settings}
+    for setting, aucs in zip(settings, classifiers.cross_validate(examples, drawn)[LOGISTIC]):
         for fold, auc in enumerate(aucs):
             out = folds == fold
             weights = ridge_logistic(x[~out], y[~out], setting["C"])[1:]
             assert auc == approx(pairwise_auc(x[out] @ weights, y[out]), abs=1e-4)
 
 
-def test_only_settings_that_cannot_win_are_cut_short(spark, monkeypatch):
+def test_every_candidate_of_every_family_is_scored_on_every_fold(spark):
+    class FiveForests(Forest):
+        grid = {"max_depth": (1, 2, 3, 4, 5), "min_samples_split": (2,), "n_estimators": (3,)}
+
+    class FiveBoosters(Boosting):
+        grid = {"learning_rate": (0.1,), "max_depth": (1, 2, 3, 4, 5), "n_estimators": (1,)}
+
     x = np.random.default_rng(7).normal(size=(600, 2))
-    examples = examples_of(spark, x, (x.sum(axis=1) > 0).astype(int), folds=3)
-    deep, stump = ({**FOREST.default, "max_depth": d, "n_estimators": d} for d in (8, 1))
-    monkeypatch.setattr(classifiers, "concurrently", partial(concurrently, threads=1))
-    in_full = FOREST.cross_validate(examples, [deep, stump])
-    cut_short = FOREST.cross_validate(examples, [deep, stump, deep], skip_losers=True)
-    assert cut_short == [in_full[0], in_full[1][:1], in_full[0]]
+    rows = examples_of(spark, x, (x.sum(axis=1) > 0).astype(int)).rows
+    families = [LOGISTIC, FiveForests(), FiveBoosters()]
+    searches = tuning.random_search(rows, families, ["x0", "x1"], "label", key="key")
+    aucs = np.array([[candidate.fold_aucs for candidate in s.candidates] for s in searches])
+    assert aucs.shape == (3, 5, 3) and 0.6 < aucs.min() < aucs.max() <= 1
+    for search, own in zip(searches, aucs):
+        assert search.model.setting == search.candidates[own.mean(axis=1).argmax()].setting
+
+
+def test_a_forest_is_the_same_whatever_the_cores_and_layout(spark, monkeypatch):
+    table = spark.range(60_000).selectExpr("id", "sin(id) AS x", "int(sin(id) > cos(3 * id)) AS y")
+    setting = {**FOREST.default, "max_depth": 2, "n_estimators": 3}
+    forests = []
+    for cores in (1, 16):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        learner = classifiers.Classifier(FOREST, ["x"], "y", setting, key="id")
+        model = learner.fit(table.repartition(cores))
+        forests.append((model.predictor.partitions, model.transform(table.limit(99)).collect()))
+    assert forests[0] == forests[1] and forests[0][0] == 2
+
+
+def test_a_bounded_fit_keeps_the_class_shares_and_is_scored_on_all_rows(spark, awkward):
+    x, y = awkward[0][:, [0, 5]], awkward[1]
+    examples = examples_of(spark, x, y, folds=3, limits=FitLimits(max_rows=300))
+    drawn = np.isin(np.arange(900), [row.key for row in examples.fitted.collect()])
+    assert 300 <= drawn.sum() == examples.size <= 306 and y[drawn].mean() == approx(y.mean(), 0.02)
+    out = np.array([row.fold == 0 for row in sorted(examples.rows.collect())])
+    weights = ridge_logistic(x[drawn & ~out], y[drawn & ~out], 1)[1:]
+    ((auc, _, _),) = classifiers.cross_validate(examples, {LOGISTIC: [LOGISTIC.default]})[LOGISTIC]
+    assert auc == approx(pairwise_auc(x[out] @ weights, y[out]), abs=1e-4)
 
 
 def test_one_class_is_refused(spark, awkward):
@@ -195,8 +227,7 @@ def test_prepared_features_are_those_of_the_readable_records(spark, small):
 def trained(spark, small, tmp_path_factory):
     """The output folder and the results of the training job, with small grids for the trees."""
     output, exports = str(tmp_path_factory.mktemp("trained")), inputs.export_folder(spark, small)
-    families = [LOGISTIC, ShallowForest(), ShortBoosting()]
-    return output, train.train_credit_model(spark, exports, output, families=families).collect()
+    return output, train.train_credit_model(spark, exports, output, training=QUICK).collect()
 
 
 def test_training_records_the_comparison_and_saves_the_winner(spark, trained):
