@@ -31,13 +31,15 @@ _FURNITURE_ROLES = _names(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search"
 )
 # Words in class names and ids.
-_FURNITURE_WORDS = _names(
-    "ad ads adsense adslot adv advert advertisement advertising adverts banner breadcrumb "
-    "breadcrumbs comment commentlist comments consent cookie cookies copyright crumbs cta "
-    "disclaimer discussion disqus foot footer ftr gdpr legal login masthead menu modal nav navbar "
+_ADVERT_WORDS = _names(
+    "ad ads adsbygoogle adsense adslot advert advertisement advertising adverts sponsor sponsored"
+)
+_FURNITURE_WORDS = _ADVERT_WORDS | _names(
+    "banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies copyright "
+    "crumbs cta disclaimer disqus foot footer ftr gdpr legal login masthead menu modal nav navbar "
     "navigation newsletter notice overlay pager pagination paywall popular popup promo promoted "
     "promotion rail recommended related replies reply respond share sharing side sidebar signup "
-    "skip social sponsor sponsored subscribe subscription tags teaser toolbar topbar trending widget"
+    "skip social subscribe subscription tags teaser toolbar topbar trending widget"
 )
 _HEADER_WORDS = _names("hdr head header top")
 _CONTENT_WORDS = _names("article body content entry main post prose story text")
@@ -147,11 +149,16 @@ class _BlockParser(HTMLParser):
             while self._ends_at(tag):
                 self._close()
             self._push(tag, role, attributes)
-        elif role is Role.FURNITURE and self._current.tag not in TEXT_TAGS:
+        elif role is Role.FURNITURE and self._interrupts(attributes):
             self._push(tag, role, attributes)
         elif tag == "a" and "href" in attributes:
             self._link_depth = self._current.depth
 
+    def _interrupts(self, attributes: dict) -> bool:
+        """Whether a marked inline element is a block. Within a paragraph, only an advert is."""
+        is_advert = _ADVERT_WORDS & _words(attributes.get("class") or "")
+        return self._current.tag not in TEXT_TAGS or bool(is_advert)
+
     def _ends_at(self, tag: str) -> bool:
         current, group = self._current.tag, _SIBLING_GROUP.get(self._current.tag)
         if group:
@@ -196,11 +203,15 @@ def _is_hidden(attributes: dict) -> bool:
     return declared or "display:none" in style or "visibility:hidden" in style
 
 
-@lru_cache(maxsize=4096)
-def _role_by_name(names: str) -> Role:
+def _words(names: str) -> set[str]:
     # Names such as `has-sidebar` or `tag-social` describe a state or a topic, not the element.
     names = re.sub(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S+", "", names)
-    words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", names)}
+    return {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", names)}
+
+
+@lru_cache(maxsize=4096)
+def _role_by_name(names: str) -> Role:
+    words = _words(names)
     if words & _FURNITURE_WORDS:
         return Role.FURNITURE
     if words & _HEADER_WORDS:

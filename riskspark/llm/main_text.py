@@ -12,13 +12,17 @@ from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskspark.llm.batches import whole_text, with_computed
+from riskspark.llm.batches import Batches, map_batches, whole_text, with_computed
 from riskspark.llm.html_blocks import TEXT_TAGS, Block, Element, parse_blocks
 from riskspark.llm.min_cut import source_side
 from riskspark.llm.page_layout import Layout
+from riskspark.llm.tables import stored
+from riskspark.operators.classifiers import LOGISTIC, Classifier, FitLimits
 
 _SENTENCE_END = re.compile(r"[.!?:;…。！？][\"'”’»)\]]*$")
 _NOTICE = re.compile(r"©|\b(?:cookies|all rights reserved|subscribe|sign (?:in|up)|log in)\b", re.I)
@@ -43,6 +47,7 @@ class Features(NamedTuple):
     is_advert_label: float
 
 
+# Set by hand, for pages of any site; `fit_weights` learns them where main texts are known.
 WEIGHTS = Features(
     bias=-3.5,
     in_furniture=-12.0,
@@ -83,6 +88,20 @@ def extract_main_text(
     return with_computed(pages, whole_text("html"), extract, schema)
 
 
+def fit_weights(pages: DataFrame, limits: FitLimits = FitLimits()) -> Features:
+    """Train the classifier, by logistic regression, on rows of `html` and its true main `text`.
+
+    A block counts as content if it occurs in that text. At most `limits.max_rows` blocks are used.
+    """
+    names = Features._fields[1:]
+    schema = ", ".join(f"{name} double" for name in (*names, "is_content"))
+    known = pages.select(whole_text("html").alias("html"), whole_text().alias("text"))
+    blocks = map_batches(known, _labelled_blocks, schema)
+    blocks = stored(blocks.withColumn("id", F.monotonically_increasing_id()), "blocks")
+    model = Classifier(LOGISTIC, names, "is_content", key="id", limits=limits).fit(blocks).predictor
+    return Features(model.intercept, **model.weights)
+
+
 def label_blocks(
     html: str, weights: Features = WEIGHTS, smoothness: Smoothness = Smoothness()
 ) -> list[tuple[str, bool]]:
@@ -100,17 +119,18 @@ def label_blocks(
 
 def _features(block: Block, layout: Layout) -> Features:
     text, element = block.text, block.element
-    short, tagged = len(text) < _LONG_BLOCK, element.tag in TEXT_TAGS
+    short = len(text) < _LONG_BLOCK
+    boxed = short and not layout.is_running_text(element)
     return Features(
         bias=1,
         in_furniture=element in layout.furniture,
         in_article=element in layout.article,
         is_headline=element is layout.headline,
-        has_text_tag=tagged,
+        has_text_tag=element.tag in TEXT_TAGS,
         link_share=block.link_share,
         log_length=math.log(len(text), _LONG_BLOCK) if short else 1,
         ends_sentence=bool(_SENTENCE_END.search(text[-8:])),
-        reads_like_notice=short and not tagged and bool(_NOTICE.search(text)),
+        reads_like_notice=boxed and bool(_NOTICE.search(text)),
         is_advert_label=short and bool(_ADVERT_LABEL.fullmatch(text)),
     )
 
@@ -152,3 +172,14 @@ def _extract_batch(weights: Features, smoothness: Smoothness, pages: pa.Array) -
         "n_blocks": list(map(len, labelled)),
         "n_content_blocks": list(map(len, content)),
     }
+
+
+def _labelled_blocks(batches: Batches) -> Iterator[dict]:
+    for batch in batches:
+        rows = []
+        for page in batch.to_pylist():
+            blocks, elements = parse_blocks(page["html"])
+            layout, truth = Layout(blocks, elements), f" {' '.join(page['text'].split())} "
+            rows += [(*_features(block, layout), f" {block.text} " in truth) for block in blocks]
+        names = (*Features._fields, "is_content")
+        yield dict(zip(names, np.array(rows, float).reshape(-1, len(names)).T))

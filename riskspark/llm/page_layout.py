@@ -1,50 +1,88 @@
 """Evidence from the shape of a page: what is site furniture, and where the article seems to be."""
 
+import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 
-from riskspark.llm.html_blocks import LIST_TAGS, TEXT_TAGS, Block, Element, Role
+from riskspark.llm.html_blocks import HEADINGS, LIST_TAGS, TEXT_TAGS, Block, Element, Role
 
 # How much more likely an element is to hold the article, for the same amount of prose.
 _ROLE_BONUS = {Role.ARTICLE: 3.0, Role.MAIN: 1.5, Role.HINTED: 1.5}
 _HEADLINE_BONUS = 4.0
 # A sibling that looks like the densest element belongs with it if it has this share of its prose.
 _TWIN_SHARE = 0.1
+# Headings over what readers or the site have added to an article.
+_APPENDIX = re.compile(
+    r"[\W\d]*(?:(?:reader |user )?comments?|replies|responses|kommentare|commentaires|comentarios"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories))[\W\d]*",
+    re.I,
+)
 
 
 class Layout:
     """`furniture` and `article` are sets of elements, each with all that lies inside them."""
 
     def __init__(self, blocks: list[Block], elements: list[Element]):
-        self._blocks, self._elements, self._root = blocks, elements, elements[0]
-        self._headlines = self._totals(
-            (block.element, 1) for block in blocks if block.element.tag == "h1"
-        )
-        self.furniture = self._find_furniture()
+        self._elements, self._root = elements, elements[0]
+        self._measure(blocks)
+        self.furniture = self._with_descendants({*self._marked(), *self._appendices(blocks)})
+
         candidates = [block for block in blocks if block.element not in self.furniture]
-        self._prose = self._totals((block.element, _prose(block)) for block in candidates)
-        self._headlines = self._totals(
-            (block.element, 1) for block in candidates if block.element.tag == "h1"
-        )
-        self.article = self._with_descendants({self._widened(self._densest(candidates))})
+        self._measure(candidates)
+        self._core = self._widened(self._densest(candidates))
+        self.article = self._with_descendants({self._core})
         self.headline = self._find_headline(candidates)
 
-    def _find_furniture(self) -> set[Element]:
+    def is_running_text(self, element: Element) -> bool:
+        """Whether this is a paragraph or the like among others, and not in a box of its own."""
+        around = element.parent
+        return element.tag in TEXT_TAGS and (around is self._core or self._n_blocks[around] > 2)
+
+    def _measure(self, blocks: list[Block]) -> None:
+        self._prose = self._totals((block.element, _prose(block)) for block in blocks)
+        self._n_blocks = self._totals((block.element, 1) for block in blocks)
+        self._headlines = self._totals((b.element, 1) for b in blocks if b.element.tag == "h1")
+
+    def _marked(self) -> Iterator[Element]:
         """Marked elements, but not the article's own header or one that wraps the whole article."""
-        prose = self._totals((block.element, _prose(block)) for block in self._blocks)
-        mains = self._totals((element, 1) for element in self._with_role(Role.MAIN))
+        mains, articles = (
+            self._totals((element, 1) for element in self._with_role(role))
+            for role in (Role.MAIN, Role.ARTICLE)
+        )
         in_article = self._with_descendants(self._with_role(Role.ARTICLE))
         in_content = self._with_descendants(self._with_role(Role.MAIN, Role.HINTED))
-
-        marked = set()
-        for element in self._with_role(Role.FURNITURE, Role.HEADER):
-            titled = self._headlines[element] > 0
-            if element.role is Role.HEADER:
-                spared = element in in_article or element in in_content and titled
+        around_paragraphs = {element.parent for element in self._elements if element.tag == "p"}
+
+        for element in self._with_role(Role.FURNITURE, Role.HEADER, Role.ARTICLE):
+            titled, share = self._headlines[element], self._share_of_prose(element, self._root)
+            if element.role is Role.ARTICLE:
+                # An article within another is a comment on it, unless it's all that there is.
+                is_all = self._share_of_prose(element, element.parent) == 1
+                spared = element.parent not in in_article or titled
+                spared = spared or is_all and element.parent.role is Role.ARTICLE
+            elif element.role is Role.HEADER:
+                heads_text = element in in_content or element.parent in around_paragraphs
+                spared = element in in_article or titled and heads_text
             else:
-                spared = titled and 2 * prose[element] > prose[self._root]
+                spared = titled and share > 0.5 or articles[element] and share > 0.99
             if not spared and not mains[element]:
-                marked.add(element)
-        return self._with_descendants(marked)
+                yield element
+
+    def _appendices(self, blocks: list[Block]) -> Iterator[Element]:
+        """Headings such as "3 comments", and their siblings up to the next heading of that rank."""
+        headings = {
+            block.element
+            for block in blocks
+            if block.element.tag in HEADINGS - {"h1"} and _APPENDIX.fullmatch(block.text)
+        }
+        open_rank = {}
+        for element in self._elements if headings else ():
+            if element in headings:
+                open_rank[element.parent] = element.tag
+            elif element.tag in HEADINGS and element.tag <= open_rank.get(element.parent, ""):
+                del open_rank[element.parent]
+            if element.parent in open_rank:
+                yield element
 
     def _densest(self, blocks: list[Block]) -> Element:
         """The container with most prose right in it; half of that also counts for its parent.
@@ -55,53 +93,61 @@ class Layout:
         if titled := [element for element in declared if self._headlines[element]]:
             return max(titled, key=self._prose.__getitem__)
 
-        container = {}
+        container = {None: None}
         for element in self._elements:
-            is_text = element.tag in TEXT_TAGS or element.tag in LIST_TAGS
-            container[element] = container[element.parent] if is_text else element
-            if element.tag == "td" and self._headlines[element]:
-                container[element] = element
-        score = Counter({self._root: 0.0})
+            container[element] = element if self._is_container(element) else container[element.parent]
+        score, own_tags = Counter({self._root: 0.0}), Counter()
         for block in blocks:
             holder = container[block.element]
             score[holder] += _prose(block)
-            if holder.parent:
-                score[holder.parent] += _prose(block) / 2
+            score[container[holder.parent]] += _prose(block) / 2
+            own_tags[holder, block.element.tag] += 1
+        del score[None]
 
         def merit(element: Element) -> float:
-            titled = self._headlines[element] and element is not self._root
-            bonus = _ROLE_BONUS.get(element.role, 1.0) * (_HEADLINE_BONUS if titled else 1.0)
+            bonus = _ROLE_BONUS.get(element.role, 1.0)
+            if self._headlines[element] and element is not self._root:
+                bonus *= _HEADLINE_BONUS
+            if own_tags[element, "h1"] and own_tags[element, "p"] > 1:
+                bonus *= _HEADLINE_BONUS
             return score[element] * bonus
 
         return max(score, key=merit)
 
+    def _is_container(self, element: Element) -> bool:
+        """Paragraphs, lists and wrappers of a single block are only part of the one around them."""
+        if element is self._root or element.role in _ROLE_BONUS:
+            return element.tag not in HEADINGS and element.tag != "p"
+        is_text = element.tag != "td" and element.tag in TEXT_TAGS or element.tag in LIST_TAGS
+        return not is_text and self._n_blocks[element] > 1
+
     def _widened(self, core: Element) -> Element:
         """From one part of an article, such as a section, to the whole of it."""
         enclosing = core
         while enclosing and enclosing.role is not Role.ARTICLE:
             enclosing = enclosing.parent
-        if enclosing or core is self._root:
+        if enclosing or core is self._root or self._headlines[core] and core.tag != "section":
             return enclosing or core
         twins = sum(
-            self._prose[element] > _TWIN_SHARE * self._prose[core]
+            self._share_of_prose(element, core) > _TWIN_SHARE and self._n_blocks[element] > 1
             for element in self._elements
             if (element.parent, element.tag, element.style) == (core.parent, core.tag, core.style)
         )
-        is_part = core.style or core.tag == "section" or not self._headlines[core]
-        return core.parent if twins > 1 and is_part else core
+        return core.parent if twins > 1 and core.tag != "td" else core
 
     def _find_headline(self, blocks: list[Block]) -> Element | None:
-        """The article's first `h1`, or else the last one before it."""
-        headline, begun = None, False
+        """The heading that the article begins with, or else the last `h1` before it."""
+        headline = None
         for block in blocks:
-            inside = block.element in self.article
-            if block.element.tag == "h1" and inside:
-                return block.element
-            if block.element.tag == "h1" and not begun:
+            if block.element in self.article:
+                return block.element if block.element.tag in HEADINGS else headline
+            if block.element.tag == "h1":
                 headline = block.element
-            begun |= inside
         return headline
 
+    def _share_of_prose(self, element: Element, other: Element) -> float:
+        return self._prose[element] / (self._prose[other] or 1)
+
     def _with_role(self, *roles: Role) -> set[Element]:
         return {element for element in self._elements if element.role in roles}
 
@@ -111,14 +157,13 @@ class Layout:
                 chosen.add(element)
         return chosen
 
-    def _totals(self, amounts) -> Counter:
+    def _totals(self, amounts: Iterable[tuple[Element, float]]) -> dict[Element, float]:
         """Amounts by element, summed over each element and all inside it."""
-        totals = Counter()
+        totals = dict.fromkeys(self._elements, 0)
         for element, amount in amounts:
             totals[element] += amount
-        for element in reversed(self._elements) if totals else ():
-            if element.parent and element in totals:
-                totals[element.parent] += totals[element]
+        for element in self._elements[:0:-1]:
+            totals[element.parent] += totals[element]
         return totals
 
 
