@@ -28,7 +28,7 @@ _contexts_with_library = weakref.WeakSet()
 
 
 def whole_text(column: str = "text") -> Column:
-    """A text column as Python can read it: null is empty, and bytes that aren't UTF-8 are U+FFFD."""
+    """A text column as Python can read it: null is empty, and invalid UTF-8 is U+FFFD."""
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 

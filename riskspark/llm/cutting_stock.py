@@ -62,7 +62,7 @@ def solve_relaxation(
     """Patterns, one per row, and their fractional amounts; `sizes` must rise.
 
     The revised simplex method starts from the patterns of first-fit decreasing. In each round a
-    knapsack over the dual prices proposes new ones, and those worth more than a bin enter the basis.
+    knapsack over the dual prices proposes new ones, and those worth over a bin enter the basis.
     """
     basis = np.diag(room // sizes)
     inverse = np.diag(1.0 / (room // sizes))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskspark.llm.batches import ship_library, whole_text, with_computed
-from riskspark.llm.letter_ngrams import N_FEATURES, as_vector, fit_svm, margins, ngram_features
+from riskspark.llm.letter_ngrams import as_vector, fit_svm, margins, ngram_features
 from riskspark.operators.frames import small_table
 
 UNDETERMINED = "und"
@@ -45,7 +45,7 @@ _PREDICTION = "lang_pred string, score double, family string"
 
 @dataclass(frozen=True)
 class Vote:
-    """A choice among `names`, with a row of weights per pair; a positive margin is for the first."""
+    """A choice among `names`, with a row of weights per pair that is positive for the first."""
 
     names: tuple[str, ...]
     weights: np.ndarray
@@ -124,7 +124,7 @@ def fit_language_model(
     )
     rows = (np.frombuffer(row.weights, np.float32) for row in sorted(trained.collect()))
     votes = [
-        Vote(tuple(names), np.reshape([next(rows) for _ in combinations(names, 2)], (-1, N_FEATURES)))
+        Vote(tuple(names), np.array([next(rows) for _ in combinations(names, 2)]))
         for names in contests
     ]
     return LanguageModel(votes[0], dict(zip(members, votes[1:])))
@@ -149,7 +149,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 
 def _drawn(examples: DataFrame, counts: Mapping[str, int], wanted: int) -> DataFrame:
-    """Somewhat more than `wanted` distinct texts per language, each with its `place` in the draw."""
+    """A little over `wanted` distinct texts per language, each with its `place` in the draw."""
     sizes = small_table(examples.sparkSession, counts.items(), "lang string, n_rows long")
     return (
         examples.join(F.broadcast(sizes), "lang")

@@ -66,7 +66,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """(sequence_id, ids, doc_ids, lengths): each sequence without padding, and what it's made of."""
+    """(sequence_id, ids, doc_ids, lengths): each sequence without padding, and its parts."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     return (

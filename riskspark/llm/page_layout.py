@@ -95,7 +95,8 @@ class Layout:
 
         container = {None: None}
         for element in self._elements:
-            container[element] = element if self._is_container(element) else container[element.parent]
+            outer = container[element.parent]
+            container[element] = element if self._is_container(element) else outer
         score, own_tags = Counter({self._root: 0.0}), Counter()
         for block in blocks:
             holder = container[block.element]

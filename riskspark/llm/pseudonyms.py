@@ -20,14 +20,15 @@ from riskspark.llm.pii_formats import FORMATS
 KINDS = frozenset(kind for kind, _, _ in FORMATS)
 MIN_KEY_BYTES = 16
 
-_RESULT = "text string, n_replaced long, replaced array<struct<kind: string, start: long, end: long>>"
+_SPAN = "struct<kind: string, start: long, end: long>"
+_RESULT = f"text string, n_replaced long, replaced array<{_SPAN}>"
 
 
 def pseudonymise(docs: DataFrame, key: bytes, kinds: Collection[str] = KINDS) -> DataFrame:
     """Rewrite `text`, and add `n_replaced` and `replaced`, the spans in the new text.
 
     It covers e-mail and IP addresses, phone, card, bank account and social security numbers, and
-    dates from 1900 to 2099. Spans count code points from 0 and exclude their end. Everything outside
+    dates from 1900 to 2099. Spans count code points from 0 and exclude their end. All outside
     them is unchanged, such as an impossible date. A null text stays null and has no spans. Each
     row is rewritten alone, so repeated rows get equal results.
     """
@@ -58,7 +59,8 @@ def rewrite_text(
     parts, spans, done, growth = [], [], 0, 0
     for start, end, kind, pseudonym in sorted(found):
         parts += [text[done:start], pseudonym]
-        spans.append({"kind": kind, "start": start + growth, "end": start + growth + len(pseudonym)})
+        moved = start + growth
+        spans.append({"kind": kind, "start": moved, "end": moved + len(pseudonym)})
         done, growth = end, growth + len(pseudonym) - (end - start)
     return "".join([*parts, text[done:]]), spans
 

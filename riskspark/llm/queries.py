@@ -72,7 +72,8 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(content).alias("text_crc32"),
         F.lit("rows").alias("law"),
     )
-    return shuffle_into_shards(measured, N_SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
+    placed = shuffle_into_shards(measured, N_SHARDS)
+    return placed.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     docs = read_as_stored(spark, data_dir, "documents").withColumn("held_out", held_out)
     model = fit_language_model(docs.where("NOT held_out"))
-    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "family")
+    predicted = identify_languages(docs, model)
+    return predicted.select("doc_id", "held_out", "lang_pred", "score", "family")
 
 
 def similarity_classes(spark: SparkSession, data_dir: str) -> DataFrame:

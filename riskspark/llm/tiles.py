@@ -86,7 +86,8 @@ def _tiles(batch: pa.RecordBatch) -> list[Tile]:
     starts = np.flatnonzero(np.append(True, changes))
     n_left = np.add.reduceat((batch["block"].to_numpy() == low).astype(np.int64), starts)
     tiles = []
-    for start, stop, cut in zip(starts.tolist(), [*starts[1:].tolist(), len(path)], n_left.tolist()):
+    bounds = [*starts.tolist(), len(path)]
+    for start, stop, cut in zip(bounds, bounds[1:], n_left.tolist()):
         right = slice(0 if low[start] == high[start] else cut, stop - start)
         tiles.append((slice(start, stop), slice(0, cut), right))
     return tiles

@@ -36,8 +36,9 @@ def classes_by_brute_force(texts: dict[int, str]) -> list[tuple]:
         for shingle in sets[doc_id]:
             holders[shingle].append(doc_id)
     common = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
-    links = [(a, b) for (a, b), n in common.items() if 5 * n >= 4 * (len(sets[a]) + len(sets[b]) - n)]
-    degree, class_of = Counter(end for link in links for end in link), smallest_connected(sets, links)
+    links = [(a, b) for (a, b), n in common.items() if 5 * n >= 4 * len(sets[a] | sets[b])]
+    degree = Counter(end for link in links for end in link)
+    class_of = smallest_connected(sets, links)
     return sorted((doc_id, class_of[doc_id], degree[doc_id]) for doc_id in sets)
 
 
@@ -107,7 +108,8 @@ def test_odd_rows(spark):
     docs = documents(spark, rows, clashing="id size path class_id")
     found = Counter(map(tuple, similar_documents(docs).collect()))
     blank, alone = [(doc_id, 1, 2) for doc_id in (1, 2, 3)], [(i, i, 0) for i in (6, 6, -7, 2**62)]
-    assert found == Counter([*blank, *alone, (4, 4, 1), (9, 4, 1), (5, 5, 2), (5, 5, 2), (10, 5, 2)])
+    linked = [(4, 4, 1), (9, 4, 1), (5, 5, 2), (5, 5, 2), (10, 5, 2)]
+    assert found == Counter(blank + alone + linked)
     kept = Counter(row[:2] for row in drop_near_duplicates(docs).collect())
     assert kept == Counter(row for row in rows if row[0] not in (2, 3, 9, 10))
 

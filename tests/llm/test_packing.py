@@ -45,7 +45,8 @@ def test_generated_columns_reach_the_optimum_over_all_patterns(seed):
     corners = np.linalg.inv(bases[np.abs(np.linalg.det(bases)) > 0.5]) @ demand
     patterns, amounts = solve_relaxation(sizes, demand, 25)
     assert amounts @ patterns == approx(demand, abs=1e-3)
-    assert amounts.sum() == approx(corners[(corners > -1e-9).all(axis=1)].sum(axis=1).min(), abs=0.5)
+    feasible = corners[(corners > -1e-9).all(axis=1)]
+    assert amounts.sum() == approx(feasible.sum(axis=1).min(), abs=0.5)
 
 
 def test_patterns_beat_first_fit_decreasing_on_its_worst_case():

@@ -79,7 +79,7 @@ def test_a_corpus_that_teaches_no_dictionary(spark, folder, vocabulary, texts):
     assert sorted(found) == [(place, place, 1, b"\x01\x00") for place in range(len(texts))]
 
 
-def test_stored_documents_read_back_as_the_library_encodes_them(spark, tiny, tiny_texts, library_ids):
+def test_stored_documents_read_back_with_the_librarys_ids(spark, tiny, tiny_texts, library_ids):
     start, expected = 0, []
     for doc_id, text in sorted(tiny_texts.items()):
         ids = library_ids(text)
