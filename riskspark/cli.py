@@ -164,7 +164,7 @@ OPTIONS = {
         "help": "the time that recency is measured to (default: %(default)s)",
     },
     "families": {"nargs": "+", "choices": _FAMILY_NAMES, "default": _FAMILY_NAMES},
-    "features": {"nargs": "+", "default": FEATURES, "help": "customer features or applicant columns"},
+    "features": {"nargs": "+", "default": FEATURES, "help": "features or applicant columns"},
     "clusters": {"type": int, "default": CLUSTERS, "help": "the number behind the proxy label"},
     "seed": {"type": int, "default": SEED},
     "max_fit_rows": {"type": int, "default": FitLimits.max_rows, "help": "rows that one fit sees"},

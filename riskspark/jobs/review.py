@@ -29,7 +29,7 @@ from riskspark.sources.outputs import record_run, save_model, write_table
 def rank_models(
     transactions: DataFrame, outcomes: DataFrame, models: Sequence[RiskModel], history: str
 ) -> DataFrame:
-    """Measure each model against real outcomes, and add the ranking to `history`'s `run_history`."""
+    """Measure each model against real outcomes; the ranking joins `run_history` in `history`."""
     totals = features.customer_totals(transactions)
     return record_run(backtests.leaderboard(totals, outcomes, models), history)
 
@@ -89,8 +89,9 @@ def walk_forward(transactions: DataFrame, snapshots: Sequence[date], output: str
     labelled = concurrently(spark, with_proxy_label, days)
 
     def predictions(place: int) -> DataFrame:
-        steps = MedianImputer(FEATURES), Standardiser(FEATURES), Classifier(LOGISTIC, FEATURES, LABEL)
-        model = Pipeline(stages=list(steps)).fit(labelled[place])
+        steps = [MedianImputer(FEATURES), Standardiser(FEATURES)]
+        steps.append(Classifier(LOGISTIC, FEATURES, LABEL))
+        model = Pipeline(stages=steps).fit(labelled[place])
         return model.transform(labelled[place].union(labelled[place + 1])).select(
             F.lit(days[place]).alias("snapshot_date"),
             (F.col("snapshot_date") > days[place]).alias("is_test"),

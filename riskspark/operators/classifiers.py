@@ -38,7 +38,7 @@ class FitLimits:
     A larger table is fitted on `max_rows` of its rows, drawn by hash from each class and fold in
     proportion. That bounds the thousands of passes of boosting, and the size of a deep forest.
 
-    MLlib draws a forest's samples by partition, so their number is part of a model and is saved with
+    MLlib draws a forest's samples by partition, so their number is part of a model and saved with
     it. Unless `partitions` is given, it follows from the number of rows, never from the cluster.
     """
 

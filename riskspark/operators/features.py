@@ -39,7 +39,7 @@ RFM_FEATURES = (
 )
 FEATURES = SUMMARY_FEATURES + RFM_FEATURES
 
-# The sum of the amounts is kept in the parts of `money`, and `amount_m2` is the sum of their squared
+# The sum of the amounts is kept in the parts of `money`. `amount_m2` is the sum of their squared
 # deviations from their mean.
 _SUM_PARTS = tuple(f"amount_{part}" for part in money.PARTS)
 TOTALS_SCHEMA = (

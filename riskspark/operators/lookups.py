@@ -62,7 +62,8 @@ def _salted_join(rows: DataFrame, value: Column, entries: DataFrame, n_bytes: in
 
     # A recomputed task must send each row where it sent it before, so the salt isn't random.
     salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts(value))
-    copies = entries.withColumn("_copy", F.explode(F.sequence(F.lit(0), n_salts(F.col("_key")) - 1)))
+    all_salts = F.sequence(F.lit(0), n_salts(F.col("_key")) - 1)
+    copies = entries.withColumn("_copy", F.explode(all_salts))
     strategy = "shuffle_hash" if n_bytes / partitions <= MAX_BROADCAST_BYTES else "merge"
     matches = value.eqNullSafe(F.col("_key")) & (F.col("_salt") == F.col("_copy"))
     return salted.join(copies.hint(strategy), matches, "left").drop("_key", "_salt", "_copy")

@@ -52,7 +52,8 @@ def read_leaves(spark: SparkSession, forest: str, n_features: int) -> Leaves:
         feature, (threshold,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
         below, above = high.copy(), low.copy()
         below[feature], above[feature] = min(high[feature], threshold), max(low[feature], threshold)
-        waiting += [((key[0], node.leftChild), low, below), ((key[0], node.rightChild), above, high)]
+        waiting.append(((node.treeID, node.leftChild), low, below))
+        waiting.append(((node.treeID, node.rightChild), above, high))
     return Leaves(*map(np.array, zip(*leaves)))
 
 

@@ -39,7 +39,8 @@ def retrain_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     exports, store = export_folder(spark, data_dir), run_folder(spark, "model-store")
     runs = {1: (3, train.Training([LOGISTIC], seed=42)), 2: (2, train.Training([FOREST], seed=7))}
     for version, (clusters, training) in runs.items():
-        output, choices = join(store, f"run-{version}"), {"clusters": clusters, "training": training}
+        output = join(store, f"run-{version}")
+        choices = {"clusters": clusters, "training": training}
         train.train_credit_model(spark, exports, output, STANDARD_HEADER, store=store, **choices)
 
     def decisions_of(version: int) -> DataFrame:

@@ -108,7 +108,7 @@ def export_csv(table: DataFrame, folder: str, zone: str = "") -> str:
             return finite(field.name).cast("string")
         return value.cast("string")
 
-    texts = table.select(*[F.coalesce(text(field), gap).alias(field.name) for field in table.schema])
+    texts = table.select(*[F.coalesce(text(f), gap).alias(f.name) for f in table.schema])
     verbatim = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     texts.write.csv(folder, header=True, quoteAll=True, escape='"', emptyValue="", **verbatim)
     return folder

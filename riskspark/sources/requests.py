@@ -104,7 +104,7 @@ def read_requests(
 def reading_requests(spark: SparkSession) -> AbstractContextManager:
     """Run plans that parse requests in this block, unless the session came from `build_session`.
 
-    Spark decides only when a plan runs whether a repeated name is an error or its last value counts.
+    Spark decides only when a plan runs whether a repeated name is an error or its last one counts.
     """
     return configured(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
 

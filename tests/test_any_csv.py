@@ -23,7 +23,7 @@ null,NA,2023-05-01 23:59:59.5,NaN,""
 def test_unknown_columns_are_typed_and_profiled_by_all_their_values(spark, tmp_path):
     (tmp_path / "any.csv").write_text(EXPORT)
     found = profile_any_csv(spark, str(tmp_path / "any.csv"), str(tmp_path), multi_line=True)
-    columns = ["inferred_type", "n_rows", "n_missing", "min_value", "p50", "n_chars", "busiest_hour"]
+    columns = "inferred_type n_rows n_missing min_value p50 n_chars busiest_hour".split()
     assert found.orderBy("ordinal").select("column_name", *columns).collect() == [
         ("Amount", "float", 4, 2, -20, -9.25, None, None),
         ("Shop.No", "integer", 4, 1, -9, 7, None, None),

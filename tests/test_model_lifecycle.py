@@ -93,8 +93,9 @@ def test_an_application_model_encodes_by_the_train_side_and_survives_saving(spar
 )
 def test_unusable_features_and_labels_are_refused(spark, tiny, folder, label, feature, refusal):
     applicants = read_table(spark, tiny, "applicants").withColumn("never", F.lit(0))
+    transactions = read_table(spark, tiny, "txns")
     with pytest.raises(ValueError, match=refusal):
-        train_application_model(read_table(spark, tiny, "txns"), applicants, label, [feature], folder)
+        train_application_model(transactions, applicants, label, [feature], folder)
 
 
 def test_shapley_values_equal_those_from_all_subsets(spark, folder):
@@ -116,7 +117,8 @@ def test_shapley_values_equal_those_from_all_subsets(spark, folder):
     scored = forest.transform(small_table(spark, mixes, schema)).collect()
     worth = {(row.id, row.y): row.risk_probability for row in scored}
     leaves = shapley.read_leaves(spark, f"{folder}/forest", 4)
-    explained = shapley.explain(table.where("id < 20"), leaves, dict(zip(names, baseline))).collect()
+    first_rows = table.where("id < 20")
+    explained = shapley.explain(first_rows, leaves, dict(zip(names, baseline))).collect()
     assert len(explained) == 80
     for row in explained:
         bit = 1 << names.index(row.feature)
@@ -154,7 +156,8 @@ def _labelled_as_of(day: date, data_dir: str):
 
 def test_walking_forward_equals_the_same_steps_in_one_process(spark, small, folder):
     then, later = date(2023, 7, 1), date(2023, 10, 1)
-    (found,) = review.walk_forward(read_table(spark, small, "txns"), [later, then], folder).collect()
+    transactions = read_table(spark, small, "txns")
+    (found,) = review.walk_forward(transactions, [later, then], folder).collect()
 
     (x, y), (next_x, next_y) = _labelled_as_of(then, small), _labelled_as_of(later, small)
     filled = x.fillna(x.median())

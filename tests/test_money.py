@@ -64,7 +64,8 @@ def test_in_a_stream(spark, loads, folder):
     stream = Stream(spark, f"{folder}/inbox", f"{folder}/output", catch_up=True)
     for load in loads:
         load.coalesce(1).write.mode("append").parquet(stream.inbox)
-        transactions.start_customer_scores(stream, Scorecard("2024-01-01", 0, [])).awaitTermination()
+        model = Scorecard("2024-01-01", 0, [])
+        transactions.start_customer_scores(stream, model).awaitTermination()
     assert_exact(transactions.customer_scores(spark, stream.output).read())
 
 

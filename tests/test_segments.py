@@ -111,7 +111,8 @@ def test_a_distant_group_of_thirty_among_many_points_is_found(spark, data_seed):
 
 
 def test_all_starts_are_different_points_and_all_are_iterated(spark, monkeypatch):
-    points, seen, lloyd = np.random.default_rng(5).normal(size=(5000, 2)).tolist(), [], kmeans._lloyd
+    points = np.random.default_rng(5).normal(size=(5000, 2)).tolist()
+    seen, lloyd = [], kmeans._lloyd
 
     def watched(table, starts, tolerance, _):
         seen.extend(starts)

@@ -9,7 +9,7 @@ At the snapshot of 2024-01-01 its customers are:
     D             300          1         4          1
     E             300          1        -1    unknown
 
-The live scorecard's odds of default are 9 at a frequency of 1, and a third of that with each further
+The live scorecard's odds of default are 9 at a frequency of 1, and fall to a third with each
 purchase. The older one gives everybody a probability of 0.5.
 """
 
@@ -31,7 +31,8 @@ from tests.support import delivery, element, keyed, payload, table_of, txn
 DAYS_OF_A = ["2023-02-01", "2023-04-01", "2023-08-01", "2023-12-31"]
 TRANSACTIONS = [
     *[txn("A", 100.0, day, category="books") for day in DAYS_OF_A],
-    *[txn(name, 20.0, day, category="toys") for name in "BC" for day in ("2023-05-01", "2023-12-02")],
+    *[txn(name, 20.0, "2023-05-01", category="toys") for name in "BC"],
+    *[txn(name, 20.0, "2023-12-02", category="toys") for name in "BC"],
     txn("D", 4.0, "2023-03-07"),
     txn("E", -1.0, "2023-03-07"),
     txn(None, None, None),
@@ -45,7 +46,8 @@ def purchases(count: int, amount: float, day: str) -> list[dict]:
 
 @pytest.fixture(scope="module")
 def lender(spark, tmp_path_factory) -> str:
-    loyal, lapsed = payload(*purchases(4, 100, "2023-12-31")), payload(*purchases(1, -1, "2023-03-07"))
+    loyal = payload(*purchases(4, 100, "2023-12-31"))
+    lapsed = payload(*purchases(1, -1, "2023-03-07"))
     record = "t{},A,web,,toys,{},2023-05-01T10:00:00Z,0"
     files = {
         "b": [STANDARD_HEADER, record.format(5, 5), record.format(6, 6), record.format(7, 7)],
