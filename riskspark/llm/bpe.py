@@ -26,7 +26,9 @@ _FIRST_STAND_IN = 0x200
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `ids` to every row, as the `tokenizers` library gives them without special tokens.
 
-    Nothing is truncated or padded. A null or empty text has no ids.
+    Nothing is truncated or padded, however long the text. A null or empty text has no ids. Each row
+    is encoded alone, so repeated rows get equal ids and an empty table stays empty. A column named
+    `ids` is replaced.
     """
 
     def encode(texts: pa.Array) -> dict:

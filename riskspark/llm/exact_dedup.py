@@ -29,10 +29,12 @@ def find_exact_duplicates(
 ) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, digest) for every row.
 
-    Texts are equal if they are identical once each run of ASCII white space is one space. Of equal
-    texts, the row with the smallest id is kept. Null ids rank last, and of rows that tie in id
-    exactly one is kept. `salts` defaults to the number of shuffle partitions; neither it nor
-    `digest` affects the groups.
+    Texts of any length are equal if they are identical once each run of ASCII white space is one
+    space; a null text equals the empty one. Of equal texts, the row with the smallest id is kept.
+    Null ids rank last, and of rows that tie in id exactly one is kept. An empty table gives no
+    rows. Other columns are not read, whatever their names.
+
+    `salts` defaults to the number of shuffle partitions. Neither it nor `digest` affects a group.
     """
     salts = salts or shuffle_partitions(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), _normalised("text").alias("content"))

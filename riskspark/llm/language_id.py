@@ -93,6 +93,7 @@ def fit_language_model(
     """
     spark = labelled.sparkSession
     examples = labelled.where("lang IS NOT NULL").select("lang", whole_text().alias("text"))
+    # So many languages would be refused below in any case, so no more are fetched.
     counts = dict(examples.groupBy("lang").count().limit(MAX_MACHINES + 2).collect())
     family_of = {code: family for family, codes in families.items() for code in codes.split()}
     members = defaultdict(list)
@@ -135,7 +136,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score grows with the margins of both steps; it ranks predictions but is not a calibrated
     probability. A text that is null or has no letter is `und` with score 0 and no family, and so
-    is every text if the model has seen no language. Equal texts get equal results.
+    is every text if the model has seen no language. Texts of any length count whole, equal
+    texts get equal results, and an empty table stays empty. Columns of those names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_computed(docs, whole_text(), partial(_predict_batch, shared), _PREDICTION)

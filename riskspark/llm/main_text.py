@@ -81,7 +81,8 @@ def extract_main_text(
 
     Content blocks are joined by one space, in page order. A page that is null, empty or all
     boilerplate gives the empty text. Broken markup is read as far as it goes, and a block on which
-    the evidence ties is left out. Each page is labelled alone, whole, and without a shuffle.
+    the evidence ties is left out. Each page is labelled alone and whole, however long, so repeated
+    rows get equal results and an empty table stays empty. Columns of those names are replaced.
     """
     extract = partial(_extract_batch, weights, smoothness)
     schema = "text string, n_blocks long, n_content_blocks long"

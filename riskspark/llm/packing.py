@@ -47,6 +47,7 @@ def pack_documents(
 
     A null or empty text is just `end_id`. Every row is packed, also with a null or repeated id.
     Pieces of equal length are ranked by a hash, so the result doesn't depend on the partitioning.
+    An empty table gives no pieces. Other columns are not read, whatever their names.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     pieces = map_batches(texts, partial(_cut, vocabulary, capacity, end_id), _PIECES)

@@ -53,7 +53,8 @@ def judge_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()
     - `failed_rules`: the measures whose share is over its limit. `kept`: nothing failed.
 
     A null or empty text counts zero throughout and fails for its length. A share exactly at its
-    limit passes. Each row is judged alone, so repeated rows get equal results.
+    limit passes. Each text is judged alone and whole, however long, so repeated rows get equal
+    results and an empty table stays empty. Columns of those names are replaced.
     """
     widths = sorted({WINDOW_WORDS, *rules.max_ngram_shares})
     names = [*_COUNTS, *map(_coverage_name, widths)]

@@ -24,7 +24,8 @@ def shuffle_into_shards(
     on the rows and the seed, and not on how they are partitioned.
 
     Null keys come first. Rows that tie in `key` are ordered by a hash of all their columns, and
-    repeated rows get a slot each.
+    repeated rows get a slot each. Texts pass through as they are, null, empty or long. An empty
+    table stays empty. Columns named `shard` or `slot` are replaced.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")

@@ -61,8 +61,9 @@ def write_token_store(
 ) -> DataFrame:
     """Store every row's ids and `end_id` in a new folder, by ascending id; return the manifest.
 
-    A null or empty text is just `end_id`. Null ids come first. Rows that tie in id are all stored,
-    in the order of their texts. An empty table gives a store without token files.
+    A null or empty text is just `end_id`, and one of any length is a single frame. Null ids come
+    first. Rows that tie in id are all stored, in the order of their texts. An empty table gives a
+    store without token files. Other columns are not read, whatever their names.
     """
     spark = docs.sparkSession
     folder = files.qualified(spark, folder)
