@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage is a function of (spark, docs, sf_dir) and works on all that the one before it kept. All
-but the last return documents with their original columns.
+but the last return documents with their original columns, whatever their names and also where they
+are null. Every stage reads texts of any length whole, and leaves an empty table empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,22 +20,35 @@ from riskspark.sources.tables import read_as_stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that cannot be placed."""
+    """Learn the languages from the labelled documents, and drop those that cannot be placed.
+
+    Null and empty texts go. A null `lang` teaches nothing, but its text is judged like any other;
+    without any label, all documents go. Repeated rows share their fate.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that differ only in white space, keep the one with the smallest id."""
+    """Of documents that differ only in white space, keep the one with the smallest id.
+
+    Null and empty texts are equal. Null ids rank last, and of repeated rows one stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar documents, keep the one with the smallest id."""
+    """Of each group of similar documents, keep the one with the smallest id.
+
+    Null and empty texts form one group. Rows with that id all stay, and so do rows without an id.
+    """
     return drop_near_duplicates(docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data, and correct `n_chars` where the text changed."""
+    """Put pseudonyms in place of personal data, and correct `n_chars` where the text changed.
+
+    Every row stays, also a repeated one. Null and empty texts are unchanged.
+    """
     rewritten = pseudonymise(docs.selectExpr("text", "struct(*) AS row"), pseudonym_key(spark))
     row = rewritten["row"].withField("text", rewritten["text"])
     if "n_chars" in docs.columns:
@@ -44,7 +58,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and return each piece's ids with its place in a sequence of 2,048 tokens."""
+    """Tokenize, and return each piece's ids with its place in a sequence of 2,048 tokens.
+
+    Every row is packed, also with a null or repeated id. A null or empty text is just the end id.
+    """
     vocabulary = Vocabulary.load(spark)
     return with_piece_checksums(pack_documents(docs, vocabulary), vocabulary)
 
