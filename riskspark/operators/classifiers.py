@@ -42,7 +42,7 @@ class FitLimits:
     it. Unless `partitions` is given, it follows from the number of rows, never from the cluster.
     """
 
-    max_rows: int = 500_000
+    max_rows: int = 200_000
     partitions: int | None = None
 
 

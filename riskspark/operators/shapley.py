@@ -62,8 +62,8 @@ def explain(rows: DataFrame, leaves: Leaves, baseline: Mapping[str, float]) -> D
 
     A row's contributions add up to its probability less the `base_probability` of the baseline.
     """
-    reference, size = np.array(list(baseline.values())), len(baseline)
-    needs_row = ~((leaves.low < reference) & (reference <= leaves.high))
+    typical, size = np.array(list(baseline.values())), len(baseline)
+    needs_row = ~((leaves.low < typical) & (typical <= leaves.high))
     # share[a, b] goes to each of `a` features that must be present while `b` others are absent.
     counts = range(size + 1)
     share = np.array([[1 / (a * math.comb(a + b, a)) if a else 0 for b in counts] for a in counts])
@@ -92,8 +92,8 @@ def explain(rows: DataFrame, leaves: Leaves, baseline: Mapping[str, float]) -> D
     by_feature = F.arrays_zip(
         F.lit(list(baseline)).alias("feature"),
         values.alias("feature_value"),
-        F.lit(reference.tolist()).alias("baseline_value"),
+        F.lit(typical.tolist()).alias("baseline_value"),
         contributions(values).alias("contribution"),
     )
-    base = F.lit(leaves.probability(reference)).alias("base_probability")
+    base = F.lit(leaves.probability(typical)).alias("base_probability")
     return rows.select("*", F.inline(by_feature), base)
