@@ -5,7 +5,7 @@ import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -14,14 +14,11 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from riskspark.llm.arrays import Ragged, offsets_of, split_words
+from riskspark.llm.arrays import Ragged, offsets_of
+from riskspark.llm.word_cache import Encode, WordCache
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
-# About 130 MB in a Python worker.
-MAX_CACHED_WORDS = 690_000
-
-Encode = Callable[[list[str]], Ragged]
 
 # What a Python worker has built from the vocabulary that it used last; it outlives the task.
 _built: dict[tuple[str, Callable], object] = {}
@@ -76,40 +73,12 @@ def plain_tokenizer(definition: str) -> Tokenizer:
 
 
 def text_encoder(tokenizer: Tokenizer, encode: Encode) -> Callable[[pa.Array], Ragged]:
-    """Apply `encode` to whole texts or, where that gives the same ids, once per distinct word."""
+    """Apply `encode` to whole texts or, where that gives the same ids, to new words only."""
     if _ignores_white_space(tokenizer):
-        return _WordCache(encode)
+        return WordCache(encode)
     return lambda texts: encode(texts.to_pylist())
 
 
-class _WordCache:
-    """Most words of a corpus have been seen before, and looking one up is far cheaper than BPE."""
-
-    def __init__(self, encode: Encode):
-        self.encode = encode
-        self.known: dict[str, bytes] = {}
-
-    def __call__(self, texts: pa.Array) -> Ragged:
-        words, offsets = split_words(texts)
-        coded = words.dictionary_encode()
-        encodings = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = Ragged.from_binary(encodings.take(coded.indices), np.uint32)
-        return Ragged(ids.values, ids.offsets[offsets])
-
-    def _look_up(self, words: list[str]) -> pa.Array:
-        found = list(map(self.known.get, words))
-        gaps = [place for place, ids in enumerate(found) if ids is None]
-        if len(self.known) + len(gaps) > MAX_CACHED_WORDS:
-            # Frequent words turn up early, so the older half is the one to keep.
-            self.known = dict(islice(self.known.items(), MAX_CACHED_WORDS // 2))
-        fresh = self.encode([words[place] for place in gaps]).to_binary(np.uint32)
-        for place, ids in zip(gaps, fresh.to_numpy(zero_copy_only=False)):
-            found[place] = ids
-            if len(ids) <= 64:
-                self.known[words[place]] = ids
-        return pa.array(found, pa.large_binary())
-
-
 def _library_encoder(definition: str) -> Callable[[pa.Array], Ragged]:
     tokenizer = plain_tokenizer(definition)
 

@@ -10,13 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from riskspark.llm import queries
+from riskspark.llm import queries, word_cache
 from riskspark.llm.arrays import Ragged, offsets_of
 from riskspark.llm.bpe import AutomatonTokenizer, decode_documents, encode_documents
 from riskspark.llm.merge_automaton import MergeAutomaton
 from riskspark.llm.tokens import DEFAULT_TOKENIZER
 from riskspark.operators.frames import small_table
-from tests.llm.support import ODD_ROWS, documents, prose
+from tests.llm.support import ODD_ROWS, documents
 
 TRICKY = ["<|endoftext|>", "<|", "'s", "'LL", " ", "\n", "\x85", "\x1f", "Σ", "é", "aa", "!!!"]
 TEXTS = st.lists(st.lists(st.text(max_size=6) | st.sampled_from(TRICKY)).map("".join), max_size=5)
@@ -84,10 +84,17 @@ def test_the_word_cache_changes_no_id(vocabulary, library_ids, texts):
     assert [row.tolist() for row in found.rows()] == list(map(library_ids, texts))
 
 
-def test_a_full_word_cache_changes_no_id(vocabulary, library_ids, monkeypatch):
-    monkeypatch.setattr("riskspark.llm.tokens.MAX_CACHED_WORDS", 50)
-    for text in map(prose, (40, 300, 80)):
-        assert vocabulary.encode(pa.array([text]), end_id=1).values.tolist() == library_ids(text)
+def test_a_crowded_word_cache_confuses_no_words(monkeypatch):
+    def spelled_out(words):
+        return Ragged.from_binary(pa.array(words, pa.string()), np.uint8)
+
+    monkeypatch.setattr(word_cache, "SLOT_BITS", 2)
+    monkeypatch.setattr(word_cache, "POOL_IDS", 300)
+    cache, draw = word_cache.WordCache(spelled_out), random.Random(0)
+    alike = ["a" * size + end for size in (0, 6, 7, 8, 13, 14, 15, 16) for end in ("a", "b", "a\0")]
+    for _ in range(300):
+        words = draw.choices(alike, k=6)
+        assert bytes(cache(pa.array([" ".join(words)])).values.tolist()) == "".join(words).encode()
 
 
 def test_a_tokenizer_that_cannot_be_followed_exactly_is_refused(tokenizer_dir):
@@ -115,5 +122,6 @@ def test_digests_of_stored_documents(spark, tiny, tiny_texts, tokenizer_dir):
     for doc_id, text in sorted(tiny_texts.items()):
         ids = library.encode(text, add_special_tokens=False).ids
         forms = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
-        expected.append((doc_id, len(ids), *(hashlib.sha256(f.encode()).hexdigest() for f in forms)))
+        digests = [hashlib.sha256(form.encode()).hexdigest() for form in forms]
+        expected.append((doc_id, len(ids), *digests))
     assert sorted(queries.bpe_round_trip(spark, tiny).collect()) == expected
