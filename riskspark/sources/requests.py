@@ -102,9 +102,9 @@ def read_requests(
 
 
 def reading_requests(spark: SparkSession) -> AbstractContextManager:
-    """Run plans that parse requests in this block, unless the session came from `build_session`.
+    """Build and run plans that parse requests in this block; `build_session` makes that needless.
 
-    Spark decides only when a plan runs whether a repeated name is an error or its last one counts.
+    It lets the last of a repeated name count. Spark reads that setting at both of those times.
     """
     return configured(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
 

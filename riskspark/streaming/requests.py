@@ -15,7 +15,7 @@ from riskspark.sources import files
 from riskspark.sources.arrival import is_first_nearby
 from riskspark.sources.keyed_table import KeyedTable
 from riskspark.sources.outputs import read_with_quarantine
-from riskspark.sources.requests import first_deliveries, read_requests
+from riskspark.sources.requests import first_deliveries, read_requests, reading_requests
 from riskspark.streaming.sinks import Stream
 
 
@@ -85,4 +85,5 @@ def _never_seen_before(rows: DataFrame) -> DataFrame:
 
 
 def _answers(stream: Stream, model: RiskModel, file_format: str = "parquet") -> DataFrame:
-    return answer_requests(read_requests(stream.reader(), stream.inbox, file_format), model)
+    with reading_requests(stream.spark):
+        return answer_requests(read_requests(stream.reader(), stream.inbox, file_format), model)

@@ -10,9 +10,10 @@ from riskspark.jobs import score
 from riskspark.operators import decisions, features
 from riskspark.operators.frames import small_table
 from riskspark.operators.models import ModelNotFound, Scorecard, load_model
+from riskspark.plans import inputs, scoring, streams
 from riskspark.session import configured
 from riskspark.sources import requests
-from riskspark.sources.tables import table_path
+from riskspark.sources.tables import read_table, table_path
 from tests.support import assert_same_rows, delivery, element, keyed, payload, table_of, txn
 
 GOOD = payload(element())
@@ -198,11 +199,16 @@ def test_equal_json_lines_without_an_id_are_each_answered(spark, tiny, tmp_path)
     assert spark.read.parquet(str(tmp_path / "answers" / "kind=quarantine")).count() == 4
 
 
-def test_a_session_of_others_reads_repeated_names_and_stays_as_it_was(spark, folder):
+def test_a_session_of_others_reads_repeated_names_and_stays_as_it_was(spark, tiny, folder):
     setting, twice = "spark.sql.variant.allowDuplicateKeys", GOOD.replace("{", '{"a": 1, "a": 2, ')
     deliveries = table_of(spark, "score_requests", [delivery("r1", twice)])
+    deliveries.write.parquet(table_path(folder, "score_requests"))
+    read_table(spark, tiny, "saved_models").write.parquet(table_path(folder, "saved_models"))
     with configured(spark, {setting: "false"}):
-        assert score.validate_requests(deliveries, folder).first().accepted
+        assert scoring.request_validation(spark, folder).first().accepted
+        assert streams.score_stream(spark, folder).first().reason is None
+        for query in (scoring.request_flatten, scoring.score_batch, inputs.accepted_request_totals):
+            assert query(spark, folder).count() == 1
         assert spark.conf.get(setting) == "false"
 
 
