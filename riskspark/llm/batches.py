@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskspark.functions.numbers import quoted
+from riskspark.llm.tables import other_columns
 from riskspark.sources import files
 
 # Working arrays are some tens of times larger than the text that they are made from.
@@ -32,12 +32,6 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
-def other_columns(rows: DataFrame, names: list[str]) -> list[str]:
-    """The columns that don't clash with `names`, quoted for `select`."""
-    taken = {name.lower() for name in names}
-    return [quoted(name) for name in rows.columns if name.lower() not in taken]
-
-
 def with_computed(
     rows: DataFrame, source: Column, compute: Callable[[pa.Array], Mapping], schema: str
 ) -> DataFrame:

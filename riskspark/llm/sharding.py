@@ -2,12 +2,10 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskspark.llm.batches import other_columns
-from riskspark.llm.tables import stored
-from riskspark.operators.frames import small_table
+from riskspark.llm.tables import other_columns, stored
 
 FEISTEL_ROUNDS = 8
 # Spark's increasing ids hold the partition above this bit, and the place in the partition below.
@@ -64,7 +62,7 @@ def permuted(number: Column, size: int, seed: int) -> Column:
 
 
 def _numbered(keyed: DataFrame) -> tuple[DataFrame, int]:
-    """Number the rows from 0 by one range sort; only a count per partition is collected."""
+    """Number the rows from 0 by one range sort and a broadcast of one offset per partition."""
     # Maps cannot be hashed as they are.
     holds_map = "map<" in keyed.schema["row"].dataType.simpleString()
     ordered = keyed.sort("key", F.xxhash64(F.to_json("row") if holds_map else "row"))
@@ -72,9 +70,8 @@ def _numbered(keyed: DataFrame) -> tuple[DataFrame, int]:
     marked = stored(ordered.select("row", F.monotonically_increasing_id().alias("id")), "sorted")
     marked = marked.withColumn("part", F.shiftright("id", _PLACE_BITS))
 
-    shifts, n_rows = [], 0
-    for part, count in sorted(marked.groupBy("part").count().collect()):
-        shifts.append((part, n_rows - (part << _PLACE_BITS)))
-        n_rows += count
-    table = F.broadcast(small_table(keyed.sparkSession, shifts, "part long, shift long"))
-    return marked.join(table, "part").selectExpr("row", "id + shift AS number"), n_rows
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.zeroifnull(F.sum("count").over(earlier)) - F.shiftleft("part", _PLACE_BITS)
+    shifts = marked.groupBy("part").count().select("part", shift.alias("shift"))
+    numbered = marked.join(F.broadcast(shifts), "part").selectExpr("row", "id + shift AS number")
+    return numbered, marked.count()

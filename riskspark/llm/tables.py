@@ -1,4 +1,4 @@
-"""Keeping intermediate tables safe from lost executors, and picking documents by their keys."""
+"""Keeping intermediate tables safe from lost executors, and picking rows and columns."""
 
 from functools import reduce
 from operator import and_
@@ -6,6 +6,7 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskspark.functions.numbers import quoted
 from riskspark.sources import files
 
 # Keys are ids and digests of at most 72 bytes, so a broadcast stays under about 64 MB.
@@ -24,6 +25,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def other_columns(rows: DataFrame, names: list[str]) -> list[str]:
+    """The columns that don't clash with `names`, quoted for `select`."""
+    taken = {name.lower() for name in names}
+    return [quoted(name) for name in rows.columns if name.lower() not in taken]
+
+
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of `keys` in its columns; null equals null."""
     return _matched(rows, keys, "left_semi")
