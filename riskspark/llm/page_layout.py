@@ -62,7 +62,8 @@ class Layout:
                 spared = spared or is_all and element.parent.role is Role.ARTICLE
             elif element.role is Role.HEADER:
                 heads_text = element in in_content or element.parent in around_paragraphs
-                spared = element in in_article or titled and heads_text
+                is_only = 0 < titled == self._headlines[element.parent]
+                spared = element in in_article or is_only and heads_text
             else:
                 spared = titled and share > 0.5 or articles[element] and share > 0.99
             if not spared and not mains[element]:
