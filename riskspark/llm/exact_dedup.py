@@ -38,20 +38,19 @@ def find_exact_duplicates(
     """
     salts = salts or shuffle_partitions(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), _normalised("text").alias("content"))
-
-    def address(doc_id: str) -> list[Column]:
-        salt = F.pmod(F.xxhash64(doc_id), F.lit(salts))
-        return [digest(F.col("content")).alias("digest"), salt.alias("salt")]
-
     local = map_batches(texts, _combine_locally, "content string, members array<long>").select(
         "content",
+        digest(F.col("content")).alias("digest"),
+        F.pmod(F.xxhash64(F.array_min("members")), F.lit(salts)).alias("salt"),
         F.array_sort("members").alias("members"),
         F.array_min("members").alias("keep_id"),
         F.size("members").alias("group_size"),
     )
+    # A task that is run again may batch its rows differently, and so send them to other salts.
+    local = stored(local, "local-winners")
     # Known from digests alone, this spares most texts a second shuffle.
-    contested = _under_several_salts(texts.select(*address("doc_id")))
-    routed = local.select("*", *address("keep_id")).join(contested, ["digest", "salt"], "left")
+    contested = _under_several_salts(local.select("digest", "salt"))
+    routed = local.join(contested, ["digest", "salt"], "left")
 
     # `variant` tells colliding texts apart, and stands in for the text from here on.
     variant = F.dense_rank().over(Window.partitionBy("digest", "salt").orderBy("content"))
