@@ -7,14 +7,18 @@ from riskspark.jobs.ingest import ingest_exports
 from riskspark.operators import histograms, profiling
 from riskspark.operators.correlation import pairwise_correlations
 from riskspark.operators.frames import small_table
+from riskspark.operators.quantiles import column_quantiles
 from riskspark.session import concurrently
 from riskspark.sources import any_csv
 from riskspark.sources.outputs import QUARANTINE, write_table
 
-REPORT_TABLES = {
+# The tables that share one search for exact quantiles, and then all others.
+QUANTILE_TABLES = {
     "numeric_summary": profiling.describe,
     "amount_histogram": histograms.amount_histogram,
     "amount_stats": profiling.amount_stats,
+}
+REPORT_TABLES = QUANTILE_TABLES | {
     "activity_histogram": histograms.activity_histogram,
     "log_amount_histogram": histograms.log_amount_histogram,
     "correlation_matrix": lambda records: pairwise_correlations(records, ["amount", "fraud"]),
@@ -53,9 +57,12 @@ def profile_exports(
     The text is parsed once, into Parquet. Each summary then reads only the columns it needs.
     """
     records = ingest_exports(spark, exports, report, header).drop("file_name")
+    probabilities = (*profiling.FIVE_NUMBERS, histograms.AMOUNT_CAP_QUANTILE)
+    known = column_quantiles(records, ["amount", "fraud"], probabilities)
 
     def write_and_read_off(name: str) -> dict:
-        stored = write_table(REPORT_TABLES[name](records), report, name)
+        shared = {"known": known} if name in QUANTILE_TABLES else {}
+        stored = write_table(REPORT_TABLES[name](records, **shared), report, name)
         figures = [f"{sql} AS {figure}" for figure, (_, of, sql) in HEADLINES.items() if of == name]
         return stored.selectExpr(*figures).first().asDict() if figures else {}
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskspark.functions.numbers import bin_number, finite
 from riskspark.operators.frames import small_table
-from riskspark.operators.quantiles import exact_quantiles, quantile_sketch
+from riskspark.operators.quantiles import KnownQuantiles, column_quantiles, quantile_sketch
 
 AMOUNT_BINS = 50
 AMOUNT_CAP_QUANTILE = 0.95
@@ -51,15 +51,17 @@ def _edges(low: float, high: float, bins: int) -> list[float]:
     return [float(first + (last - first) * step / bins) for step in range(bins + 1)]
 
 
-def amount_histogram(transactions: DataFrame, rank_error: float | None = None) -> DataFrame:
+def amount_histogram(
+    transactions: DataFrame, rank_error: float | None = None, known: KnownQuantiles | None = None
+) -> DataFrame:
     """Amounts with their long tail cut to the 95th percentile, which is returned as `cap`.
 
     The cap is exact, unless a `rank_error` allows it to be estimated in a single scan.
     """
     amount = finite("amount")
     if rank_error is None:
-        found = exact_quantiles(transactions, {"amount": amount}, (0, AMOUNT_CAP_QUANTILE))
-        low, cap = found["amount"]
+        known = known or column_quantiles(transactions, ["amount"], (0, AMOUNT_CAP_QUANTILE))
+        low, cap = known["amount"][0], known["amount"][AMOUNT_CAP_QUANTILE]
     else:
         estimate = quantile_sketch(amount, [AMOUNT_CAP_QUANTILE], rank_error)[0]
         low, cap = transactions.agg(F.min(amount), estimate).first()

@@ -13,7 +13,14 @@ from riskspark.operators.frames import (
     small_table,
     summarise_columns,
 )
-from riskspark.operators.quantiles import QUARTILES, exact_quantiles
+from riskspark.operators.quantiles import (
+    QUARTILES,
+    KnownQuantiles,
+    column_quantiles,
+    exact_quantiles,
+)
+
+FIVE_NUMBERS = (0, *QUARTILES, 1)
 
 _KINDS = (
     (T.StringType, "text"),
@@ -55,10 +62,14 @@ def missing_values(table: DataFrame) -> DataFrame:
     return summarise_columns(table, counts).where("n_missing > 0")
 
 
-def describe(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def describe(
+    table: DataFrame, columns: Sequence[str] | None = None, known: KnownQuantiles | None = None
+) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles; by default of all numbers."""
     names = columns_of_type(table, T.NumericType) if columns is None else columns
-    rows = _describe(table, {(name,): finite(name) for name in names})
+    known = known or column_quantiles(table, names, FIVE_NUMBERS)
+    quantiles = {(name,): [known[name][q] for q in FIVE_NUMBERS] for name in names}
+    rows = _describe(table, {(name,): finite(name) for name in names}, quantiles)
     return small_table(table.sparkSession, rows, _DESCRIPTION)
 
 
@@ -66,13 +77,12 @@ def describe_by_class(table: DataFrame, label: str, columns: Sequence[str]) -> D
     """`describe` for each class of a 0/1 label that occurs."""
     in_class = {value: F.col(label) == value for value in (0, 1)}
     series = {(v, name): F.when(in_class[v], finite(name)) for v in in_class for name in columns}
-    rows = _describe(table, series)
+    rows = _describe(table, series, exact_quantiles(table, series, FIVE_NUMBERS))
     return small_table(table.sparkSession, rows, f"{label} int, {_DESCRIPTION}").where("n > 0")
 
 
-def _describe(table: DataFrame, series: dict[tuple, Column]) -> list[tuple]:
+def _describe(table: DataFrame, series: dict[tuple, Column], quantiles: dict) -> list[tuple]:
     """The key and the statistics of each series."""
-    quantiles = exact_quantiles(table, series, (0, *QUARTILES, 1))
     stacked = F.posexplode(F.array(*series.values()).cast("array<double>"))
     values = table.select(stacked.alias("series", "value"))
     summary = values.groupBy("series").agg(F.count("value"), F.avg("value"), F.stddev("value"))
@@ -83,10 +93,10 @@ def _describe(table: DataFrame, series: dict[tuple, Column]) -> list[tuple]:
     ]
 
 
-def amount_stats(transactions: DataFrame) -> DataFrame:
+def amount_stats(transactions: DataFrame, known: KnownQuantiles | None = None) -> DataFrame:
     """One row: the number of amounts, their mean, exact median and bias-corrected skewness."""
     amount = finite("amount")
-    (median,) = exact_quantiles(transactions, {"amount": amount}, [0.5])["amount"]
+    median = (known or column_quantiles(transactions, ["amount"], [0.5]))["amount"][0.5]
     return transactions.agg(
         F.count(amount).alias("n"),
         F.avg(amount).alias("mean_amount"),

@@ -15,6 +15,7 @@ from typing import NamedTuple, TypeVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskspark.functions.numbers import finite
 from riskspark.operators.frames import small_table
 
 Name = TypeVar("Name", bound=Hashable)
@@ -36,6 +37,18 @@ class _Bucket(NamedTuple):
     high: float
 
 
+# Quantiles by column and probability.
+KnownQuantiles = Mapping[str, Mapping[float, float | None]]
+
+
+def column_quantiles(
+    table: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
+) -> KnownQuantiles:
+    """Exact quantiles of the columns' finite values, for several summaries to share."""
+    found = exact_quantiles(table, {name: finite(name) for name in columns}, probabilities)
+    return {name: dict(zip(probabilities, values)) for name, values in found.items()}
+
+
 def exact_quantiles(
     table: DataFrame, series: Mapping[Name, Column], probabilities: Sequence[float]
 ) -> dict[Name, list[float | None]]:
