@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskspark.llm import worker
 from riskspark.llm.tables import other_columns
 from riskspark.sources import files
 
 # Working arrays are some tens of times larger than the text that they are made from.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -40,14 +41,13 @@ def with_computed(
     Only `source` travels to Python. Columns of the same names are replaced.
     """
     struct = StructType.fromDDL(schema)
-    fields = list(to_arrow_schema(struct))
+    fields, step = list(to_arrow_schema(struct)), uuid.uuid4().hex
     ship_library(rows.sparkSession)
 
     @F.arrow_udf(struct)
     def computed(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in arrays:
-            for part in slices(values):
-                columns = compute(values[part])
+        with worker.running(step):
+            for columns in (compute(values[part]) for values in arrays for part in slices(values)):
                 children = [_as_array(columns[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(children, fields=fields)
 
@@ -60,13 +60,14 @@ def map_batches(
 ) -> DataFrame:
     """Turn each partition into any number of rows; `work` yields columns by name."""
     struct = StructType.fromDDL(schema)
-    fields = to_arrow_schema(struct)
+    fields, step = to_arrow_schema(struct), uuid.uuid4().hex
     ship_library(rows.sparkSession)
 
     def mapped(batches: Batches) -> Batches:
-        for columns in work(batches):
-            arrays = [_as_array(columns[field.name], field.type) for field in fields]
-            yield pa.RecordBatch.from_arrays(arrays, schema=fields)
+        with worker.running(step):
+            for columns in work(batches):
+                arrays = [_as_array(columns[field.name], field.type) for field in fields]
+                yield pa.RecordBatch.from_arrays(arrays, schema=fields)
 
     return rows.mapInArrow(mapped, struct)
 

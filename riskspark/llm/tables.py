@@ -7,17 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.functions.numbers import quoted
+from riskspark.session import configured
 from riskspark.sources import files
 
 # Keys are ids and digests of at most 72 bytes, so a broadcast stays under about 64 MB.
 MAX_BROADCAST_KEYS = 500_000
+# Spark's defaults of 64 and 128 MB are held several times over by each task that reads or writes.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+_ROW_GROUP_BYTES = 16 * 2**20
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into a new Parquet table in the shared folder, and read them from there."""
     spark = rows.sparkSession
     path = files.run_folder(spark, purpose)
-    rows.write.parquet(path, compression="zstd")
+    with configured(spark, _SMALL_BATCHES):
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -5,7 +5,7 @@ import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -14,14 +14,14 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from riskspark.llm import worker
 from riskspark.llm.arrays import Ragged, offsets_of
 from riskspark.llm.word_cache import Encode, WordCache
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
-
-# What a Python worker has built from the vocabulary that it used last; it outlives the task.
-_built: dict[tuple[str, Callable], object] = {}
+# The library's record of even a single word takes most of a kilobyte.
+_TEXTS_PER_CALL = 512
 
 
 @dataclass(frozen=True)
@@ -45,12 +45,8 @@ class Vocabulary:
         )
 
     def built[Built](self, build: Callable[[str], Built]) -> Built:
-        """`build(definition)`, made once per Python worker."""
-        key = (self.sha256, build)
-        if key not in _built:
-            _built.clear()
-            _built[key] = build(self.definition.value)
-        return _built[key]
+        """`build(definition)`, which a Python worker keeps from one task to the next."""
+        return worker.kept((self.sha256, build), lambda: build(self.definition.value))
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The library's ids for each text, without special tokens, followed by `end_id`."""
@@ -83,7 +79,11 @@ def _library_encoder(definition: str) -> Callable[[pa.Array], Ragged]:
     tokenizer = plain_tokenizer(definition)
 
     def encode(texts: list[str]) -> Ragged:
-        rows = [row.ids for row in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        rows = [
+            row.ids
+            for some in batched(texts, _TEXTS_PER_CALL)
+            for row in tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        ]
         ids = np.fromiter(chain.from_iterable(rows), np.uint32)
         return Ragged(ids, offsets_of([len(row) for row in rows]))
 
