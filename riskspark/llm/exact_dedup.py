@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from riskspark.llm.batches import Batches, map_batches, whole_text
 from riskspark.llm.tables import shuffle_partitions, stored, with_keys, without_keys
 
-# Runs of ASCII white space, except for the single spaces that need no change.
-_IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+# Runs of white space, which Java takes to be ASCII, but not the single spaces that need no change.
+_IRREGULAR_SPACE = r"\s(?:\s++|(?<! ))"
 
 
 def sha256(text: Column) -> Column:
