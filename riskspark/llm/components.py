@@ -4,19 +4,19 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskspark.llm.tables import stored
+from riskspark.llm.tables import shuffle_partitions, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges (id, root) with root <= id: (id, root) of all but each component's smallest id.
 
     Large-star and small-star steps alternate (Kiveris et al. 2014), so long chains need only
-    logarithmically many rounds. Neighbours are never gathered: a step is a minimum and a join.
+    logarithmically many rounds. Neighbours are never gathered: a step is a minimum and a join,
+    which is salted where a root may have very many.
     """
     edges = stored(edges.where("id != root").select("id", "root").distinct(), "edges")
     while not _is_forest_of_stars(edges):
-        lowest = edges.groupBy(F.col("id").alias("root")).agg(F.min("root").alias("lowest"))
-        hoisted = edges.join(lowest, "root", "left").selectExpr("id", "nvl(lowest, root) AS root")
+        hoisted = _hoisted(edges)
         least = hoisted.groupBy("id").agg(F.min("root").alias("least"))
         gathered = hoisted.join(least, "id").selectExpr("explode(array(id, root)) AS id", "least")
         edges = stored(gathered.where("id != least").toDF("id", "root").distinct(), "edges")
@@ -35,6 +35,15 @@ def local_components(n_nodes: int, first: np.ndarray, second: np.ndarray) -> np.
     return root
 
 
+def _hoisted(edges: DataFrame) -> DataFrame:
+    """The large-star step: each edge moves on to the smallest root of its root."""
+    salt = F.pmod(F.hash("id"), F.lit(shuffle_partitions(edges.sparkSession)))
+    salted = edges.withColumn("salt", salt)
+    lowest = edges.groupBy(F.col("id").alias("root")).agg(F.min("root").alias("lowest"))
+    answers = salted.select("root", "salt").distinct().join(lowest, "root")
+    return salted.join(answers, ["root", "salt"], "left").selectExpr("id", "nvl(lowest, root) root")
+
+
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether every id that has a root has just that one edge."""
     ends = edges.selectExpr("stack(2, id, true, root, false) AS (node, has_root)")

@@ -36,6 +36,8 @@ PLANNED_DEPTH = 12
 MAX_DEPTH = 32
 # Splitting gains little once a bucket's sets are on average this close to the threshold.
 DENSE_SHARE = 0.8
+# The sets of a bucket learn its size under this many salts, which are noted as bits of a long.
+_BUCKET_SALTS = 64
 
 
 @dataclass(frozen=True)
@@ -140,7 +142,9 @@ def _descend(sets: DataFrame, runs: range, settings: JoinSettings) -> list[DataF
     members = _split(sets.withColumn("path", roots), settings.threshold).drop("samples")
     levels = []
     while True:
-        placed = members.join(_census(members, settings, len(levels) + 1 == MAX_DEPTH), "path")
+        members = members.withColumn("salt", F.pmod(F.hash("id"), F.lit(_BUCKET_SALTS)))
+        census = _census(members, settings, is_last=len(levels) + 1 == MAX_DEPTH)
+        placed = members.join(census, ["path", "salt"])
         if levels:
             placed = placed.withColumn("samples", F.when(F.col("crowded"), F.col("samples")))
         placed = stored(placed, "buckets")
@@ -172,21 +176,24 @@ def _token(samples: Column, place: Column) -> Column:
 
 
 def _census(members: DataFrame, settings: JoinSettings, is_last: bool) -> DataFrame:
-    """(path, crowded, n_blocks) of the buckets with two sets or more."""
+    """(path, salt, crowded, n_blocks) of the buckets with two sets or more, per salt in them."""
     n_sets = F.count("*")
     crowded = (n_sets > settings.bucket_sets) & F.lit(not is_last)
     if "samples" in members.columns:
         crowded &= _typical_similarity() < DENSE_SHARE * settings.threshold
     load = F.greatest(n_sets / settings.block_sets, F.sum("size") / settings.block_shingles)
+    in_use = f"filter(sequence(0, {_BUCKET_SALTS - 1}), salt -> getbit(salts, salt) = 1)"
     return (
         members.groupBy("path")
         .agg(
             n_sets.alias("n_sets"),
             crowded.alias("crowded"),
             F.least(F.ceil(load), n_sets).cast("int").alias("n_blocks"),
+            F.expr("bit_or(shiftleft(1L, salt)) AS salts"),
         )
         .where("n_sets > 1")
-        .drop("n_sets")
+        .withColumn("salt", F.explode(F.expr(in_use)))
+        .drop("n_sets", "salts")
     )
 
 
