@@ -38,6 +38,9 @@ MAX_DEPTH = 32
 DENSE_SHARE = 0.8
 # The sets of a bucket learn its size under this many salts, which are noted as bits of a long.
 _BUCKET_SALTS = 64
+# A sample is kept as its top bytes, on which its choice hardly depends. With so many, unrelated
+# sets seldom meet by chance even among tens of billions.
+_TOKEN_BYTES = 5
 
 
 @dataclass(frozen=True)
@@ -102,12 +105,12 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
 
 def _sample_batch(settings: JoinSettings, texts: pa.Array) -> dict:
     sets = shingle_sets(texts, settings.shingle_words)
-    samples = min_hash_samples(sets, settings.seed)
+    samples = min_hash_samples(sets, settings.seed).astype(">u8")[..., None].view(np.uint8)
     return {
         "digest": list(map(xxhash.xxh3_128_digest, sets)),
         "size": list(map(len, sets)),
-        "samples": [row.tobytes() for row in samples],
-        "sketch": [row.tobytes() for row in samples.astype(np.uint8)],
+        "samples": [row.tobytes() for row in samples[..., :_TOKEN_BYTES]],
+        "sketch": [row.tobytes() for row in samples[..., 0]],
     }
 
 
@@ -172,7 +175,7 @@ def _split(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def _token(samples: Column, place: Column) -> Column:
-    return samples.substr(4 * place + 1, F.lit(4))
+    return samples.substr(_TOKEN_BYTES * place + 1, F.lit(_TOKEN_BYTES))
 
 
 def _census(members: DataFrame, settings: JoinSettings, is_last: bool) -> DataFrame:

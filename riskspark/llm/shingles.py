@@ -36,18 +36,17 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def min_hash_samples(sets: Sequence[np.ndarray], seed: int) -> np.ndarray:
-    """For each set, 32 bits of its first member under each of `N_SAMPLES` random orders.
+    """For each set, its first member under each of `N_SAMPLES` random orders.
 
     Two sets agree in a sample with a chance equal to their Jaccard similarity.
     """
     orders = mixed(np.arange(N_SAMPLES) + seed * N_SAMPLES).astype(np.uint32)[:, None] | 1
 
     def first_of(members: np.ndarray) -> np.ndarray:
-        return members[(orders * members).argmin(axis=1)]
+        return members[(orders * members.astype(np.uint32)).argmin(axis=1)]
 
-    samples = np.empty((len(sets), N_SAMPLES), np.uint32)
-    for row, shingles in enumerate(sets):
-        members = shingles.astype(np.uint32)
+    samples = np.empty((len(sets), N_SAMPLES), np.uint64)
+    for row, members in enumerate(sets):
         samples[row] = first_of(members[:_BLOCK])
         for start in range(_BLOCK, len(members), _BLOCK):
             samples[row] = first_of(np.concatenate([samples[row], members[start : start + _BLOCK]]))
