@@ -44,6 +44,23 @@ def _email(cipher: FeistelCipher, match: re.Match) -> str:
     return f"{mailbox}@{domain}{match['top']}"
 
 
+def _credential(cipher: FeistelCipher, match: re.Match) -> str | None:
+    """A long mix of letters and digits that follows an issuer's prefix or a label like `token =`.
+
+    The prefix stays, and a hexadecimal key stays hexadecimal.
+    """
+    issuer, secret, start = match["issuer"], match["secret"], match.start()
+    if not (re.search("[0-9]", secret) and re.search("[A-Za-z]", secret)):
+        return None
+    if not issuer and not _CREDENTIAL_LABEL.search(match.string, max(start - 32, 0), start):
+        return None
+    while True:
+        secret = _same_shape(cipher, secret, "credential", _hex_or_other_letters)
+        # A pseudonym that began with an issuer's prefix would be read differently on the way back.
+        if issuer or not re.match(_KEY_ISSUERS, secret):
+            return issuer + secret
+
+
 def _iban(cipher: FeistelCipher, match: re.Match) -> str | None:
     """The country stays, and the check digits are made valid again."""
     text = match[0]
@@ -96,14 +113,11 @@ def _ipv4(cipher: FeistelCipher, match: re.Match) -> str | None:
 
 
 def _ipv6(cipher: FeistelCipher, match: re.Match) -> str | None:
-    def hex_like(char: str) -> str:
-        return next(group for group in ("0123456789", "abcdef", char) if char in group)
-
     try:
         ipaddress.IPv6Address(match[0])
     except ValueError:
         return None
-    return _same_shape(cipher, match[0], "ipv6", hex_like)
+    return _same_shape(cipher, match[0], "ipv6", _hex_or_other_letters)
 
 
 def _date(cipher: FeistelCipher, match: re.Match) -> str | None:
@@ -188,6 +202,11 @@ def _characters_like(char: str) -> str:
     return "".join(other for other in neighbours if unicodedata.category(other) == category)
 
 
+def _hex_or_other_letters(char: str) -> str:
+    groups = ("0123456789", "abcdef", "ghijklmnopqrstuvwxyz", char)
+    return next(group for group in groups if char in group)
+
+
 @cache
 def _octets_like(octet: str) -> list[str]:
     width = len(str(int(octet)))
@@ -208,10 +227,21 @@ _AMERICAN = (
     r"(?P<prefix>\+1[ .-]?|1\b[ .-]?|)(?P<number>(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})"
 )
 _INTERNATIONAL = r"(?P<prefix>\+(?:[17]|\d\d))(?P<number>(?:[ .()-]{0,2}\d){7,10}\d{0,3})"
+# How the access keys of widely used services begin, and the labels that any key is given.
+_KEY_ISSUERS = "AIza|AKIA|gh[opsu]_|github_pat_|glpat-|sk-|sk_live_|xox[abps]-"
+_CREDENTIAL_LABEL = re.compile(
+    r"(?:(?:(?:access|api|private|secret)[ _-]?key|passw(?:or)?d|secret|token)[\"']? *[:=]|bearer )"
+    r" *[\"']?\Z",
+    re.I,
+)
+_CREDENTIAL = (
+    rf"(?<![\w+/-])(?=[\w+/-]{{16}})(?P<issuer>(?:{_KEY_ISSUERS})?+)(?P<secret>[\w+/-]{{12,}})"
+)
 
 # Earlier formats win where two overlap.
 FORMATS = (
     Format("email", re.compile(_EMAIL), _email),
+    Format("credential", re.compile(_CREDENTIAL, re.ASCII), _credential),
     Format("iban", _alone(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"), _iban),
     Format("phone", _alone(_AMERICAN), _phone),
     Format("ssn", _alone(r"\d{3}-\d\d-\d{4}"), _social_security_number),

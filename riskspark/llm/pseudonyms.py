@@ -27,9 +27,10 @@ _RESULT = f"text string, n_replaced long, replaced array<{_SPAN}>"
 def pseudonymise(docs: DataFrame, key: bytes, kinds: Collection[str] = KINDS) -> DataFrame:
     """Rewrite `text`, and add `n_replaced` and `replaced`, the spans in the new text.
 
-    It covers e-mail and IP addresses, phone, card, bank account and social security numbers, and
-    dates from 1900 to 2099. Spans count code points from 0 and exclude their end. What lies outside
-    them, such as an impossible date, is unchanged; where formats overlap, the first listed wins.
+    It covers e-mail and IP addresses, phone, card, bank account and social security numbers, access
+    keys, and dates from 1900 to 2099. Spans count code points from 0 and exclude their end. What
+    lies outside them, such as an impossible date, is unchanged; where formats overlap, the first
+    listed wins.
 
     A null text stays null and an empty one empty, without spans. Each text is rewritten alone and
     whole, however long, so repeated rows get equal results and an empty table stays empty. Columns

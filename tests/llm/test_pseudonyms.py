@@ -27,6 +27,7 @@ VALUES = {
     "4111 1111 1111 1112": "card",
     "3782-822463-10005": "card",
     "GB82 WEST 1234 5698 7654 32": "iban",
+    "ghp_madeUp0Key1For2This3Test": "credential",
     "078-05-1120": "ssn",
     "192.0.2.77": "ip",
     "2001:db8::8a2e:370:7334": "ip",
@@ -40,6 +41,7 @@ HARMLESS = [
     "In 1999 it cost 1,250.75 or 3.1415926535897932 at 12:30:45",
     "2023-02-30 300.1.1.1 1.2.3.4.5 000-12-3456 GB83 WEST 1234 5698 7654 32",
     "ab4111111111111111cd 1700000000000 @handle a@b std::vector",
+    "commit 0123456789abcdef0123 token = internationalisation task-2nd-of-three-parts",
 ]
 
 
@@ -74,6 +76,22 @@ def test_values_side_by_side_are_each_found():
             assert pseudonym(f"{first} {second}") == f"{pseudonym(first)} {pseudonym(second)}"
 
 
+@pytest.mark.parametrize("line", ['token = "{}"', "API_KEY={}", "'password': '{}'", "Bearer {}"])
+def test_a_labelled_key_is_replaced_and_stays_hexadecimal(line):
+    secret = "0123456789abcdef" * 5
+    text, (span,) = rewrite_text(line.format(secret), CIPHER)
+    new = text[span["start"] : span["end"]]
+    assert text == line.format(new) and new != secret and re.fullmatch("[0-9a-f]{80}", new)
+    assert pseudonym(f"secret: {secret.upper()}") == f"secret: {new.upper()}"
+    assert pseudonym(text, INVERSE) == line.format(secret)
+
+
+def test_a_key_never_gains_the_prefix_of_an_issuer():
+    for number in range(2000):
+        line = f"token: xy-{number:016d}z"
+        assert "sk-" not in pseudonym(line) and pseudonym(pseudonym(line), INVERSE) == line
+
+
 def test_pseudonyms_pass_the_checks_of_their_kind():
     assert luhn_remainder("4111111111111111") == luhn_remainder(pseudonym("4111111111111111")) == 0
     assert iban_remainder(pseudonym("GB82WEST12345698765432")) == 1
@@ -115,7 +133,9 @@ def test_odd_rows_and_the_way_back(spark):
 
 
 def test_no_personal_data_of_stored_documents_is_left(spark, tiny, tiny_texts):
-    personal = re.compile(r"\S+@[\w.]+\w|\+1 \(\d+\) \d+-\d+|\b\d{16}\b|\b(?:\d+\.){3}\d+")
+    personal = re.compile(
+        r"\S+@[\w.]+\w|\+1 \(\d+\) \d+-\d+|\b\d{16}\b|\b(?:\d+\.){3}\d+|\b[0-9A-Fa-f]{40}\b"
+    )
     with configured(spark, {queries.PSEUDONYM_KEY_SETTING: KEY.decode()}):
         found = keyed(queries.pseudonymised_documents(spark, tiny), "doc_id")
     assert any(row.n_replaced for row in found.values())
