@@ -6,11 +6,13 @@ After Christiani, Pagh and Sivertsen (2018), "Scalable and Robust Set Similarity
 2. A run starts with all sets in one bucket. A bucket draws some of the samples and splits on the
    token that each set has there. Children that are still crowded split again.
 3. Runs are repeated until the target recall holds for the deepest bucket that was needed.
-4. The final buckets are compared by brute force: on sketches first, then on whole shingle sets.
+4. Large buckets that splitting cannot thin out hold near copies. Those that are close to a common
+   core form a clique, whose links are counted in linear time.
+5. All other pairs of the final buckets are compared by brute force, in tiles on all executors: on
+   sketches first, then on whole shingle sets.
 
-Texts are shuffled for the last step only, and only those with a likely partner. Pairs never become
-rows. A large group of mutually similar texts is compared in tiles on all executors; counting its
-links takes time that grows with the square of its size.
+Shingles are shuffled for the last two steps only, and only those of texts with a likely partner.
+Pairs never become rows.
 """
 
 import math
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 
 from riskspark.llm import tiles
 from riskspark.llm.batches import map_batches, whole_text, with_computed
+from riskspark.llm.cliques import clique_links, find_cliques
 from riskspark.llm.components import connected_components
 from riskspark.llm.path_recall import min_agreements, runs_needed
 from riskspark.llm.shingles import N_SAMPLES, min_hash_samples, shingle_sets
@@ -81,7 +84,7 @@ def similar_documents(docs: DataFrame, settings: JoinSettings = JoinSettings())
     sampled = stored(sampled.drop("text").withColumn("salt", salt), "samples")
     sets = stored(_distinct_sets(sampled), "sets")
 
-    links = stored(_brute_force(_buckets(sets, settings), sets, texts, settings), "links")
+    links = stored(_links(_buckets(sets, settings), sets, texts, settings), "links")
     counts = links.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     verdicts = (
         sets.join(counts, "id", "left")
@@ -130,7 +133,7 @@ def _distinct_sets(sampled: DataFrame) -> DataFrame:
 
 
 def _buckets(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """(id, path, n_blocks) for each place of a set in a final bucket that it doesn't have alone."""
+    """(id, size, path, salt, n_blocks) for each place of a set in a final bucket with others."""
     found, done, depth = [], 0, PLANNED_DEPTH
     while done < (needed := runs_needed(settings.threshold, settings.recall, depth)):
         levels = _descend(sets, range(done, needed), settings)
@@ -151,7 +154,7 @@ def _descend(sets: DataFrame, runs: range, settings: JoinSettings) -> list[DataF
         if levels:
             placed = placed.withColumn("samples", F.when(F.col("crowded"), F.col("samples")))
         placed = stored(placed, "buckets")
-        levels.append(placed.where("NOT crowded").select("id", "path", "n_blocks"))
+        levels.append(placed.where("NOT crowded").select("id", "size", "path", "salt", "n_blocks"))
         crowded = placed.where("crowded")
         if crowded.isEmpty():
             return levels
@@ -184,14 +187,13 @@ def _census(members: DataFrame, settings: JoinSettings, is_last: bool) -> DataFr
     crowded = (n_sets > settings.bucket_sets) & F.lit(not is_last)
     if "samples" in members.columns:
         crowded &= _typical_similarity() < DENSE_SHARE * settings.threshold
-    load = F.greatest(n_sets / settings.block_sets, F.sum("size") / settings.block_shingles)
     in_use = f"filter(sequence(0, {_BUCKET_SALTS - 1}), salt -> getbit(salts, salt) = 1)"
     return (
         members.groupBy("path")
         .agg(
             n_sets.alias("n_sets"),
             crowded.alias("crowded"),
-            F.least(F.ceil(load), n_sets).cast("int").alias("n_blocks"),
+            _blocks_needed(n_sets, F.sum("size"), settings).alias("n_blocks"),
             F.expr("bit_or(shiftleft(1L, salt)) AS salts"),
         )
         .where("n_sets > 1")
@@ -200,6 +202,11 @@ def _census(members: DataFrame, settings: JoinSettings, is_last: bool) -> DataFr
     )
 
 
+def _blocks_needed(n_sets: Column, n_shingles: Column, settings: JoinSettings) -> Column:
+    load = F.greatest(n_sets / settings.block_sets, n_shingles / settings.block_shingles)
+    return F.least(F.ceil(load), n_sets).cast("int")
+
+
 def _typical_similarity() -> Column:
     """Aggregate: the mean estimated similarity among three random sets of a bucket."""
     picks = [F.min_by("samples", F.xxhash64("path", "id", F.lit(pick))) for pick in range(3)]
@@ -211,34 +218,81 @@ def _typical_similarity() -> Column:
     return sum(agreements(*pair) for pair in combinations(picks, 2)) / (3 * N_SAMPLES)
 
 
-def _brute_force(
+def _links(
     buckets: DataFrame, sets: DataFrame, texts: DataFrame, settings: JoinSettings
 ) -> DataFrame:
     """The `tiles.LINKS` of all buckets."""
-    own = buckets.groupBy("id").agg(F.collect_set(F.struct("path", "n_blocks")).alias("buckets"))
-    seats = (
-        own.join(sets.select("id", "sketch"), "id")
-        .selectExpr("id", "sketch", "buckets.path AS paths", "inline(buckets)")
-        .withColumn("earlier", F.filter("paths", lambda path: path < F.col("path")))
-        .withColumn("block", F.pmod(F.hash("id", "path"), F.col("n_blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumn("low_block", F.least("block", "other"))
-        .withColumn("high_block", F.greatest("block", "other"))
-        .select("id", *tiles.TILE, "block", "earlier", "sketch")
-    )
-    screen = partial(tiles.screen, min_agreements(settings.threshold))
-    seats = stored(map_batches(_by_tile(seats), screen, tiles.SEAT).distinct(), "candidates")
+    large = buckets.where("n_blocks > 1")
+    crowd = _with_shingles(stored(large.select("id").distinct(), "crowd"), sets, texts, settings)
+    cliques = stored(find_cliques(large, stored(crowd, "shingles"), settings.threshold), "cliques")
+
+    memberships = cliques.select("id", "clique").distinct()
+    small = buckets.where("n_blocks = 1").selectExpr("id", "path", "0 AS block", "1 AS n_opposite")
+    places = small.union(_dealt_into_blocks(large.join(memberships, "id", "left"), settings))
+    sketches = sets.select("id", "sketch").join(memberships, "id", "left")
+    seats = stored(_screened_seats(places, sketches, settings.threshold), "candidates")
+
+    seated = _by_tile(_with_shingles(seats, sets, texts, settings))
+    verified = map_batches(seated, partial(tiles.verify, settings.threshold), tiles.LINKS)
+    return verified.unionByName(clique_links(cliques))
 
-    wanted = with_keys(texts, seats.select("id").distinct())
+
+def _with_shingles(
+    rows: DataFrame, sets: DataFrame, texts: DataFrame, settings: JoinSettings
+) -> DataFrame:
+    """Add the `copies` and `shingles` of each set that has the row's id."""
+    wanted = with_keys(texts, rows.select("id").distinct())
     shingle = partial(_shingle_batch, settings)
     shingled = with_computed(wanted, F.col("text"), shingle, "digest binary, shingles binary")
     # Repeated rows bring their set more than once.
-    shingled = shingled.drop("text").repartition("id").distinct()
-    seated = seats.join(sets.select("id", "digest", "copies"), "id").join(
-        shingled.withColumnRenamed("digest", "own_digest"), "id"
+    shingled = shingled.drop("text").repartition("id", "digest").distinct()
+    keyed = rows.join(sets.select("id", "digest", "copies"), "id")
+    return keyed.join(shingled.hint("merge"), ["id", "digest"]).drop("digest")
+
+
+def _dealt_into_blocks(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """(id, path, block, n_opposite): a set is compared with the blocks below `n_opposite`.
+
+    A bucket's largest clique fills its last blocks, which are not compared with each other.
+    """
+    shares = members.groupBy("path", "clique").agg(
+        F.count("*").alias("n_sets"), F.sum("size").alias("size")
+    )
+    top = F.max(F.when(F.isnotnull("clique"), F.struct("n_sets", "size", "clique")))
+    n_sets, size = F.zeroifnull(top["n_sets"]), F.zeroifnull(top["size"])
+    layouts = shares.groupBy("path").agg(
+        top["clique"].alias("top_clique"),
+        _blocks_needed(n_sets, size, settings).alias("n_closed"),
+        _blocks_needed(F.sum("n_sets") - n_sets, F.sum("size") - size, settings).alias("n_open"),
+    )
+    layouts = layouts.withColumn("salt", F.explode(F.lit(list(range(_BUCKET_SALTS)))))
+    lot, closed = "xxhash64(id, path)", "clique = top_clique"
+    return members.join(layouts, ["path", "salt"]).selectExpr(
+        "id",
+        "path",
+        f"int(if({closed}, n_open + pmod({lot}, n_closed), pmod({lot}, n_open))) AS block",
+        f"if({closed}, n_open, n_open + n_closed) AS n_opposite",
+    )
+
+
+def _screened_seats(places: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """The `tiles.SEAT` of each set in each tile where its sketch has a likely new partner."""
+    own = F.collect_set(F.struct("path", "block", "n_opposite")).alias("places")
+    earlier = F.array_append(F.filter("paths", lambda path: path < F.col("path")), F.col("clique"))
+    seats = (
+        places.groupBy("id")
+        .agg(own)
+        .join(sketches, "id")
+        .selectExpr("id", "sketch", "clique", "places.path AS paths", "inline(places)")
+        .where("n_opposite > 0")
+        .withColumn("earlier", F.array_compact(earlier))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_opposite") - 1)))
+        .withColumn("low_block", F.least("block", "other"))
+        .withColumn("high_block", F.greatest("block", "other"))
+        .select("id", *tiles.TILE, "block", "earlier", "sketch")
     )
-    seated = seated.where("digest = own_digest").drop("digest", "own_digest")
-    return map_batches(_by_tile(seated), partial(tiles.verify, settings.threshold), tiles.LINKS)
+    screen = partial(tiles.screen, min_agreements(threshold))
+    return map_batches(_by_tile(seats), screen, tiles.SEAT).distinct()
 
 
 def _by_tile(seats: DataFrame) -> DataFrame:

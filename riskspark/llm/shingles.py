@@ -1,6 +1,8 @@
 """Texts as sets of hashed word shingles, their MinHash samples, and overlaps between many sets."""
 
 from collections.abc import Sequence
+from fractions import Fraction
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,12 @@ N_SAMPLES = 128
 _BLOCK = 2048
 
 
+@cache
+def as_fraction(threshold: float) -> Fraction:
+    """The ratio that a threshold stands for, so that a pair exactly at it is not rounded out."""
+    return Fraction(threshold).limit_denominator(10**6)
+
+
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """For each text, the sorted distinct 64-bit hashes of its runs of `width` words.
 

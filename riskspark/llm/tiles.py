@@ -3,10 +3,10 @@
 A bucket is one block of sets or several, and a tile is one block against itself or against another.
 Two sets may meet in many buckets. Their pair belongs to the bucket with the smallest path, so it is
 counted once without ever being written down: each set brings the list of its earlier buckets.
+A clique is in that list too, as its pairs are counted already.
 """
 
 from collections.abc import Iterator
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ import pyarrow as pa
 from riskspark.llm.arrays import Ragged
 from riskspark.llm.batches import Batches
 from riskspark.llm.components import local_components
-from riskspark.llm.shingles import N_SAMPLES, overlaps
+from riskspark.llm.shingles import N_SAMPLES, as_fraction, overlaps
 
 TILE = ("path", "low_block", "high_block")
 SEAT = "id long, path long, low_block int, high_block int, block int, earlier array<long>"
@@ -43,7 +43,7 @@ def screen(min_agreements: int, batches: Batches) -> Iterator[pa.Table]:
 
 def verify(threshold: float, batches: Batches) -> Iterator[dict]:
     """For each set and tile: its exactly similar documents, and the least id it is connected to."""
-    share = Fraction(threshold).limit_denominator(10**6)
+    share = as_fraction(threshold)
     for table, tiles in _whole_tiles(batches):
         shingles = Ragged.from_binary(table["shingles"], np.uint64)
         sets, sizes, earlier = shingles.rows(), shingles.lengths, _lists(table["earlier"])

@@ -7,13 +7,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pytest import approx
 
-from riskspark.llm import queries
+from riskspark.llm import jaccard_join, queries
+from riskspark.llm.cliques import is_close
 from riskspark.llm.components import connected_components, local_components
 from riskspark.llm.jaccard_join import JoinSettings, drop_near_duplicates, similar_documents
 from riskspark.llm.path_recall import runs_needed
 from riskspark.llm.shingles import min_hash_samples, shingle_sets
+from riskspark.llm.tables import stored
 from riskspark.operators.frames import small_table
 from riskspark.session import configured
 from tests.llm.support import ODD_ROWS, documents, prose
@@ -97,6 +101,47 @@ def test_classes_and_links_equal_brute_force(spark, crowded, settings, monkeypat
     assert sorted(found) == classes_by_brute_force(crowded)
 
 
+@given(st.lists(st.sets(st.integers(0, 179), max_size=12), min_size=2, max_size=8))
+def test_sets_that_are_close_to_one_core_are_similar(changes):
+    core = set(range(90))
+    sets = [core ^ changed for changed in changes]
+    admitted = [own for own in sets if is_close(np.array(sorted(own)), np.arange(90), 0.8)]
+    assert all(5 * len(a & b) >= 4 * len(a | b) for a, b in combinations(admitted, 2))
+
+
+def test_a_clique_reaches_exactly_to_the_threshold():
+    # Shifted by five in opposite directions, two sets share 80 of 100.
+    assert [is_close(np.arange(90) + by, np.arange(90), 0.8) for by in (-5, 5, 6)] == [1, 1, 0]
+
+
+def test_a_hot_group_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch):
+    tables = {}
+
+    def remembered(rows, purpose):
+        tables[purpose] = stored(rows, purpose)
+        return tables[purpose]
+
+    monkeypatch.setattr(jaccard_join, "stored", remembered)
+    original, size = prose(200, 1), 3000
+    rows = [(doc_id, f"{original} edit{doc_id}") for doc_id in range(size)]
+    # Similar to all of them, but too far from their core to be admitted; and a text of its own.
+    rows += [(size, f"{original} {prose(40, 2)}"), (size + 1, prose(200, 3))]
+    found = similar_documents(documents(spark, rows), JoinSettings(block_sets=64)).collect()
+    assert sorted(found) == [*((i, 0, size) for i in range(size + 1)), (size + 1, size + 1, 0)]
+    assert tables["cliques"].count() == size and tables["candidates"].count() < 1.1 * size
+
+
+def test_repeated_rows_and_ids_count_alike_with_and_without_cliques(spark):
+    original = prose(200, 1)
+    rows = [(doc_id, edited(original, 1, doc_id)) for doc_id in range(40)]
+    rows += [rows[0], (40, rows[1][1]), (2, prose(200, 2)), (3, edited(original, 1, 99))]
+    by_tiles, by_cliques = (
+        sorted(similar_documents(documents(spark, rows), JoinSettings(block_sets=most)).collect())
+        for most in (512, 8)
+    )
+    assert by_cliques == by_tiles and (4, 0, 42) in by_tiles
+
+
 def test_stored_documents_equal_brute_force(spark, small):
     rows = pq.read_table(f"{small}/documents.parquet").to_pylist()
     expected = classes_by_brute_force({row["doc_id"]: row["text"] for row in rows})
