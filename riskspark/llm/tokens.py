@@ -5,6 +5,7 @@ import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched, chain
 from pathlib import Path
 
@@ -21,7 +22,9 @@ from riskspark.llm.word_cache import Encode, WordCache
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 # The library's record of even a single word takes most of a kilobyte.
-_TEXTS_PER_CALL = 512
+_TEXTS_PER_CALL = 64
+_WORDS_PER_TEXT = 32
+_WORD_END = "\x01"
 
 
 @dataclass(frozen=True)
@@ -77,17 +80,33 @@ def text_encoder(tokenizer: Tokenizer, encode: Encode) -> Callable[[pa.Array], R
 
 def _library_encoder(definition: str) -> Callable[[pa.Array], Ragged]:
     tokenizer = plain_tokenizer(definition)
-
-    def encode(texts: list[str]) -> Ragged:
-        rows = [
-            row.ids
-            for some in batched(texts, _TEXTS_PER_CALL)
-            for row in tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
-        ids = np.fromiter(chain.from_iterable(rows), np.uint32)
-        return Ragged(ids, offsets_of([len(row) for row in rows]))
-
-    return text_encoder(tokenizer, encode)
+    encode = _encode_words if _ignores_white_space(tokenizer) else _encode_texts
+    return text_encoder(tokenizer, partial(encode, tokenizer))
+
+
+def _encode_texts(tokenizer: Tokenizer, texts: list[str]) -> Ragged:
+    rows = [
+        row.ids
+        for some in batched(texts, _TEXTS_PER_CALL)
+        for row in tokenizer.encode_batch_fast(some, add_special_tokens=False)
+    ]
+    ids = np.fromiter(chain.from_iterable(rows), np.uint32)
+    return Ragged(ids, offsets_of([len(row) for row in rows]))
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> Ragged:
+    """Encode many words as one text, as the library spends more on a text than on a word in it.
+
+    A marker after each word shows where to cut. If its id is not unique, the words go one by one.
+    """
+    marker = _encode_texts(tokenizer, [_WORD_END]).values
+    if len(marker) == 1:
+        texts = [f" {_WORD_END} ".join([*some, ""]) for some in batched(words, _WORDS_PER_TEXT)]
+        ids = _encode_texts(tokenizer, texts).values
+        ends = np.flatnonzero(ids == marker[0])
+        if len(ends) == len(words):
+            return Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+    return _encode_texts(tokenizer, words)
 
 
 def _ignores_white_space(tokenizer: Tokenizer) -> bool:

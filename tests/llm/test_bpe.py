@@ -84,6 +84,12 @@ def test_the_word_cache_changes_no_id(vocabulary, library_ids, texts):
     assert [row.tolist() for row in found.rows()] == list(map(library_ids, texts))
 
 
+@pytest.mark.parametrize("odd", ["", "\x01", "end\x01", "\x85", "\u0301a"])
+def test_new_words_are_cut_apart_also_if_one_looks_like_the_marker(vocabulary, library_ids, odd):
+    text = " ".join([odd, *(f"new{number}{odd.encode().hex()}" for number in range(2500)), odd])
+    assert vocabulary.encode(pa.array([text]), end_id=1).values.tolist() == library_ids(text)
+
+
 def test_a_crowded_word_cache_confuses_no_words(monkeypatch):
     def spelled_out(words):
         return Ragged.from_binary(pa.array(words, pa.string()), np.uint8)
