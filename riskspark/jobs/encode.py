@@ -1,12 +1,13 @@
 """Weight-of-evidence jobs: encoding a labelled table, and a scorecard built on such weights."""
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from riskspark.functions.numbers import quoted
-from riskspark.operators.classifiers import LOGISTIC, Classifier, ClassifierModel
+from riskspark.operators.classifiers import LOGISTIC, Classifier, ClassifierModel, FitLimits
 from riskspark.operators.cleaning import MedianImputer, MedianImputerModel
 from riskspark.operators.decisions import DECISION, with_decision
 from riskspark.operators.frames import checkpointed
@@ -50,7 +51,7 @@ class EvidenceScorecard(FittedStage):
 def decide_by_evidence(
     past: DataFrame, fresh: DataFrame, features: Sequence[str], output: str
 ) -> DataFrame:
-    """Fit a logistic model on `past` applicants and decide `fresh` ones.
+    """Fit a logistic model on all labelled `past` applicants and decide `fresh` ones.
 
     Text `features` enter by their weights of evidence, numeric ones with gaps filled by medians.
     Saves all three stages together as `scorecard`, and writes the `decisions`.
@@ -60,7 +61,8 @@ def decide_by_evidence(
     labelled = checkpointed(encoder.transform(past.where("defaulted IN (0, 1)")))
     numeric = [name for name in features if name not in encoder.columns]
     imputer = MedianImputer(numeric).fit(labelled)
-    classifier = Classifier(LOGISTIC, features, "defaulted").fit(imputer.transform(labelled))
+    learner = Classifier(LOGISTIC, features, "defaulted", limits=FitLimits(max_rows=sys.maxsize))
+    classifier = learner.fit(imputer.transform(labelled))
     scorecard = EvidenceScorecard(imputer, encoder, classifier)
     save_model(scorecard, output, "scorecard")
     decided = with_decision(scorecard.transform(fresh)).select("application_id", *DECISION)

@@ -1,10 +1,11 @@
 import json
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pytest import approx
 
-from riskspark.jobs import score, train
+from riskspark.jobs import encode, score, train
 from riskspark.operators import classifiers, tuning
 from riskspark.operators.classifiers import FAMILIES, FOREST, LOGISTIC, Boosting, FitLimits, Forest
 from riskspark.operators.features import FEATURES, with_features
@@ -12,6 +13,7 @@ from riskspark.operators.frames import small_table
 from riskspark.operators.logistic import Problem, fit_logistic
 from riskspark.operators.models import FeatureState, load_model
 from riskspark.operators.segments import RiskSegments
+from riskspark.operators.woe import WoeEncoder
 from riskspark.plans import customers_sql, encodings, encodings_sql, inputs, segments_sql, training
 from riskspark.plans.exports_sql import CSV_INGEST
 from riskspark.sources.tables import table_path
@@ -174,6 +176,23 @@ def test_scorecard_on_weights_of_evidence_is_the_exact_minimiser(spark, small):
     assert [row.risk_probability for row in found] == approx(expected, abs=5e-4)
 
 
+def test_scorecard_learns_from_all_applicants_of_a_large_table(spark, folder):
+    n, draw, columns = FitLimits.max_rows * 3 // 2, np.random.default_rng(0), ["debt", "district"]
+    debt, district = draw.normal(size=n), draw.integers(12, size=n)
+    defaulted = (draw.random(n) < sigmoid(debt / 2 + district / 6 - 2)).astype(int)
+    table = {"debt": debt, "district": district.astype(str), "defaulted": defaulted}
+    past = spark.createDataFrame(pa.table({"customer_id": np.arange(n), **table}))
+    fresh = past.where("customer_id < 1000").selectExpr("customer_id AS application_id", *columns)
+    found = sorted(encode.decide_by_evidence(past, fresh, columns, folder).collect())
+
+    encoded = WoeEncoder("defaulted", ["district"]).fit(past).transform(past)
+    x = encoded.toArrow().sort_by("customer_id").to_pandas()[columns].to_numpy()
+    intercept, *weights = ridge_logistic(x, defaulted, c=1)
+    expected = sigmoid(intercept + x[:1000] @ weights)
+    largest_error = np.abs([row.risk_probability for row in found] - expected).max()
+    assert largest_error < 5e-4
+
+
 def test_blended_decisions_match_a_fit_in_one_process(spark, small):
     def with_behaviour(sql):
         joined = f"FROM ({sql}) LEFT JOIN ({customers_sql.RFM_FEATURES}) USING (customer_id)"
