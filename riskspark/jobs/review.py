@@ -1,5 +1,6 @@
 """Jobs for model review: ranking versions, explaining a forest, and validating over time."""
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -13,7 +14,14 @@ from riskspark.functions.times import wall_clock
 from riskspark.jobs.prepare import Cleaned
 from riskspark.jobs.train import MODEL, split_customers
 from riskspark.operators import backtests, features, metrics, shapley
-from riskspark.operators.classifiers import FOREST, LOGISTIC, Classifier, Setting, as_json
+from riskspark.operators.classifiers import (
+    FOREST,
+    LOGISTIC,
+    Classifier,
+    FitLimits,
+    Setting,
+    as_json,
+)
 from riskspark.operators.cleaning import MedianImputer, Standardiser
 from riskspark.operators.features import FEATURES
 from riskspark.operators.frames import checkpointed
@@ -72,7 +80,8 @@ def walk_forward(transactions: DataFrame, snapshots: Sequence[date], output: str
 
     A snapshot knows only what had both happened and been loaded before it, and gets its own proxy
     label. `roc_auc` is against the next snapshot's label. `lapse_auc` is against a fact that no
-    clustering defines: that a known customer bought nothing until then.
+    clustering defines: that a known customer bought nothing until then. Each model learns from all
+    `n_train` customers of its snapshot.
     """
     spark, days = transactions.sparkSession, sorted(set(snapshots))
     if len(days) < 2:
@@ -90,7 +99,7 @@ def walk_forward(transactions: DataFrame, snapshots: Sequence[date], output: str
 
     def predictions(place: int) -> DataFrame:
         steps = [MedianImputer(FEATURES), Standardiser(FEATURES)]
-        steps.append(Classifier(LOGISTIC, FEATURES, LABEL))
+        steps.append(Classifier(LOGISTIC, FEATURES, LABEL, limits=FitLimits(max_rows=sys.maxsize)))
         model = Pipeline(stages=steps).fit(labelled[place])
         return model.transform(labelled[place].union(labelled[place + 1])).select(
             F.lit(days[place]).alias("snapshot_date"),

@@ -154,7 +154,12 @@ def _labelled_as_of(day: date, data_dir: str):
     return customers[list(FEATURES)].replace(-np.inf, np.nan), flagged
 
 
-def test_walking_forward_equals_the_same_steps_in_one_process(spark, small, folder):
+@pytest.mark.parametrize("default_max_rows", [Classifier.limits.max_rows, 100])
+def test_walking_forward_equals_the_same_steps_in_one_process(
+    spark, small, folder, monkeypatch, default_max_rows
+):
+    # All customers count, also where a snapshot has more than a classifier takes by default.
+    monkeypatch.setitem(vars(Classifier.limits), "max_rows", default_max_rows)
     then, later = date(2023, 7, 1), date(2023, 10, 1)
     transactions = read_table(spark, small, "txns")
     (found,) = review.walk_forward(transactions, [later, then], folder).collect()
