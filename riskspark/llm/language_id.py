@@ -90,11 +90,14 @@ def fit_language_model(
 
     Each machine is trained in a task of its own, on at most `rows_per_side` distinct whole texts
     for each of its two sides. A hash of the text picks them, evenly among a family's languages.
+    Copies of a labelled text do not change the model.
     """
     spark = labelled.sparkSession
     examples = labelled.where("lang IS NOT NULL").select("lang", whole_text().alias("text"))
+    examples = examples.withColumn("lot", F.xxhash64("text"))
+    distinct_texts = examples.groupBy("lang").agg(F.count_distinct("lot"))
     # So many languages would be refused below in any case, so no more are fetched.
-    counts = dict(examples.groupBy("lang").count().limit(MAX_MACHINES + 2).collect())
+    counts = dict(distinct_texts.limit(MAX_MACHINES + 2).collect())
     family_of = {code: family for family, codes in families.items() for code in codes.split()}
     members = defaultdict(list)
     for language in sorted(counts):
@@ -151,12 +154,14 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 
 def _drawn(examples: DataFrame, counts: Mapping[str, int], wanted: int) -> DataFrame:
-    """A little over `wanted` distinct texts per language, each with its `place` in the draw."""
-    sizes = small_table(examples.sparkSession, counts.items(), "lang string, n_rows long")
+    """A little over `wanted` distinct texts per language, each with its `place` in the draw.
+
+    Copies share one `lot`, so the rate follows from `counts` of distinct texts, not of rows.
+    """
+    sizes = small_table(examples.sparkSession, counts.items(), "lang string, n_texts long")
     return (
         examples.join(F.broadcast(sizes), "lang")
-        .withColumn("lot", F.xxhash64("text"))
-        .where(F.pmod("lot", "n_rows") < 1.5 * wanted)
+        .where(F.pmod("lot", "n_texts") < 1.5 * wanted)
         .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
     )

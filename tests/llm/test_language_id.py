@@ -74,6 +74,18 @@ def test_the_model_does_not_depend_on_the_layout(examples, model):
     assert (again.families.weights == model.families.weights).all()
 
 
+def test_copies_do_not_crowd_out_the_other_texts_of_a_rare_language(spark):
+    common = [("es", prose(30, seed, SYLLABLES["es"])) for seed in range(2000)]
+    rare = [("pt", prose(30, seed, SYLLABLES["pt"])) for seed in range(20)]
+    plain, copied = (
+        fit_language_model(labelled(spark, common + rare + rare[:1] * copies), rows_per_side=30)
+        for copies in (0, 1000)
+    )
+    assert (copied.languages["romance"].weights == plain.languages["romance"].weights).all()
+    unseen = [prose(12, seed, SYLLABLES["pt"]) for seed in range(100, 130)]
+    assert {copied.predict(text)[0] for text in unseen} == {"pt"}
+
+
 def test_odd_rows(spark, model):
     rows = [*ODD_ROWS, (20, "12 + 3 = 15 🙂"), (21, prose(20, 99, SYLLABLES["pt"]))]
     docs = documents(spark, rows, clashing="score family row")
