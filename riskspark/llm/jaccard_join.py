@@ -158,9 +158,18 @@ def _descend(sets: DataFrame, runs: range, settings: JoinSettings) -> list[DataF
         crowded = placed.where("crowded")
         if crowded.isEmpty():
             return levels
-        if "samples" not in crowded.columns:
-            crowded = crowded.join(sets.select("id", "samples"), "id")
-        members = _split(crowded, settings.threshold)
+        if "samples" in crowded.columns:
+            members = _split(crowded, settings.threshold)
+        else:
+            # Stored, or the census and the placing would each repeat the lookup.
+            members = stored(_split(_with_samples(crowded, sets), settings.threshold), "members")
+
+
+def _with_samples(places: DataFrame, sets: DataFrame) -> DataFrame:
+    """(id, samples, size, path). A set is looked up once, however many runs found it crowded."""
+    own = places.groupBy("id").agg(F.collect_list(F.struct("size", "path")).alias("places"))
+    found = own.join(sets.select("id", "samples"), "id")
+    return found.selectExpr("id", "samples", "inline(places)")
 
 
 def _split(members: DataFrame, threshold: float) -> DataFrame:
@@ -232,7 +241,10 @@ def _links(
     sketches = sets.select("id", "sketch").join(memberships, "id", "left")
     seats = stored(_screened_seats(places, sketches, settings.threshold), "candidates")
 
-    seated = _by_tile(_with_shingles(seats, sets, texts, settings))
+    # A set has more tiles the larger its bucket is, so it gets its shingles before it is seated.
+    others = F.collect_list(F.expr("low_block + high_block - block")).alias("others")
+    needed = seats.groupBy("id", "path", "block", "earlier").agg(others)
+    seated = _seated(_with_shingles(needed, sets, texts, settings), "copies", "shingles")
     verified = map_batches(seated, partial(tiles.verify, settings.threshold), tiles.LINKS)
     return verified.unionByName(clique_links(cliques))
 
@@ -279,23 +291,27 @@ def _screened_seats(places: DataFrame, sketches: DataFrame, threshold: float) ->
     """The `tiles.SEAT` of each set in each tile where its sketch has a likely new partner."""
     own = F.collect_set(F.struct("path", "block", "n_opposite")).alias("places")
     earlier = F.array_append(F.filter("paths", lambda path: path < F.col("path")), F.col("clique"))
-    seats = (
+    sketched = (
         places.groupBy("id")
         .agg(own)
         .join(sketches, "id")
         .selectExpr("id", "sketch", "clique", "places.path AS paths", "inline(places)")
         .where("n_opposite > 0")
         .withColumn("earlier", F.array_compact(earlier))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_opposite") - 1)))
-        .withColumn("low_block", F.least("block", "other"))
-        .withColumn("high_block", F.greatest("block", "other"))
-        .select("id", *tiles.TILE, "block", "earlier", "sketch")
+        .withColumn("others", F.sequence(F.lit(0), F.col("n_opposite") - 1))
     )
     screen = partial(tiles.screen, min_agreements(threshold))
-    return map_batches(_by_tile(seats), screen, tiles.SEAT).distinct()
+    return map_batches(_seated(sketched, "sketch"), screen, tiles.SEAT).distinct()
 
 
-def _by_tile(seats: DataFrame) -> DataFrame:
+def _seated(places: DataFrame, *carried: str) -> DataFrame:
+    """A seat in the tile of each place's `block` with each of the `others`, sorted by tile."""
+    seats = (
+        places.withColumn("other", F.explode("others"))
+        .withColumn("low_block", F.least("block", "other"))
+        .withColumn("high_block", F.greatest("block", "other"))
+        .select("id", *tiles.TILE, "block", "earlier", *carried)
+    )
     # A fixed number of tasks, as the work in a tile is out of proportion to its bytes.
     spread = seats.repartition(shuffle_partitions(seats.sparkSession), *tiles.TILE)
     return spread.sortWithinPartitions(*tiles.TILE, "block")

@@ -131,6 +131,24 @@ def test_a_hot_group_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch)
     assert tables["cliques"].count() == size and tables["candidates"].count() < 1.1 * size
 
 
+def test_a_loose_group_is_not_joined_once_for_each_of_its_tiles(spark, monkeypatch):
+    frame, lookups = type(spark.range(0)), []
+
+    def remembered(left, right, on=None, how=None, join=frame.join):
+        joined = join(left, right, on, how)
+        if how is None and on == "id":
+            lookups.append(joined)
+        return joined
+
+    monkeypatch.setattr(frame, "join", remembered)
+    texts = {doc_id: edited(prose(200, 1), 3, doc_id) for doc_id in range(400)}
+    settings = JoinSettings(bucket_sets=64, block_sets=8)
+    found = similar_documents(documents(spark, texts.items()), settings).collect()
+    assert sorted(found) == classes_by_brute_force(texts)
+    assert max(rows.count() for rows in lookups) < 20 * len(texts)
+    assert max(rows.count() for rows in lookups if "samples" in rows.columns) <= len(texts)
+
+
 def test_repeated_rows_and_ids_count_alike_with_and_without_cliques(spark):
     original = prose(200, 1)
     rows = [(doc_id, edited(original, 1, doc_id)) for doc_id in range(40)]
