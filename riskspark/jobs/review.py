@@ -19,6 +19,7 @@ from riskspark.operators.classifiers import (
     LOGISTIC,
     Classifier,
     FitLimits,
+    Forest,
     Setting,
     as_json,
 )
@@ -61,7 +62,8 @@ def explain_forest(data: Cleaned, output: str, setting: Setting = FOREST.default
     `explanations` of that saved model.
     """
     spark, split = data.rows.sparkSession, split_customers(data.rows)
-    fitted = Classifier(FOREST, FEATURES, LABEL, setting).fit(split.where("split_name = 'train'"))
+    # The leaves are read from MLlib's files, so MLlib grows this forest at any depth.
+    fitted = Classifier(Forest(), FEATURES, LABEL, setting).fit(split.where("split_name = 'train'"))
     baseline = MedianImputer(FEATURES).fit(data.rows).medians
     path = save_model(ExplainableForest(fitted.predictor, setting, baseline), output, MODEL)
 
