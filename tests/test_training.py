@@ -132,6 +132,13 @@ def test_a_forest_is_the_same_whatever_the_cores_and_layout(spark, monkeypatch):
     assert forests[0] == forests[1] and forests[0][0] == 2
 
 
+def test_boosting_does_not_pay_for_a_task_per_few_rows_at_every_level(spark):
+    table = spark.range(200_000).selectExpr("id", "sin(id) AS x", "int(sin(id) > cos(3 * id)) AS y")
+    setting = {**Boosting.default, "n_estimators": 1}
+    model = classifiers.Classifier(Boosting(), ["x"], "y", setting, key="id").fit(table)
+    assert (model.predictor.n_rows, model.predictor.partitions) == (200_000, 2)
+
+
 def test_a_bounded_fit_keeps_the_class_shares_and_is_scored_on_all_rows(spark, awkward):
     x, y = awkward[0][:, [0, 5]], awkward[1]
     examples = examples_of(spark, x, y, folds=3, limits=FitLimits(max_rows=300))
