@@ -1,5 +1,6 @@
 """Headed CSV data of any layout, read by the same rules for gaps, numbers and times as exports."""
 
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,10 @@ from riskspark.sources.csv_exports import NULL_TEXTS
 
 # Holds the raw text of a record that has another number of fields than the header.
 RAW_RECORD = "_raw_record"
+# A file whose records may span lines is read whole by one task, so exports are cut to this size.
+MAX_FILE_BYTES = 128 * 2**20
+# No number, date or time is longer as a quoted field with its separator, apart from a zone.
+_FIXED_FIELD_BYTES = 48
 
 
 class ColumnFacts(NamedTuple):
@@ -91,11 +96,16 @@ def with_inferred_types(texts: DataFrame, columns: list[ColumnFacts]) -> DataFra
     return texts.select(*[typed(column).alias(column.column_name) for column in columns])
 
 
-def export_csv(table: DataFrame, folder: str, zone: str = "") -> str:
+def export_csv(
+    table: DataFrame, folder: str, zone: str = "", max_file_bytes: int = MAX_FILE_BYTES
+) -> str:
     """Write a table into the new `folder` in the manner of a shop's exports.
 
     Times are followed by `zone`. Nulls and numbers that aren't finite are spelled in all the ways
     of `NULL_TEXTS`, as different systems do; a hash of the row picks one.
+
+    The records of a file take at most `max_file_bytes`, unless it has just one. Spark cuts files by
+    a count of records, so records of very different lengths are written to different files.
     """
     row_hash = F.hash(*map(quoted, table.columns))
     gap = F.get(F.lit(list(NULL_TEXTS)), F.pmod(row_hash, F.lit(len(NULL_TEXTS))))
@@ -108,7 +118,23 @@ def export_csv(table: DataFrame, folder: str, zone: str = "") -> str:
             return finite(field.name).cast("string")
         return value.cast("string")
 
-    texts = table.select(*[F.coalesce(text(f), gap).alias(f.name) for f in table.schema])
+    def most_bytes(field: T.StructField) -> Column:
+        if isinstance(field.dataType, T.NumericType | T.DatetimeType):
+            return F.lit(_FIXED_FIELD_BYTES + len(zone.encode()))
+        # Any character may be a quote, which is doubled, and a gap takes up to four.
+        return 2 * F.coalesce(F.octet_length(text(field)), F.lit(2)).cast("long") + 3
+
+    # Summed in groups, so that a wide table makes no deeply nested expression.
+    record_bytes = sum(map(sum, batched(map(most_bytes, table.schema), 32)))
+    # Up to 4 KB, 64 KB, 1 MB and so on.
+    size_class = F.greatest(F.ceil(F.log2(record_bytes) / 4), F.lit(3))
+    longest = dict(table.groupBy(size_class).agg(F.max(record_bytes)).collect()) or {0: 1}
+
+    texts = [F.coalesce(text(f), gap).alias(f.name) for f in table.schema]
     verbatim = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    texts.write.csv(folder, header=True, quoteAll=True, escape='"', emptyValue="", **verbatim)
+    for written, (number, size) in enumerate(longest.items()):
+        records = table.where(size_class == number) if len(longest) > 1 else table
+        writer = records.select(*texts).write.mode("append" if written else "error")
+        writer = writer.option("maxRecordsPerFile", max(max_file_bytes // size, 1))
+        writer.csv(folder, header=True, quoteAll=True, escape='"', emptyValue="", **verbatim)
     return folder

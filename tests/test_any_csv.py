@@ -42,6 +42,24 @@ def test_exported_texts_come_back_unchanged(spark, folder):
     assert found.drop(RAW_RECORD).collect() == table.collect()
 
 
+def test_no_exported_file_outgrows_its_bound_however_uneven_the_records(spark, tmp_path):
+    note = """repeat('é"\\n', CASE WHEN id = 0 THEN 30000 WHEN id < 40 THEN 2000 ELSE 9 END)"""
+    table = spark.range(0, 9000, 1, 1).selectExpr("string(id)", f"{note} AS note")
+    exported = export_csv(table, str(tmp_path / "out"), max_file_bytes=100_000)
+    *sizes, giant = sorted(path.stat().st_size for path in (tmp_path / "out").glob("*.csv"))
+    header = len('"id","note"\n')
+    assert max(sizes) <= header + 100_000 and len(sizes) < 20
+    assert giant == header + len('"0",""\n') + 5 * 30_000
+    found = read_records(spark, exported, multi_line=True).drop(RAW_RECORD)
+    assert sorted(found.collect()) == sorted(table.collect())
+
+
+def test_an_empty_table_is_exported_with_its_header(spark, folder):
+    exported = export_csv(small_table(spark, [], "a string, b double"), f"{folder}/out")
+    found = read_records(spark, exported, multi_line=True).drop(RAW_RECORD)
+    assert (found.columns, found.collect()) == (["a", "b"], [])
+
+
 def test_profiles_of_exported_tables_equal_those_of_pandas(spark, tiny):
     found = keyed(profiles.profile_any_csv(spark, tiny), "table_name", "column_name")
     tables = {name: pq.read_table(f"{tiny}/{name}.parquet").to_pandas() for name, _ in found}
