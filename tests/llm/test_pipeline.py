@@ -48,6 +48,21 @@ def test_each_stage_takes_effect_and_clean_documents_pass_all(spark, library_ids
     assert ids == {row.doc_id: library_ids(row.text) for row in final}
 
 
+def test_near_copies_are_looked_up_once_however_many_runs_crowd_them(spark, monkeypatch):
+    frame, joins = type(spark.range(0)), []
+
+    def remembered(*arguments, join=frame.join):
+        joins.append(join(*arguments))
+        return joins[-1]
+
+    monkeypatch.setattr(frame, "join", remembered)
+    rows = [(doc_id, f"{prose(200, 1)} edit{doc_id}") for doc_id in range(400)]
+    docs = small_table(spark, rows, "doc_id long, text string")
+    assert corpus_pipeline.remove_near_copies(spark, docs, "unused").collect() == rows[:1]
+    lookups = [joined for joined in joins if joined.columns[0] == "id"]
+    assert max(joined.count() for joined in lookups if "samples" in joined.columns) <= len(rows)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, folder):
     small_table(spark, [], SCHEMA).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
